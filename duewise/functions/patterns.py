@@ -21,6 +21,19 @@ TEXT_PATTERNS = {
 BIWEEKLY_LABEL = "Every other Week"
 ONE_TIME_LABEL = "One-Time"
 
+# The frequency labels that can be picked for a schedule.
+VALID_LABELS = (
+    "Daily",
+    "Weekly",
+    BIWEEKLY_LABEL,
+    "Monthly",
+    "Quarterly",
+    "Every 6 Months",
+    "Annually",
+    ONE_TIME_LABEL,
+    "Irregular",
+)
+
 # The months between two due dates under each month-based frequency label.
 LABEL_MONTHS = {"Monthly": 1, "Quarterly": 3, "Every 6 Months": 6, "Annually": 12}
 

@@ -13,9 +13,8 @@ from duewise.operators.resolve import SERIES_COLUMNS
 from duewise.operators.series import occurrences_between, stretches_between
 from duewise.operators.texts import with_report_date
 from duewise.periods import AS_OF, THIS_YEAR, Period, parse_date
-from duewise.plans.due_dates import resolved_register
-from duewise.plans.occurrences import register_series
 from duewise.sources import csv_files
+from duewise.sources.register import register_series, resolved_register
 from duewise.sources.stored import PartitionedTable, StoredTable
 from duewise.workspace import checkpoint, new_folder
 

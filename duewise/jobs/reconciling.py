@@ -5,32 +5,32 @@ from pyspark.sql import functions as F
 
 from duewise.operators import completions
 from duewise.periods import YEAR_TO_DATE, Period
-from duewise.plans.completions import tracked_work
+from duewise.sources.register import tracked_work
 from duewise.sources.stored import StoredTable
 from duewise.workspace import checkpoint_measured, new_folder
 
 EXCEPTIONS = "completion_id bigint, schedule_id bigint, completed_at timestamp_ntz, outcome string"
+RECONCILED = (
+    "schedule_id bigint, occurrence_date date, n_completions bigint, first_completed_at timestamp_ntz,"
+    " outcome string, business_days_late int"
+)
 
 
 def reconcile_completions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = YEAR_TO_DATE
 ) -> DataFrame:
-    """Whether each tracked occurrence was on time, late or missed.
+    """Store whether each tracked occurrence was on time, late or missed.
 
     Sign-offs that answer no occurrence at all are stored as exceptions, with the reason.
     """
+    output_dir = output_dir or new_folder(spark, "reconcile")
+    exceptions = StoredTable(spark, f"{output_dir}/completion_exceptions", EXCEPTIONS)
+    outcomes = StoredTable(spark, f"{output_dir}/reconciled_occurrences", RECONCILED)
+
     sign_offs, tracked, calendar = tracked_work(spark, data_dir)
     sign_offs, measured = checkpoint_measured(sign_offs)
     stamped = completions.stamp(sign_offs, tracked, calendar, measured["n_rows"])
-    folder = f"{output_dir or new_folder(spark, 'reconcile')}/completion_exceptions"
-    StoredTable(spark, folder, EXCEPTIONS).replace(stamped.where(F.isnull("due_date")))
-
+    exceptions.replace(stamped.where(F.isnull("due_date")))
     reconciled = completions.reconcile(sign_offs, tracked, calendar, *period)
-    return completions.with_business_days_late(reconciled, calendar).select(
-        "schedule_id",
-        "occurrence_date",
-        "n_completions",
-        "first_completed_at",
-        "outcome",
-        "business_days_late",
-    )
+    outcomes.replace(completions.with_business_days_late(reconciled, calendar))
+    return outcomes.read()

@@ -127,11 +127,15 @@ def missed_streaks(reconciled: DataFrame, min_length: int = 2) -> DataFrame:
     return streaks.where(F.col("n_missed") >= min_length).drop("n_signed_later")
 
 
+def sign_off_days(completions: DataFrame) -> DataFrame:
+    """The distinct pairs of `schedule_id` and `day` on which something was signed off."""
+    return completions.select("schedule_id", F.to_date("completed_at").alias("day")).dropna().distinct()
+
+
 def work_days(completions: DataFrame) -> DataFrame:
-    """Each schedule's distinct sign-off `day`s, with the `gap` in days to the one before."""
-    days = completions.select("schedule_id", F.to_date("completed_at").alias("day"))
+    """`sign_off_days` with the `gap` in days to the schedule's one before."""
     day_before = F.lag("day").over(Window.partitionBy("schedule_id").orderBy("day"))
-    return days.dropna().distinct().withColumn("gap", F.datediff("day", day_before))
+    return sign_off_days(completions).withColumn("gap", F.datediff("day", day_before))
 
 
 def cadence(completions: DataFrame, min_dates: int = 3) -> DataFrame:

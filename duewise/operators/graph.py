@@ -56,20 +56,22 @@ def longest_paths(
     both arguments, and advancing twice must equal advancing once by the sum. Nodes on or behind
     a circle have no value and give no row.
 
-    Each pass settles the nodes that have no open parent left. It also lets every edge skip a
-    parent that has only one parent itself, so a chain takes a logarithmic number of passes.
+    Each pass turns the edges to settled parents into floors. It also lets every edge skip a
+    parent that has only one parent itself, so a chain takes a logarithmic number of passes. Once
+    a pass removes no edge, all that remain lead to circles.
     """
-    pending, measured = stage(constraints.select("node", "floor", "parent", "weight"))
-    n_pending, settled = measured["n_rows"], []
-    while True:
-        result, measured = stage(
-            _relax(pending, advance, n_pending), n_settled=F.count_if("is_settled")
-        )
-        settled.append(result.where("is_settled").select("node", F.col("floor").alias("value")))
-        pending = result.where(~F.col("is_settled")).drop("is_settled")
-        n_pending = measured["n_rows"] - measured["n_settled"]
-        if not n_pending or not measured["n_settled"]:
-            return reduce(DataFrame.unionByName, settled)
+    n_edges = F.count("parent")
+    pending, measured = stage(constraints.select("node", "floor", "parent", "weight"), n_edges=n_edges)
+    retired = []
+    while n_before := measured["n_edges"]:
+        relaxed, measured = stage(_relax(pending, advance, n_before), n_edges=n_edges)
+        retired.append(relaxed.where("is_retired").select("node", "floor"))
+        pending = relaxed.where(~F.col("is_retired")).drop("is_retired")
+        if measured["n_edges"] == n_before:
+            break
+    last = pending.groupBy("node").agg(F.max("floor").alias("floor"), n_edges.alias("n_edges"))
+    settled = last.where(F.col("n_edges") == 0).drop("n_edges")
+    return reduce(DataFrame.unionByName, retired, settled).toDF("node", "value")
 
 
 def add_weights(first: Column, second: Column) -> Column:
@@ -95,14 +97,19 @@ def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
 def _relax(
     pending: DataFrame, advance: Callable[[Column, Column], Column], n_rows: int
 ) -> DataFrame:
-    """One row per node with its floor so far, and each edge after a look at its parent."""
-    nodes = pending.groupBy("node").agg(
+    """Each edge after a look at its parent, and one row per node with its floor so far.
+
+    A node `is_retired` once no edge leads to it or from it.
+    """
+    edges = pending.where(F.isnotnull("parent")).select("node", "parent", "weight")
+    awaited = edges.select(F.col("parent").alias("node"), F.lit(True).alias("is_awaited"))
+    nodes = pending.unionByName(awaited, allowMissingColumns=True).groupBy("node").agg(
+        (F.count("parent") + F.count("is_awaited") == 0).alias("is_retired"),
         F.max("floor").alias("floor"),
         F.min("parent").alias("first_parent"),
         F.max("parent").alias("last_parent"),
         F.max(F.when(F.isnotnull("parent"), F.col("weight"))).alias("parent_weight"),
     )
-    edges = pending.where(F.isnotnull("parent")).select("node", "parent", "weight")
     parents = nodes.withColumnRenamed("node", "parent")
     looked_up = salted_join(edges, parents, ["parent"], "left", spread_by="node", n_rows=n_rows)
 
@@ -113,7 +120,6 @@ def _relax(
         advance(F.col("floor"), F.col("weight")).alias("floor"),
         F.when(can_skip, F.col("first_parent")).otherwise(F.col("parent")).alias("parent"),
         F.when(can_skip, both_weights).otherwise(F.col("weight")).alias("weight"),
-        F.lit(False).alias("is_settled"),
+        F.lit(False).alias("is_retired"),
     )
-    floors = nodes.select("node", "floor", F.isnull("first_parent").alias("is_settled"))
-    return advanced.unionByName(floors, allowMissingColumns=True)
+    return advanced.unionByName(nodes.select("node", "floor", "is_retired"), allowMissingColumns=True)

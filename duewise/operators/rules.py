@@ -96,6 +96,18 @@ def canonical_text() -> Column:
     )
 
 
+def stated_kind(folded: Column) -> Column:
+    """The kind that a text states by itself, without help from the label; null if it states none."""
+    return (
+        F.when(mentions(folded, "daily_business"), "business_daily")
+        .when(mentions(folded, "daily") | folded.contains("occurs daily"), "daily")
+        .when(mentions(folded, "biweekly") | folded.contains("every two weeks"), "weekly")
+        .when(mentions(folded, "first_business"), "first_business")
+        .when(mentions(folded, "last_business"), "last_business")
+        .when(mentions(folded, "monthly_fixed") | mentions(folded, "monthly_first"), "monthly_day")
+    )
+
+
 def bounded_number(digits: Column) -> Column:
     """Digits as an int; null above `LARGEST_NUMBER`, which keeps date arithmetic from overflowing."""
     number = digits.try_cast("int")
@@ -106,17 +118,11 @@ def bounded_number(digits: Column) -> Column:
 def _clauses() -> dict[str, Column]:
     """The kind, and the start and end clauses as written. A readable start column wins."""
     folded, label = F.col(FOLDED), F.col("frequency")
-    kind = (
-        F.when(label == ONE_TIME_LABEL, "one_time")
-        .when(mentions(folded, "daily_business"), "business_daily")
-        .when(mentions(folded, "daily") | folded.contains("occurs daily"), "daily")
-        .when(mentions(folded, "biweekly") | folded.contains("every two weeks"), "weekly")
-        .when(mentions(folded, "first_business"), "first_business")
-        .when(mentions(folded, "last_business"), "last_business")
-        .when(mentions(folded, "monthly_fixed") | mentions(folded, "monthly_first"), "monthly_day")
-        .when(label == BIWEEKLY_LABEL, "weekly")
-        .when(label.isin(*LABEL_MONTHS), "monthly_day")
-        .otherwise(UNKNOWN)
+    kind = F.coalesce(
+        F.when(label == ONE_TIME_LABEL, "one_time"),
+        stated_kind(folded),
+        F.when(label == BIWEEKLY_LABEL, "weekly").when(label.isin(*LABEL_MONTHS), "monthly_day"),
+        F.lit(UNKNOWN),
     )
     return {
         "kind": kind,

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewise.operators.ranking import top_per_key
 from duewise.operators.rows import with_computed
 from duewise.operators.skew import salted_join
 from duewise.workspace import stage
@@ -43,6 +44,20 @@ def near_pairs(left: DataFrame, right: DataFrame, max_block_pairs: int = 4096) -
         found.append(_verified_pairs(quiet_probes, quiet_targets))
 
 
+def nearest(texts: DataFrame, candidates: DataFrame, eligible: Column | bool = True) -> DataFrame:
+    """For each text that has one, the nearest eligible candidate as `match`, with its `distance`.
+
+    Both inputs are as for `near_pairs`, with the columns `text` and `weight`. Ties go to the larger
+    `match_weight`, then to the smaller text.
+    """
+    near = near_pairs(texts.select("text"), candidates.select("text"))
+    pairs, measured = stage(near.toDF("text", "match", "distance"))
+    weights = candidates.select("text", "weight").toDF("match", "match_weight")
+    weighed = salted_join(pairs, weights, ["match"], spread_by="text", n_rows=measured["n_rows"])
+    options = weighed.join(texts, "text").where(F.lit(eligible))
+    return top_per_key(options, ["text"], ["distance", F.desc("match_weight"), "match"], 1, "_place").drop("_place")
+
+
 def _unblocked(texts: DataFrame) -> DataFrame:
     return texts.toDF("text").withColumns({"block": F.lit(0).cast("bigint"), "rest": F.col("text")})
 

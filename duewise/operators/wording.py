@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from duewise.functions.patterns import UNKNOWN, text_pattern
 from duewise.functions.text import template
-from duewise.operators.ranking import running_totals, top_per_key
+from duewise.operators.ranking import running_totals
 from duewise.operators.rows import FOLDED, with_computed, with_folded_text
-from duewise.operators.similarity import near_pairs
-from duewise.operators.skew import salted_join
-from duewise.workspace import checkpoint, checkpoint_measured
+from duewise.operators.similarity import nearest
+from duewise.workspace import checkpoint
 
 _N_BUCKETS = 1 << 14
 
@@ -39,20 +38,11 @@ def repairs(texts: DataFrame) -> DataFrame:
     """
     templates = checkpoint(
         _with_template(texts)
-        .groupBy("template")
-        .agg(F.count("*").alias("n_rows"), F.max("is_known").alias("is_known"))
+        .groupBy(F.col("template").alias("text"))
+        .agg(F.count("*").alias("weight"), F.max("is_known").alias("is_known"))
     )
-    known, broken = templates.where("is_known"), templates.where(~F.col("is_known"))
-    near = near_pairs(broken.select("template"), known.select("template"))
-    pairs, measured = checkpoint_measured(near.toDF("template", "suggestion", "distance"))
-
-    support = known.select("template", "n_rows").toDF("suggestion", "support")
-    weighed = salted_join(
-        pairs, support, ["suggestion"], spread_by="template", n_rows=measured["n_rows"]
-    )
-    best_first = ["distance", F.desc("support"), "suggestion"]
-    best = top_per_key(weighed, ["template"], best_first, 1, "place")
-    return broken.join(best, "template").select("template", "n_rows", "suggestion", "distance")
+    best = nearest(templates.where(~F.col("is_known")), templates.where("is_known"))
+    return best.select("text", "weight", "match", "distance").toDF("template", "n_rows", "suggestion", "distance")
 
 
 def frequent_texts(texts: DataFrame, min_share: float) -> DataFrame:

@@ -11,6 +11,18 @@ class Period(NamedTuple):
     first: dt.date
     last: dt.date
 
+    @classmethod
+    def parse(cls, written: str) -> "Period":
+        """A period written as 2025-01-01..2025-12-31; anything else raises `ValueError`."""
+        first, _, last = written.partition("..")
+        period = cls(parse_date(first), parse_date(last))
+        if period.last < period.first:
+            raise ValueError(f"The period {period} ends before it starts")
+        return period
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def months(self) -> list["Period"]:
         """The whole calendar months that the period touches."""
         months, first = [], self.first.replace(day=1)

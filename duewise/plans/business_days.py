@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from duewise.operators import business_days
 from duewise.operators.calendar_upkeep import joint_calendar
-from duewise.operators.rows import with_typed_start
 from duewise.sources.calendars import house_calendar, market_calendars
+from duewise.sources.register import typed_register
 from duewise.sources.tables import read_table
 
 
 def next_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first open day from each schedule's start on, for the schedules that have one."""
     dated = house_calendar(spark, data_dir).lookup_day(
-        _starts(spark, data_dir), F.col("start_date"), derived_date="following"
+        typed_register(spark, data_dir), F.col("start_date"), derived_date="following"
     )
     return dated.select("schedule_id", "start_date", "derived_date").dropna(subset="derived_date")
 
@@ -52,7 +52,7 @@ def add_business_days(
 ) -> DataFrame:
     """A reminder date before each start and a settlement date after it, in open days of its market."""
     shifted = business_days.shift(
-        _starts(spark, data_dir),
+        typed_register(spark, data_dir),
         market_calendars(spark, data_dir),
         F.col("start_date"),
         reminder_date=-reminder_days,
@@ -65,7 +65,7 @@ def business_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notice given for each schedule: the open days of its market from saving to starting."""
     saved, start = F.to_date("saved_at"), F.col("start_date")
     counted = business_days.count_between(
-        _starts(spark, data_dir), market_calendars(spark, data_dir), saved, start, "n_open"
+        typed_register(spark, data_dir), market_calendars(spark, data_dir), saved, start, "n_open"
     )
     return counted.select(
         "schedule_id",
@@ -80,10 +80,6 @@ def joint_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day from each start on which its market is open, and on which the house is as well."""
     markets, start = market_calendars(spark, data_dir), F.col("start_date")
     joint = joint_calendar(markets, read_table(spark, data_dir, "business_dates"))
-    dated = markets.lookup_day(_starts(spark, data_dir), start, market_date="following")
+    dated = markets.lookup_day(typed_register(spark, data_dir), start, market_date="following")
     dated = joint.lookup_day(dated, start, joint_date="following")
     return dated.select("schedule_id", "market", start, "market_date", "joint_date")
-
-
-def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_typed_start(read_table(spark, data_dir, "schedules"))

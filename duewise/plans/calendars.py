@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewise.operators import calendar_upkeep
-from duewise.operators.rows import with_typed_start
 from duewise.periods import CALENDAR_DECADE, HORIZON_DAYS, Period
 from duewise.sources.calendars import market_calendars
+from duewise.sources.register import typed_register
 from duewise.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def calendar_month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of closed days in each market, and how many schedules start inside it."""
-    return calendar_upkeep.closures(market_calendars(spark, data_dir), _starts(spark, data_dir))
+    return calendar_upkeep.closures(market_calendars(spark, data_dir), typed_register(spark, data_dir))
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, how many schedules start outside its calendar or in a month that it lacks."""
-    return calendar_upkeep.coverage(market_calendars(spark, data_dir), _starts(spark, data_dir))
+    return calendar_upkeep.coverage(market_calendars(spark, data_dir), typed_register(spark, data_dir))
 
 
 def calendar_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,8 @@ def calendar_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered, start = market_calendars(spark, data_dir), F.col("start_date")
     notices = read_table(spark, data_dir, "calendar_notices")
     corrected = calendar_upkeep.corrected_calendar(delivered, notices)
-    dated = delivered.lookup_day(_starts(spark, data_dir), start, old_date="following")
+    dated = delivered.lookup_day(typed_register(spark, data_dir), start, old_date="following")
     dated = corrected.lookup_day(dated, start, new_date="following")
     moved = dated.where(~F.col("old_date").eqNullSafe(F.col("new_date")))
     shift = F.datediff("new_date", "old_date").alias("shift_days")
     return moved.select("schedule_id", "market", start, "old_date", "new_date", shift)
-
-
-def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_typed_start(read_table(spark, data_dir, "schedules"))

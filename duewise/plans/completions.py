@@ -4,20 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewise.operators import completions
-from duewise.operators.calendars import BusinessCalendar
 from duewise.periods import YEAR_TO_DATE, Period
-from duewise.sources.calendars import house_calendar
+from duewise.sources.register import tracked_work
 from duewise.sources.tables import read_table
-from duewise.workspace import checkpoint
-
-
-def tracked_work(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, BusinessCalendar]:
-    """The distinct sign-offs, the checkpointed series of their schedules, and the calendar."""
-    sign_offs = read_table(spark, data_dir, "completions")
-    schedules = read_table(spark, data_dir, "schedules")
-    calendar = house_calendar(spark, data_dir)
-    tracked = checkpoint(completions.tracked_series(schedules, sign_offs, calendar))
-    return completions.delivered_once(sign_offs), tracked, calendar
 
 
 def missed_streaks(spark: SparkSession, data_dir: str, period: Period = YEAR_TO_DATE) -> DataFrame:

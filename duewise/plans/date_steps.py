@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from duewise.functions import dates
 from duewise.operators import business_days, labels, ranking, texts
-from duewise.operators.rows import with_typed_start
 from duewise.sources.calendars import house_calendar, market_days
+from duewise.sources.register import typed_register
 from duewise.sources.tables import read_spread, read_table
 
 
 def schedule_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each schedule's text and typed start date."""
-    typed = with_typed_start(read_table(spark, data_dir, "schedules"))
-    return typed.select("schedule_id", "start_date", "recurrence_text")
+    return typed_register(spark, data_dir).select("schedule_id", "start_date", "recurrence_text")
 
 
 def calendar_source(spark: SparkSession, data_dir: str) -> DataFrame:

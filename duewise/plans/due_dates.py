@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from duewise.operators import labels, resolve
 from duewise.operators.rules import canonical_text
-from duewise.sources.calendars import house_calendar, market_calendars
+from duewise.sources.calendars import market_calendars
+from duewise.sources.register import resolved_register
 from duewise.sources.tables import read_spread, read_table
 
 
-def resolved_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All columns of the register, with each schedule's rule, status and first due date."""
-    schedules = read_spread(spark, data_dir, "schedules")
-    return resolve.resolve_schedules(schedules, house_calendar(spark, data_dir))
-
-
 def resolve_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every schedule's first due date, or the reason why it has none."""
     resolved = resolved_register(spark, data_dir)

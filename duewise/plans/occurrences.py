@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewise.operators import business_days, labels, series, texts, versions, workload
-from duewise.operators.calendars import BusinessCalendar
 from duewise.operators.resolve import working_series
 from duewise.periods import AS_OF, HORIZON_DAYS, LAST_WRITABLE_DATE, NEXT_QUARTER, Period
 from duewise.sources.calendars import house_calendar
+from duewise.sources.register import register_series
 from duewise.sources.tables import read_spread, read_table
 
 
-def register_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, BusinessCalendar]:
-    """The series of the register's working schedules, and the house calendar that they follow."""
-    calendar = house_calendar(spark, data_dir)
-    return working_series(read_spread(spark, data_dir, "schedules"), calendar), calendar
-
-
 def expand_occurrences(
     spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:

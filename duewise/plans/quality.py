@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewise.operators import business_days, labels, quality
-from duewise.plans.due_dates import resolved_register
 from duewise.sources.calendars import house_calendar
+from duewise.sources.register import resolved_register
 from duewise.sources.tables import read_spread, read_table
 
 WAIT_PERCENTS = (50, 90, 99)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewise.operators import workload
 from duewise.periods import AS_OF, NEXT_HALF_YEAR, NEXT_TWELVE_MONTHS, THIS_YEAR, Period
-from duewise.plans.occurrences import register_series
+from duewise.sources.register import register_series
 
 
 def due_load_by_day(spark: SparkSession, data_dir: str, period: Period = THIS_YEAR) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Only ASCII text is ever lower-cased, and loading ICU's tables costs each executor seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each column expression doubles the time to build a plan.
@@ -11,14 +12,18 @@ SETTINGS = {
 }
 
 
-def local_session(checkpoint_dir: str, cores: int = 8, **settings: str) -> SparkSession:
+def cluster_session() -> SparkSession:
+    """The session of a submitted job. The master, sizes and shared folder come from the submission."""
+    return SparkSession.builder.appName("duewise").config(map=SETTINGS).getOrCreate()
+
+
+def local_session(checkpoint_dir: str, cores: int = 8, settings: dict | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
     local = {
         "spark.checkpoint.dir": checkpoint_dir,
         "spark.sql.warehouse.dir": f"{checkpoint_dir}/warehouse",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("duewise")
-    return builder.config(map={**SETTINGS, **local, **settings}).getOrCreate()
+    return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
