@@ -19,9 +19,8 @@ class CompletionLateness:
 
     SCHEMA = "completion_id bigint, schedule_id bigint, due_date date, days_late int, outcome string"
 
-    def __init__(self, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
+    def __init__(self, spark: SparkSession, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
         self.folder = f"{output_dir}/completion_lateness"
-        spark = schedules.sparkSession
         self._table = PartitionedTable(spark, f"{self.folder}/table", self.SCHEMA, "batch")
         self._schedules = schedules
         self._calendar = calendar
@@ -51,9 +50,8 @@ class OverdueSchedules:
 
     SCHEMA = "schedule_id bigint, last_done date, overdue_since date, n_overdue int"
 
-    def __init__(self, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
+    def __init__(self, spark: SparkSession, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
         self.folder = f"{output_dir}/overdue_schedules"
-        spark = schedules.sparkSession
         identity = schedules.select("schedule_id", *calendar.keys).schema.toDDL()
         progress = f"{identity}, completed_at timestamp_ntz, {SERIES_SCHEMA}"
         self._progress = StoredTable(spark, f"{self.folder}/progress", progress, ["schedule_id"])
@@ -87,6 +85,7 @@ def stream_completion_lateness(
 ) -> DataFrame:
     """Stamp each arriving sign-off with the due date that it answers and how late it is."""
     job = CompletionLateness(
+        spark,
         output_dir or new_folder(spark, "stream"),
         read_table(spark, data_dir, "schedules"),
         house_calendar(spark, data_dir),
@@ -99,6 +98,7 @@ def stream_overdue_schedules(
 ) -> DataFrame:
     """Keep a live list of tracked schedules whose next due date has passed without a sign-off."""
     job = OverdueSchedules(
+        spark,
         output_dir or new_folder(spark, "stream"),
         read_table(spark, data_dir, "schedules"),
         house_calendar(spark, data_dir),
