@@ -27,13 +27,14 @@ MONTHS = (
 )
 SHORT_MONTHS = tuple(name[:3] for name in MONTHS)
 
-# The clauses of the schedule grammar; each captures its one value.
+# The clauses of the schedule grammar; each captures its one value. Java finds a pattern several
+# times faster if it begins with plain text, so the start of a word is checked afterwards.
 EVERY_N_WEEKS = r"every (\d+) weeks"
 EVERY_N_MONTHS = r"every (\d+) months"
 DAY_N_OF_EVERY = r"day (\d+) of every"
-DAY_N = r"(?<!\w)day (\d+)"
+DAY_N = r"day (?<!\wday )(\d+)"
 FOR_N_OCCURRENCES = r"for (\d+) occurrences"
-ON_WEEKDAY = rf"(?<!\w)on ({'|'.join(WEEKDAYS)})(?!\w)"
+ON_WEEKDAY = rf"on (?<!\won )({'|'.join(WEEKDAYS)})(?!\w)"
 
 # A stamp is a date written with hyphens: 09-feb-24 or 09-feb-2024.
 _STAMP = r"\d{2}-[a-z]{3}-(?:\d{4}|\d{2})"

@@ -9,7 +9,7 @@ from duewise.operators.rows import with_computed, with_typed_start
 from duewise.operators.texts import classify_texts
 from duewise.sources.csv_files import EXPORT_FIELDS, parse_export_lines
 from duewise.sources.stored import StoredTable
-from duewise.sources.tables import read_checked
+from duewise.sources.tables import read_checked, spread
 from duewise.workspace import new_folder
 
 ACCEPTED = "accepted"
@@ -47,7 +47,7 @@ def ingest_schedule_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn comma-separated export lines into typed rows; broken lines go to a quarantine as they came."""
-    parsed = parse_export_lines(read_checked(spark, data_dir, "export_lines"))
+    parsed = parse_export_lines(spread(read_checked(spark, data_dir, "export_lines")))
     folder = f"{output_dir or new_folder(spark, 'ingest')}/exported_tasks"
     stored = _store_apart(parsed, folder, TYPED_TASKS, "raw_line string")
     return stored.select("file_name", "line_no", *EXPORT_FIELDS, "outcome")

@@ -9,22 +9,33 @@ from duewise.functions import phrases
 from duewise.functions.patterns import VALID_LABELS
 from duewise.functions.text import fold_case
 from duewise.models.learning import TokenClassifier
+from duewise.operators.skew import salted_join
+from duewise.workspace import stage
 
 
 def predict_labels(schedules: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from the validly labelled schedules saved before `cutoff`, and label all others.
 
-    Adds `predicted_frequency`, its `confidence`, and `is_test`, which marks the rows that have a
-    valid label to compare with.
+    Gives `predicted_frequency`, its `confidence`, and `is_test`, which marks the rows that have a
+    valid label to compare with. Without their dates most texts repeat, so each distinct wording
+    is learned from, and scored, only once.
     """
     is_valid = F.coalesce(F.col("frequency").isin(*VALID_LABELS), F.lit(False))
-    teaches = is_valid & (F.to_date("saved_at") < cutoff)
-    wording = phrases.without_dates(fold_case(F.coalesce("recurrence_text", F.lit(""))))
-    examples = (
-        schedules.where(teaches)
-        .groupBy(wording.alias("wording"), F.col("frequency").alias("answer"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("tokens", phrases.words(F.col("wording")))
+    worded, measured = stage(
+        schedules.select(
+            "schedule_id",
+            "frequency",
+            is_valid.alias("is_test"),
+            (is_valid & (F.to_date("saved_at") < cutoff)).alias("teaches"),
+            phrases.without_dates(fold_case(F.coalesce("recurrence_text", F.lit("")))).alias("wording"),
+        )
     )
-    others = schedules.where(~teaches).withColumns({"is_test": is_valid, "tokens": phrases.words(wording)})
-    return TokenClassifier(examples, VALID_LABELS).predict(others, "predicted_frequency").drop("tokens")
+    tokens = phrases.words(F.col("wording"))
+    examples = worded.where("teaches").groupBy("wording", F.col("frequency").alias("answer"))
+    classifier = TokenClassifier(examples.agg(F.count("*").alias("weight"), tokens.alias("tokens")), VALID_LABELS)
+
+    others = worded.where(~F.col("teaches"))
+    wordings = others.select("wording").distinct().withColumn("tokens", tokens)
+    predicted, _ = stage(classifier.predict(wordings, "predicted_frequency").drop("tokens"))
+    labelled = salted_join(others, predicted, ["wording"], spread_by="schedule_id", n_rows=measured["n_rows"])
+    return labelled.drop("wording", "teaches")

@@ -53,8 +53,7 @@ def count_between(
 
 def mark_open(rows: DataFrame, calendar: BusinessCalendar, day: Column) -> DataFrame:
     """Add `is_open`, false for every date that the calendar doesn't list."""
-    listed = calendar.lookup(rows, day, calendar.open_days, "open_day", _open_no="open_no")
-    return listed.withColumn("is_open", F.isnotnull("_open_no")).drop("_open_no")
+    return calendar.lookup_day(rows, day, is_open="is_open").fillna({"is_open": False})
 
 
 def next_month_opening(rows: DataFrame, calendar: BusinessCalendar, day: Column) -> DataFrame:

@@ -19,24 +19,19 @@ _MAX_PATH_WEIGHT = 1 << 38
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `a, b` between different nodes, each `node` and the `component` that it lies in.
 
-    A component is named after an arbitrary one of its nodes. Each pass merges every node into
-    the neighbour, or itself, with the smallest hash. Whatever the order of the ids, that removes
-    a fixed share of the nodes on average, so the number of passes grows with the logarithm of
-    the largest component (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    A component is named after an arbitrary one of its nodes. Each pass merges nodes with others
+    nearby and keeps the edges that are left between them. Merges follow a fresh hash, so whatever
+    the order of the ids a pass removes a fixed share of the nodes on average, and the number of
+    passes grows with the logarithm of the largest component.
     """
     edges, measured = stage(edges.select("a", "b"))
     merges = []
-    while measured["n_rows"] or not merges:
-        both_ways = edges.select(F.inline(F.array(_pair("a", "b"), _pair("b", "a"))))
-        seed = F.lit(len(merges))
-        nearby = both_ways.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
-        merged, size = stage(
-            nearby.groupBy("node").agg(
-                F.min_by("choice", F.xxhash64(seed, "choice")).alias("component")
-            )
-        )
+    while n_edges := measured["n_rows"]:
+        merged, size = stage(_merge_nearby(edges, len(merges), n_edges))
         merges.append((merged, size["n_rows"]))
-        edges, measured = stage(_contract(edges, merged, measured["n_rows"]))
+        edges, measured = stage(_contract(edges, merged, n_edges))
+    if not merges:
+        return edges.toDF("node", "component")
 
     final, _ = merges.pop()
     for merged, n_rows in reversed(merges):
@@ -80,8 +75,20 @@ def add_weights(first: Column, second: Column) -> Column:
     return F.when(total > _MAX_PATH_WEIGHT, _MAX_PATH_WEIGHT).otherwise(total)
 
 
-def _pair(node: str, neighbour: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+def _merge_nearby(edges: DataFrame, seed: int, n_edges: int) -> DataFrame:
+    """Step twice to the neighbour with the smallest hash, and join the smaller of the two nodes reached.
+
+    Leaving the node itself out of the choice makes a star collapse in a single pass.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour")
+    steps = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
+    paths = salted_join(steps, steps.toDF("first", "second"), ["first"], spread_by="node", n_rows=n_edges)
+    smaller = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
+    return paths.select("node", smaller.alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewise.functions.patterns import label_pattern, text_pattern
 from duewise.operators.ranking import top_per_key
 from duewise.operators.rows import FOLDED, with_folded_text
-from duewise.workspace import checkpoint
+from duewise.workspace import stage
 
 STRATUM = ["kind", "status"]
 
@@ -88,7 +88,7 @@ def stratified_sample(resolved: DataFrame, size: int, seed: int) -> DataFrame:
 
     The draw is the order of a seeded hash of the id, so the layout of the input doesn't matter.
     """
-    members = checkpoint(resolved)
+    members, _ = stage(resolved)
     sizes = members.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
     shuffled = [F.xxhash64(F.lit(seed), "schedule_id"), "schedule_id"]
     drawn = top_per_key(members, STRATUM, shuffled, size, "draw_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewise.workspace import checkpoint
+from duewise.workspace import stage
 
 Columns = Sequence[Column | str]
 
@@ -37,19 +37,18 @@ def latest_per_key(rows: DataFrame, key: Columns, order: Sequence[str]) -> DataF
 def range_slices(rows: DataFrame, order: Columns) -> DataFrame:
     """Cut the rows into consecutive ranges of about equal size, numbered in the column `SLICE`.
 
-    Spark picks the bounds from a sample, so the result is checkpointed to give all readers the
+    Spark picks the bounds from a sample, so the result is staged to give all readers the
     same slices. There is at most one slice per shuffle partition, which bounds every table of
     one row per slice. Rows that tie in `order` share a slice.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    sliced, _ = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return sliced
 
 
 def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     """Add each row's position in the whole table, from 1. `order` must not have ties."""
     places = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = checkpoint(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places)
-    )
+    sliced, _ = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
     ends = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
     offset = F.sum("n").over(Window.orderBy(SLICE)) - F.col("last")
     offsets = ends.select(SLICE, offset.alias("_offset"))

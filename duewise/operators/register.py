@@ -9,7 +9,7 @@ from duewise.functions.dates import each_day
 from duewise.functions.patterns import UNKNOWN
 from duewise.operators.rules import PATTERN_COLUMNS, RULE_COLUMNS
 from duewise.operators.skew import salted_join
-from duewise.workspace import checkpoint, checkpoint_measured
+from duewise.workspace import checkpoint, stage
 
 
 def duplicates(rules: DataFrame) -> DataFrame:
@@ -17,16 +17,14 @@ def duplicates(rules: DataFrame) -> DataFrame:
     comparable = rules.where(
         F.isnotnull("owner_id") & F.isnotnull("effective_date") & (F.col("kind") != UNKNOWN)
     )
-    rule = F.struct("owner_id", "market", *RULE_COLUMNS).alias("rule")
-    members, measured = checkpoint_measured(comparable.select("schedule_id", rule))
+    rule = _owned_key(RULE_COLUMNS).alias("rule")
+    members, measured = stage(comparable.select("schedule_id", "owner_id", rule))
     groups = members.groupBy("rule").agg(
         F.min("schedule_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     repeated = groups.where(F.col("group_size") > 1)
-    matched = salted_join(
-        members, repeated, ["rule"], spread_by="schedule_id", n_rows=measured["n_rows"]
-    )
-    return matched.select("schedule_id", "rule.owner_id", "keep_id", "group_size")
+    matched = salted_join(members, repeated, ["rule"], spread_by="schedule_id", n_rows=measured["n_rows"])
+    return matched.drop("rule")
 
 
 def overlaps(rules: DataFrame) -> DataFrame:
@@ -35,43 +33,27 @@ def overlaps(rules: DataFrame) -> DataFrame:
     No pairs are formed. A period overlaps all that start by its end, less those that end before
     its start, and both numbers are running counts on a timeline of one row per pattern and date.
     """
-    periods, measured = checkpoint_measured(
+    periods, measured = stage(
         _recurring(rules)
         .where(F.isnotnull("owner_id"))
         .select(
             "schedule_id",
-            F.struct("owner_id", "market", *PATTERN_COLUMNS).alias("pattern"),
+            "owner_id",
+            _owned_key(PATTERN_COLUMNS).alias("pattern"),
             F.col("effective_date").alias("start"),
-            F.coalesce("until_date", F.lit(dt.date.max)).alias("end"),
+            F.col("until_date").alias("end"),
         )
     )
-    in_order = Window.partitionBy("pattern").orderBy("day")
-    start_day = F.when(F.col("n_starting") > 0, F.col("day"))
-    timeline = _starts_and_ends(periods, "pattern", F.col("start"), F.col("end")).withColumns(
-        {
-            "started": F.sum("n_starting").over(in_order),
-            "ended_before": F.sum("n_expiring").over(in_order) - F.col("n_expiring"),
-            "next_start": F.min(start_day).over(
-                in_order.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        }
-    )
-
-    in_force = F.col("started") - F.col("ended_before")
-    first_shared = F.when(in_force > 1, F.col("day")).otherwise(F.col("next_start"))
-    at_start = timeline.select(
-        "pattern", start_day.alias("start"), "ended_before", first_shared.alias("first_shared_date")
-    )
-    at_end = timeline.select("pattern", F.col("day").alias("end"), "started")
+    timeline, _ = stage(_timeline(periods))
     join_options = {"spread_by": "schedule_id", "n_rows": measured["n_rows"]}
-    opened = salted_join(periods, at_start.dropna(), ["pattern", "start"], **join_options)
-    sharing = checkpoint(opened.where(F.col("first_shared_date") <= F.col("end")))
-    return salted_join(sharing, at_end, ["pattern", "end"], **join_options).select(
-        "schedule_id",
-        "pattern.owner_id",
-        (F.col("started") - F.col("ended_before") - 1).alias("n_overlaps"),
-        "first_shared_date",
-    )
+    at_start = timeline.dropna(subset="first_shared_date").withColumnRenamed("day", "start").drop("started")
+    at_end = timeline.select("pattern", F.col("day").alias("end"), "started")
+    limited = salted_join(periods.dropna(subset="end"), at_end, ["pattern", "end"], **join_options)
+    closed, _ = stage(limited.unionByName(periods.where(F.isnull("end")), allowMissingColumns=True))
+
+    n_overlaps = F.coalesce("started", "ever_started") - F.col("ended_before") - 1
+    counted = salted_join(closed, at_start, ["pattern", "start"], **join_options).where(n_overlaps > 0)
+    return counted.select("schedule_id", "owner_id", n_overlaps.alias("n_overlaps"), "first_shared_date")
 
 
 def in_force_by_day(rules: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -95,6 +77,33 @@ def in_force_by_day(rules: DataFrame, first: dt.date, last: dt.date) -> DataFram
     ).where(F.col("report_date").between(first, last))
 
 
+def _owned_key(columns: tuple[str, ...]) -> Column:
+    """Owner, rule columns and market as one string, so that nulls agree and sorting stays cheap.
+
+    The market is the only free text, and as the last part it can't be mistaken for another.
+    """
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("owner_id", *columns))
+    return F.concat_ws("|", *parts, "market")
+
+
+def _timeline(periods: DataFrame) -> DataFrame:
+    """Running counts per pattern and `day`, and when a period that starts that day first has company."""
+    so_far = Window.partitionBy("pattern").orderBy("day")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = _starts_and_ends(periods, "pattern", F.col("start"), F.col("end")).withColumns(
+        {
+            "started": F.sum("n_starting").over(so_far),
+            "ever_started": F.sum("n_starting").over(whole),
+            "ended_before": F.sum("n_expiring").over(so_far) - F.col("n_expiring"),
+            "next_start": F.expr("lead(if(n_starting > 0, day, NULL)) IGNORE NULLS").over(so_far),
+        }
+    )
+    has_company = F.col("started") - F.col("ended_before") > 1
+    first_shared = F.when(has_company, F.col("day")).otherwise(F.col("next_start"))
+    shared = counted.withColumn("first_shared_date", F.when(F.col("n_starting") > 0, first_shared))
+    return shared.drop("n_starting", "n_expiring", "next_start")
+
+
 def _recurring(rules: DataFrame) -> DataFrame:
     """The recurring rules that are in force on at least one day."""
     has_period = F.col("effective_date") <= F.coalesce("until_date", "effective_date")

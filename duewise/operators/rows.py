@@ -34,4 +34,5 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     which keeps a long chain of steps under the 8,000 bytes beyond which the JVM only interprets.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.drop(*columns).select("*", F.inline(F.array(values)))
+    replaced = columns.keys() & rows.columns
+    return (rows.drop(*replaced) if replaced else rows).select("*", F.inline(F.array(values)))

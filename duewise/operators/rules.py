@@ -35,7 +35,7 @@ def parse_rules(schedules: DataFrame) -> DataFrame:
     runs from Monday, 1. What a rule needs but the text doesn't state readably is null.
     """
     absent = [name for name in ("frequency", "start_date") if name not in schedules.columns]
-    rows = schedules.withColumns({name: F.lit(None).cast("string") for name in absent})
+    rows = schedules.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else schedules
     rows = with_folded_text(rows).withColumn("_entered", typed_start())
     rows = with_computed(rows, **_clauses()).withColumns(_parameters())
     rows = with_computed(rows, **_values()).withColumn("end_unreadable", _end_unreadable())

@@ -96,19 +96,24 @@ def _reblock(rows: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
 
 
 def _crowded_blocks(probes: DataFrame, targets: DataFrame, max_block_pairs: int) -> DataFrame:
-    """Blocks whose targets differ in two characters at most can't be cut; the alphabet bounds them."""
+    """The blocks that are too large to join, and whether each `has_pairs` at all.
+
+    A block whose targets differ in two characters at most can't be cut; the alphabet bounds it.
+    """
     members = targets.select("block", F.length("rest").alias("target_length")).unionByName(
         probes.select("block"), allowMissingColumns=True
     )
     n_pairs = F.count("target_length").cast("double") * F.count_if(F.isnull("target_length"))
-    is_crowded = (n_pairs > max_block_pairs) & (F.max("target_length") > MAX_EDITS)
-    return members.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    is_large = F.greatest(n_pairs, F.count("*")) > max_block_pairs
+    is_crowded = is_large & ((n_pairs == 0) | (F.max("target_length") > MAX_EDITS))
+    blocks = members.groupBy("block").agg(F.when(is_crowded, n_pairs > 0).alias("has_pairs"))
+    return blocks.dropna(subset="has_pairs")
 
 
 def _set_apart(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked, _ = stage(salted_join(rows, crowded, ["block"], "left", spread_by="text"))
-    quiet, busy = marked.where(F.isnull("is_crowded")), marked.where("is_crowded")
-    return quiet.drop("is_crowded"), busy.drop("is_crowded").distinct()
+    quiet, busy = marked.where(F.isnull("has_pairs")), marked.where("has_pairs")
+    return quiet.drop("has_pairs"), busy.drop("has_pairs").distinct()
 
 
 def _verified_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewise.operators.ranking import SLICE, latest_per_key, range_slices
-from duewise.workspace import checkpoint
+from duewise.workspace import stage
 
 CONTENT_COLUMNS = ("owner_id", "market", "frequency", "recurrence_text", "start_date")
 VERSION_ORDER = ("version_at", "change_id")
@@ -84,22 +84,23 @@ def history(schedules: DataFrame, changes: DataFrame) -> DataFrame:
     """Every wording of every schedule, with `version_no`, `valid_from` and exclusive `valid_to`.
 
     Of versions at one instant the last counts, an edit that alters nothing is ignored, and a
-    delete only ends the wording before it. The versions are cut into even slices by schedule and
-    time, so a schedule with a flood of edits spans many tasks; what such a schedule needs from
-    neighbouring slices is handed over in tables of one row per slice.
+    delete only ends the wording before it. Schedules that the feed doesn't name aren't sorted.
+    The others are cut into even slices by schedule and time, so one with a flood of edits spans
+    many tasks; what it needs from neighbouring slices is handed over in tables of a row per slice.
     """
     instant = ["schedule_id", "version_at"]
+    register, edited_ids = register_versions(schedules), changes.select("schedule_id").distinct()
     edits = latest_per_key(feed_versions(changes), instant, ["change_id"])
+    edited = register.join(edited_ids, "schedule_id", "left_semi").unionByName(edits)
     content = F.when(~F.col("is_delete"), F.struct(*CONTENT_COLUMNS)).alias("content")
-    versions = register_versions(schedules).unionByName(edits)
-    sliced = range_slices(versions.select(*instant, "change_id", content), instant)
-    return _with_validity(_real_edits(sliced)).select(
-        "schedule_id",
-        F.col("version_no").cast("int"),
-        "content.*",
-        F.col("version_at").alias("valid_from"),
-        "valid_to",
-    )
+    versions, _ = stage(edited.select(*instant, "change_id", content))
+    periods = _with_validity(_real_edits(range_slices(versions, instant)))
+
+    unedited = register.join(edited_ids, "schedule_id", "left_anti")
+    valid_from = F.col("version_at").alias("valid_from")
+    return periods.select(
+        "schedule_id", F.col("version_no").cast("int"), "content.*", valid_from, "valid_to"
+    ).union(unedited.select("schedule_id", F.lit(1), *CONTENT_COLUMNS, valid_from, F.lit(None)))
 
 
 def _real_edits(sliced: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def _real_edits(sliced: DataFrame) -> DataFrame:
 
 def _with_validity(edits: DataFrame) -> DataFrame:
     """Carry `version_no` and `valid_to` across slices. Only a slice's outer schedules can span two."""
-    edits = checkpoint(edits)
+    edits, _ = stage(edits)
     outer = F.array_distinct(F.array(F.min("schedule_id"), F.max("schedule_id")))
     borders = edits.groupBy(SLICE).agg(F.explode(outer).alias("schedule_id"))
     piece = [SLICE, "schedule_id"]

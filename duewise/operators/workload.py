@@ -100,17 +100,18 @@ def agenda(
 ) -> DataFrame:
     """Each owner's earliest occurrences from `as_of` on, by `agenda_no`.
 
-    Only the `n_places` schedules that are due soonest can get a place, so only they are expanded.
+    Only the `n_places` schedules that are due soonest can get a place, so only they are expanded,
+    each by the number of places that the sooner ones leave.
     """
     past = count_due_by(_owned(series), calendar, as_of - dt.timedelta(days=1), "n_past")
     upcoming = nth_due(past, calendar, F.col("n_past") + 1, "next_date").dropna(subset="next_date")
     soonest = top_per_key(upcoming, ["owner_id"], ["next_date", "schedule_id"], n_places, "place")
 
-    repeated = soonest.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(n_places))))
+    places_left = n_places + 1 - F.col("place")
+    repeated = soonest.withColumn("ahead", F.explode(F.sequence(F.lit(1), places_left)))
     dated = nth_due(repeated, calendar, F.col("n_past") + F.col("ahead"), "occurrence_date")
     candidates = dated.select("owner_id", "schedule_id", "occurrence_date").dropna()
-    in_order = ["occurrence_date", "schedule_id"]
-    return top_per_key(candidates, ["owner_id"], in_order, n_places, "agenda_no")
+    return top_per_key(candidates, ["owner_id"], ["occurrence_date", "schedule_id"], n_places, "agenda_no")
 
 
 def on_closed_days(

@@ -15,8 +15,7 @@ def predict_frequency_label(
     spark: SparkSession, data_dir: str, cutoff: dt.date = THIS_YEAR.first
 ) -> DataFrame:
     """The label that its text suggests for each newer or unlabelled schedule, learned from the older ones."""
-    predicted = labels.predict_labels(read_spread(spark, data_dir, "schedules"), cutoff)
-    return predicted.select("schedule_id", "frequency", "is_test", "predicted_frequency", "confidence")
+    return labels.predict_labels(read_spread(spark, data_dir, "schedules"), cutoff)
 
 
 def predict_late_occurrences(

@@ -7,6 +7,7 @@ from duewise.operators import business_days, labels, quality
 from duewise.sources.calendars import house_calendar
 from duewise.sources.register import resolved_register
 from duewise.sources.tables import read_spread, read_table
+from duewise.workspace import stage
 
 WAIT_PERCENTS = (50, 90, 99)
 
@@ -42,7 +43,9 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 1) -> DataFrame:
     """A repeatable random sample from every kind and status, for checking dates by eye."""
-    shown = ["schedule_id", "recurrence_text", "derived_date"]
-    resolved = resolved_register(spark, data_dir).select(*quality.STRATUM, *shown)
-    drawn = quality.stratified_sample(resolved, size, seed)
-    return drawn.select(*quality.STRATUM, "draw_no", "stratum_size", *shown)
+    members = resolved_register(spark, data_dir).select(*quality.STRATUM, "schedule_id", "derived_date")
+    drawn, _ = stage(quality.stratified_sample(members, size, seed))
+    shown = drawn.join(read_table(spark, data_dir, "schedules"), "schedule_id")
+    return shown.select(
+        *quality.STRATUM, "draw_no", "stratum_size", "schedule_id", "recurrence_text", "derived_date"
+    )

@@ -1,5 +1,6 @@
 """A session with the settings that suit these jobs. The library works with any other session too."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,10 +12,22 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The streaming jobs remember every id that they have seen, which outgrows the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def cluster_session() -> SparkSession:
-    """The session of a submitted job. The master, sizes and shared folder come from the submission."""
-    return SparkSession.builder.appName("duewise").config(map=SETTINGS).getOrCreate()
+    """The session of a submitted job. Whatever the submission sets, such as the shared folder, wins."""
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for name, value in {"spark.app.name": "duewise", **SETTINGS, **STATE_ON_DISK}.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def local_session(checkpoint_dir: str, cores: int = 8, settings: dict | None = None) -> SparkSession:

@@ -42,22 +42,22 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     records = lines.where((F.col("line_no") != 1) & (line != ""))
-    checked = records.withColumn("_well_formed", line.rlike(_RECORD))
-    written = {
-        name: F.regexp_extract(line, _RECORD, position)
-        for position, name in enumerate(EXPORT_FIELDS, start=1)
-    }
-    fields = checked.withColumns(written).withColumns(
-        {name: _unquote(F.col(name)) for name in EXPORT_FIELDS}
+    written = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    )
+    well_formed = F.array_size("_written").eqNullSafe(len(EXPORT_FIELDS))
+    fields = with_computed(
+        records.withColumn("_written", written),
+        **{name: F.when(well_formed, _unquote(F.col("_written")[n])) for n, name in enumerate(EXPORT_FIELDS)},
     )
     outcome = (
-        F.when(~F.col("_well_formed"), "malformed")
+        F.when(~well_formed, "malformed")
         .when(F.isnull("task_ref"), "missing_ref")
         .when(F.isnotnull("start_date") & F.isnull("_start"), "bad_start_date")
         .otherwise("accepted")
     )
     typed = with_computed(fields.withColumn("_start", iso_date(F.col("start_date"))), outcome=outcome)
-    return typed.withColumn("start_date", F.col("_start")).drop("_well_formed", "_start")
+    return typed.withColumn("start_date", F.col("_start")).drop("_written", "_start")
 
 
 def write_report(rows: DataFrame, folder: str) -> None:

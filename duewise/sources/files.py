@@ -1,6 +1,6 @@
 """The few file operations that Spark's reader and writer lack, on any file system Spark can use."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -23,10 +23,9 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything inside a folder."""
-    system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength()
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that was just read, from the listing that Spark has made anyway."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def _locate(spark: SparkSession, location: str):

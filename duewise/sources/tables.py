@@ -65,14 +65,16 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for work that is heavy per row, such as parsing or expanding.
+    """`read_table` for work that is heavy per row, such as parsing or expanding."""
+    return spread(read_table(spark, data_dir, name))
 
-    A table of a few megabytes would keep one or two cores busy, so it is dealt out to all of
-    them. A table that is large enough to be split for every core is not shuffled.
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a freshly read table of a few megabytes out to all cores; it would keep only one or two busy.
+
+    A table that is large enough to be split for every core is returned as it is.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES < files.size_in_bytes(table) < cores * _SMALLEST_SPLIT_BYTES:
         return table.repartition(cores)
     return table

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duewise.sources import files
 from duewise.sources.stored import StoredTable, current_versions
-from duewise.sources.tables import SCHEMAS, read_table, table_path
+from duewise.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
 
-_DELIVERY_BYTES = 32 << 20
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 256 << 10, 128 << 20
 _MAX_FILES_PER_BATCH = 4096
 
 
@@ -45,12 +45,14 @@ def replay_feed(
     Its rows are laid out unchanged below `folder`, in files that each hold a stretch of arrivals.
     That happens once, so a resumed job sees the same files.
     """
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    files_per_batch = math.ceil(size / n_batches / _DELIVERY_BYTES) or 1
+    feed = read_table(spark, data_dir, name)
+    batch_bytes = files.size_in_bytes(feed) / n_batches
+    one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _MIN_FILE_BYTES))
+    files_per_batch = max(1, one_per_core, math.ceil(batch_bytes / _MAX_FILE_BYTES))
     deliveries = StoredTable(spark, f"{folder}/deliveries", SCHEMAS[name])
     if not deliveries.exists():
-        feed = read_table(spark, data_dir, name).withColumn("_row", F.monotonically_increasing_id())
-        deliveries.replace(feed.repartitionByRange(n_batches * files_per_batch, "received_at", "_row"))
+        numbered = feed.withColumn("_row", F.col("_metadata.row_index"))
+        deliveries.replace(numbered.repartitionByRange(n_batches * files_per_batch, "received_at", "_row"))
     (path,) = current_versions(spark, deliveries.folder)
     return read_feed(spark, path, name, min(files_per_batch, _MAX_FILES_PER_BATCH))
 

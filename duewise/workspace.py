@@ -45,7 +45,7 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 
 def stage(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint_measured`, but through a Parquet table.
+    """Like `checkpoint_measured`, but through a Parquet table: slower to start, cheaper per row.
 
     Spark then knows the true size of the rows and reads only the columns that it needs. Loops
     depend on that: a checkpoint inherits a size estimate, which multiplies with every join.
