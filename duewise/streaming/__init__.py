@@ -1,7 +1,7 @@
 """Structured Streaming jobs on the feeds of changes and sign-offs.
 
-Each job is a class bound to an output folder. `writer(stream)` gives a `DataStreamWriter` to start
-with any trigger, and `read()` the result so far. The `stream_*` functions run a job over a stored
+Each job is a class bound to an output folder. `feeds.start` runs it on any stream with any
+trigger, and its `read()` gives the result so far. The `stream_*` functions run a job over a stored
 feed until it has caught up.
 
 The feeds promise no limit on how late or how often a row is delivered, so no job sets a

@@ -11,8 +11,8 @@ from duewise.operators.resolve import resolve_schedules
 from duewise.operators.texts import classify_texts
 from duewise.sources.calendars import house_calendar
 from duewise.sources.stored import StoredTable
-from duewise.streaming.feeds import checkpointed, replay
-from duewise.workspace import checkpoint, new_folder
+from duewise.streaming.feeds import checkpointed, first_deliveries, replay
+from duewise.workspace import new_folder, stage
 
 LATE_AFTER = dt.timedelta(hours=24)
 BURST_GAP = dt.timedelta(minutes=30)
@@ -36,7 +36,7 @@ class ResolvedChanges:
         resolved = resolve_schedules(changes.where(~F.col("is_delete")), self._calendar).select(
             "change_id", "schedule_id", "changed_at", "kind", "status", "derived_date"
         )
-        writer = checkpointed(resolved.dropDuplicates(["change_id"]), self.folder, "append")
+        writer = checkpointed(first_deliveries(resolved, "change_id"), self.folder, "append")
         return writer.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -66,10 +66,9 @@ class CurrentDueDates:
             F.when(is_delete, "deleted").otherwise(F.col("status")).alias("status"),
             F.when(~is_delete, F.col("derived_date")).alias("derived_date"),
         )
+        resolved = resolve_schedules(changes, self._calendar)
         current = (
-            resolve_schedules(changes, self._calendar)
-            .select("schedule_id", "change_id", state.alias("state"))
-            .dropDuplicates(["change_id"])
+            first_deliveries(resolved.select("schedule_id", "change_id", state.alias("state")), "change_id")
             .groupBy("schedule_id")
             .agg(F.max("state").alias("latest"), F.count("*").alias("n_changes"))
             .select("schedule_id", "n_changes", "latest.*")
@@ -95,10 +94,11 @@ class PatternCounts:
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """Each batch upserts the running totals of the hours that it touched."""
         is_late = F.col("received_at") > F.col("changed_at") + F.lit(LATE_AFTER)
+        classified = classify_texts(changes.where(~F.col("is_delete"))).select(
+            "change_id", "changed_at", "pattern_type", is_late.alias("is_late")
+        )
         counts = (
-            classify_texts(changes.where(~F.col("is_delete")))
-            .select("change_id", "changed_at", "pattern_type", is_late.alias("is_late"))
-            .dropDuplicates(["change_id"])
+            first_deliveries(classified, "change_id")
             .groupBy(F.window("changed_at", "1 hour"), "pattern_type")
             .agg(F.count("*").alias("n_changes"), F.count_if("is_late").alias("n_late"))
             .withColumn("hour_start", F.col("window.start"))
@@ -130,7 +130,7 @@ class EditBursts:
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """Each change enters as a burst of its own."""
         edits = changes.select("change_id", "schedule_id", "changed_at", "is_delete")
-        singles = edits.dropDuplicates(["change_id"]).select(
+        singles = first_deliveries(edits, "change_id").select(
             "schedule_id",
             F.col("changed_at").alias("burst_start"),
             F.col("changed_at").alias("burst_end"),
@@ -152,7 +152,7 @@ class EditBursts:
         bear this batch's id mean that the batch is being replayed, and it isn't counted again.
         """
         slot = F.window("burst_start", f"{BURST_GAP.total_seconds():.0f} seconds")
-        arrived = checkpoint(_combine(singles.withColumn("group", slot)))
+        arrived, _ = stage(_combine(singles.withColumn("group", slot)))
         stored = self._table.read().join(arrived, "schedule_id", "left_semi")
 
         schedule = Window.partitionBy("schedule_id")

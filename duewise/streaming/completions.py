@@ -10,7 +10,7 @@ from duewise.operators.resolve import SERIES_SCHEMA
 from duewise.sources.calendars import house_calendar
 from duewise.sources.stored import PartitionedTable, StoredTable
 from duewise.sources.tables import read_table
-from duewise.streaming.feeds import checkpointed, replay
+from duewise.streaming.feeds import checkpointed, first_deliveries, replay
 from duewise.workspace import new_folder, stage
 
 
@@ -27,7 +27,7 @@ class CompletionLateness:
 
     def writer(self, sign_offs: DataFrame) -> DataStreamWriter:
         """Each batch has a folder of its own, which a replay of the batch replaces."""
-        once = sign_offs.dropDuplicates(["completion_id"])
+        once = first_deliveries(sign_offs.drop("received_at"), "completion_id")
         return checkpointed(once, self.folder, "append").foreachBatch(self._append)
 
     def read(self) -> DataFrame:

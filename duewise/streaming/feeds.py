@@ -1,11 +1,14 @@
 """Reading a feed as a stream, and running a job until it has caught up."""
 
 import math
+from collections.abc import Iterator
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewise.sources import files
 from duewise.sources.stored import StoredTable, current_versions
@@ -16,6 +19,13 @@ REPLAY_BATCHES = 3
 _MIN_FILE_BYTES, _MAX_FILE_BYTES = 256 << 10, 128 << 20
 _MAX_FILES_PER_BATCH = 4096
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(Protocol):
     """A streaming job that keeps everything it writes below one folder."""
@@ -57,18 +67,49 @@ def replay_feed(
     return read_feed(spark, path, name, min(files_per_batch, _MAX_FILES_PER_BATCH))
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id the stream hasn't shown before.
+
+    Spark's streaming deduplication has no step before its shuffle, so a row that is delivered
+    again and again would flood one task. Copies are first dropped within each block of rows.
+    """
+
+    def drop_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block.column(id_column)
+            yield block.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([id_column])
+
+
 def checkpointed(stream: DataFrame, folder: str, output_mode: str) -> DataStreamWriter:
     """A writer that keeps its progress and state below a job's folder, to resume from there."""
     writer = stream.writeStream.outputMode(output_mode)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def start(job: StreamJob, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    """Start a job with a trigger such as `processingTime="1 minute"`.
+
+    Unless the session names a state store, the job gets RocksDB: its state outgrows any heap.
+    """
+    conf = feed.sparkSession.conf
+    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, _STATE_ON_DISK[name])
+    try:
+        return job.writer(feed).trigger(**trigger).start()
+    finally:
+        for name in unset:
+            conf.unset(name)
+
+
+def catch_up(job: StreamJob, feed: DataFrame) -> None:
     """Run a job over everything that has arrived, then stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(job, feed, availableNow=True).awaitTermination()
 
 
 def replay(job: StreamJob, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run a job over the stored feed `name`, and return its result."""
-    catch_up(job.writer(replay_feed(spark, data_dir, name, job.folder)))
+    catch_up(job, replay_feed(spark, data_dir, name, job.folder))
     return job.read()

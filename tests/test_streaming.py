@@ -29,7 +29,7 @@ def deliver(spark, job, feed, rows):
     landing = Path(job.folder) / "landing"
     landing.mkdir(parents=True, exist_ok=True)
     write_table(landing / f"{len(list(landing.iterdir()))}.parquet", feed, rows)
-    catch_up(job.writer(read_feed(spark, str(landing), feed)))
+    catch_up(job, read_feed(spark, str(landing), feed))
 
 
 @pytest.mark.parametrize(
