@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewise.functions.dates import count_weekdays, each_day, is_weekday, month_no
+from duewise.operators.axes import follows_calendar
 from duewise.operators.calendars import BusinessCalendar
 from duewise.operators.ranking import latest_per_key
+from duewise.operators.series import count_due_by
 
 DAY_KEY = ["market", "trade_date"]
 NOTICE_ORDER = ["announced_at", "notice_id"]
@@ -117,5 +119,22 @@ def coverage(markets: BusinessCalendar, schedules: DataFrame) -> DataFrame:
     )
 
 
+def runway(markets: BusinessCalendar, series: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per market, its `last_open` day, `open_days_left` from `as_of` on, and the series it cuts short.
+
+    `n_cut_short` counts the business-day series that haven't reached an end of their own by then.
+    """
+    ends = markets.open_days.groupBy("market").agg(
+        F.max("open_day").alias("last_open"), F.count_if(F.col("open_day") >= as_of).alias("open_days_left")
+    )
+    counted = count_due_by(series.where(follows_calendar()), markets, dt.date.max, "n_due")
+    unspent = counted.where(~F.col("n_due").eqNullSafe(F.col("max_count")))
+    by_until_date = unspent.groupBy("market", "until_date").agg(F.count("*").alias("n"))
+    outlasts = F.coalesce(F.col("until_date") > F.col("last_open"), F.lit(True))
+    n_cut_short = F.coalesce(F.sum(F.when(outlasts, F.col("n"))), F.lit(0))
+    joined = ends.join(by_until_date, "market", "left")
+    return joined.groupBy(*ends.columns).agg(n_cut_short.alias("n_cut_short"))
+
+
 def _starts_per_day(schedules: DataFrame) -> DataFrame:
     return schedules.groupBy("market", "start_date").agg(F.count("*").alias("n"))

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges := measured["n_rows"]:
         merged, size = stage(_merge_nearby(edges, len(merges), n_edges))
         merges.append((merged, size["n_rows"]))
-        edges, measured = stage(_contract(edges, merged, n_edges))
+        edges, measured = stage(_remaining_edges(edges, merged, n_edges))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -91,7 +91,7 @@ def _merge_nearby(edges: DataFrame, seed: int, n_edges: int) -> DataFrame:
     return paths.select("node", smaller.alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
     for end, other_end in ("ab", "ba"):
         renamed = merged.toDF(end, f"new_{end}")

@@ -1,6 +1,7 @@
 """The first due date of a schedule, or the reason why it has none."""
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,26 @@ def all_series(schedules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     return placed.withColumn("origin", F.when(F.col("status") == OK, F.col("origin")))
 
 
+def list_faults(schedules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    """One row per schedule and `fault`, where a status names only the first hurdle.
+
+    The first date is judged only once the rule itself is sound.
+    """
+    rows = _with_first_date(parse_rules(schedules), calendar)
+    rows = with_computed(rows, status=_status()).where(F.col("status") != OK)
+    faults = {name: applies for group in _faults().values() for name, applies in group.items()}
+    for name in ("no_open_day", "ends_before_first_date"):
+        faults[name] &= F.col("status").isin("outside_calendar", "ended")
+    found = F.explode(F.array(*(F.when(applies, name) for name, applies in faults.items())))
+    return rows.withColumn("fault", found).dropna(subset="fault").drop("_first", *_PLACEMENT_COLUMNS)
+
+
 def _place(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    rows = with_computed(_with_first_date(rules, calendar), status=_status())
+    return rows.withColumn("derived_date", F.when(F.col("status") == OK, F.col("_first"))).drop("_first")
+
+
+def _with_first_date(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     ahead = {
         "_opens_before": "opens_before",
         "_opening_month": "opening_month",
@@ -56,10 +76,7 @@ def _place(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
         "_gaps": "gaps",
     }
     rows = calendar.lookup_day(rules.withColumn("axis", _axis()), F.col("effective_date"), **ahead)
-    rows = axes.with_date_at(rows.withColumns(_placement()), calendar, F.col("origin"), "_first")
-    rows = with_computed(rows, status=_status())
-    first_if_ok = F.when(F.col("status") == OK, F.col("_first"))
-    return rows.withColumn("derived_date", first_if_ok).drop("_first", *ahead)
+    return axes.with_date_at(rows.withColumns(_placement()), calendar, F.col("origin"), "_first").drop(*ahead)
 
 
 @cache
@@ -90,20 +107,29 @@ def _placement() -> dict[str, Column]:
     }
 
 
+@cache
+def _faults() -> dict[str, dict[str, Column]]:
+    """The ways in which a rule can fail, under the status that each leads to, in order of precedence."""
+    kind, first, day = F.col("kind"), F.col("_first"), F.col("day_of_month")
+    return {
+        "unknown_pattern": {"no_known_phrase": kind == UNKNOWN},
+        "bad_effective_date": {"no_readable_start": F.isnull("effective_date")},
+        "bad_parameter": {
+            "no_weekday": (kind == "weekly") & F.isnull("weekday"),
+            "no_day_of_month": (kind == "monthly_day") & day.isNull(),
+            "day_out_of_range": ~day.between(1, 31),
+            "period_out_of_range": F.coalesce("every_n", F.lit(0)) < 1,
+            "unreadable_end": F.col("end_unreadable"),
+        },
+        "outside_calendar": {"no_open_day": first.isNull()},
+        "ended": {
+            "ends_before_first_date": first > F.col("until_date"),
+            "count_is_zero": F.col("max_occurrences") == 0,
+        },
+    }
+
+
 @cache
 def _status() -> Column:
-    kind, first = F.col("kind"), F.col("_first")
-    has_sound_parameters = (
-        ((kind != "weekly") | F.isnotnull("weekday"))
-        & ((kind != "monthly_day") | F.col("day_of_month").between(1, 31))
-        & (F.col("every_n") > 0)
-        & ~F.col("end_unreadable")
-    )
-    return (
-        F.when(kind == UNKNOWN, "unknown_pattern")
-        .when(F.isnull("effective_date"), "bad_effective_date")
-        .when(~has_sound_parameters.eqNullSafe(True), "bad_parameter")
-        .when(first.isNull(), "outside_calendar")
-        .when((first > F.col("until_date")) | (F.col("max_occurrences") == 0), "ended")
-        .otherwise(OK)
-    )
+    failures = (F.when(reduce(or_, faults.values()), status) for status, faults in _faults().items())
+    return F.coalesce(*failures, F.lit(OK))

@@ -1,4 +1,4 @@
-"""From the label, text and start date of a schedule to one typed rule, and back to a text."""
+"""From the label, text and start date of a schedule to one typed rule."""
 
 from functools import cache
 
@@ -20,9 +20,7 @@ PATTERN_COLUMNS = ("kind", "every_n", "weekday", "day_of_month")
 END_COLUMNS = ("until_date", "max_occurrences", "end_unreadable")
 RULE_COLUMNS = (*PATTERN_COLUMNS, "effective_date", *END_COLUMNS)
 
-MONTH_EDGE_KINDS = ("first_business", "last_business")
-MONTH_KINDS = ("monthly_day", *MONTH_EDGE_KINDS)
-CALENDAR_KINDS = ("business_daily", *MONTH_EDGE_KINDS)
+MONTH_KINDS = ("monthly_day", "first_business", "last_business")
 
 LARGEST_NUMBER = 9999
 
@@ -67,35 +65,6 @@ def compare_start_dates(schedules: DataFrame) -> DataFrame:
     ).drop(FOLDED, "_stamp")
 
 
-def canonical_text() -> Column:
-    """The standard wording of a sound rule, which parses back to the same rule."""
-
-    def join(*parts: Column | str) -> Column:
-        return F.concat(*(F.lit(part).cast("string") for part in parts))
-
-    def written(day: str) -> Column:
-        return F.date_format(day, "dd-MMM-yyyy")
-
-    kind, every_n = F.col("kind"), F.col("every_n")
-    period = F.when(every_n == 1, "month").otherwise(join(every_n, " months"))
-    weekday = F.get(F.lit([name.title() for name in text.WEEKDAYS]), F.col("weekday") - 1)
-    pattern = (
-        F.when(kind == "one_time", "once")
-        .when(kind == "daily", "every day")
-        .when(kind == "business_daily", "every business day")
-        .when(kind == "weekly", join("every ", every_n, " weeks on ", weekday))
-        .when(kind == "monthly_day", join("day ", F.col("day_of_month"), " of every ", period))
-        .when(kind == "first_business", join("the first business day of every ", period))
-        .when(kind == "last_business", join("the last business day of every ", period))
-    )
-    return F.concat_ws(
-        " ",
-        join("Occurs ", pattern, " effective ", written("effective_date")),
-        join("until ", written("until_date")),
-        join("for ", F.col("max_occurrences"), " occurrences"),
-    )
-
-
 def stated_kind(folded: Column) -> Column:
     """The kind that a text states by itself, without help from the label; null if it states none."""
     return (

@@ -1,13 +1,16 @@
 """Queries that make calendars, describe them and check them."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewise.operators import calendar_upkeep
-from duewise.periods import CALENDAR_DECADE, HORIZON_DAYS, Period
+from duewise.operators.resolve import working_series
+from duewise.periods import AS_OF, CALENDAR_DECADE, HORIZON_DAYS, Period
 from duewise.sources.calendars import market_calendars
 from duewise.sources.register import typed_register
-from duewise.sources.tables import read_table
+from duewise.sources.tables import read_spread, read_table
 
 
 def calendar_weekdays(
@@ -57,6 +60,13 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_upkeep.coverage(market_calendars(spark, data_dir), typed_register(spark, data_dir))
 
 
+def calendar_runway(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """When each market's calendar runs out, and how many schedules then stop falling due without notice."""
+    markets = market_calendars(spark, data_dir)
+    series = working_series(read_spread(spark, data_dir, "schedules"), markets)
+    return calendar_upkeep.runway(markets, series, as_of)
+
+
 def calendar_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedules whose first open day moves once the announced corrections are applied."""
     delivered, start = market_calendars(spark, data_dir), F.col("start_date")

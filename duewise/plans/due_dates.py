@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewise.functions.rendering import canonical_text, icalendar_rule
 from duewise.operators import labels, resolve
-from duewise.operators.rules import canonical_text
-from duewise.sources.calendars import market_calendars
-from duewise.sources.register import resolved_register
+from duewise.operators.series import count_due_by
+from duewise.sources.calendars import house_calendar, market_calendars
+from duewise.sources.register import register_series, resolved_register
 from duewise.sources.tables import read_spread, read_table
 
 
@@ -16,6 +17,13 @@ def resolve_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("schedule_id", "kind", "effective_date", "status", "derived_date")
 
 
+def schedule_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that keeps a schedule from getting a due date, as a list for its owner to work off."""
+    schedules = read_spread(spark, data_dir, "schedules")
+    faults = resolve.list_faults(schedules, house_calendar(spark, data_dir))
+    return faults.select("owner_id", "schedule_id", "status", "fault", "recurrence_text")
+
+
 def market_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every schedule's first due date under the calendar of its own market."""
     schedules = read_spread(spark, data_dir, "schedules")
@@ -29,6 +37,18 @@ def canonical_recurrence_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return working.select("schedule_id", canonical_text().alias("canonical_text"))
 
 
+def icalendar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each working schedule as a start date and a recurrence rule that calendar programs can import.
+
+    Business-day rules get no `rrule`, since the standard knows no business calendars.
+    """
+    series, calendar = register_series(spark, data_dir)
+    counted = count_due_by(series, calendar, F.col("until_date"), "n_until")
+    count = F.when(F.isnotnull("until_date"), F.col("n_until")).otherwise(F.col("max_count"))
+    start, rule = F.col("derived_date").alias("dtstart"), icalendar_rule(count).alias("rrule")
+    return counted.select("schedule_id", "kind", start, rule)
+
+
 def biweekly_next_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next date of biweekly schedules: align the start to the weekday, then add two weeks."""
     return labels.biweekly_dates(read_table(spark, data_dir, "schedules")).select(

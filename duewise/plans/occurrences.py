@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewise.operators import business_days, labels, series, texts, versions, workload
 from duewise.operators.resolve import working_series
 from duewise.periods import AS_OF, HORIZON_DAYS, LAST_WRITABLE_DATE, NEXT_QUARTER, Period
-from duewise.sources.calendars import house_calendar
+from duewise.sources.calendars import house_calendar, market_calendars
 from duewise.sources.register import register_series
 from duewise.sources.tables import read_spread, read_table
 
@@ -24,6 +24,14 @@ def expand_occurrences(
     return due.select("schedule_id", "kind", "occurrence_no", "occurrence_date")
 
 
+def market_occurrences(spark: SparkSession, data_dir: str, period: Period = NEXT_QUARTER) -> DataFrame:
+    """Every due date in a period, with business days taken from each schedule's own market."""
+    markets = market_calendars(spark, data_dir)
+    working = working_series(read_spread(spark, data_dir, "schedules"), markets)
+    due = series.occurrences_between(working, markets, *period)
+    return due.select("schedule_id", "market", "kind", "occurrence_no", "occurrence_date")
+
+
 def next_due_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """When each working schedule was last due, how often so far, and when it is next due."""
     around = series.due_around(*register_series(spark, data_dir), as_of)

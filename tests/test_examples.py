@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from duewise import BusinessCalendar, occurrences_between, parse_rules, resolve_schedules, working_series
+from duewise.functions.rendering import canonical_text
 from duewise.operators import business_days, labels, texts
 from duewise.operators.calendar_upkeep import working_days
-from duewise.operators.rules import RULE_COLUMNS, canonical_text
+from duewise.operators.rules import RULE_COLUMNS
 from duewise.sources.register import resolved_register
 from tests.support import bag, day
 

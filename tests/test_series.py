@@ -5,10 +5,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from dateutil.rrule import rrulestr
 from pyspark.sql import functions as F
 
 from duewise import BusinessCalendar, due_around, occurrences_between, working_series
 from duewise.operators import business_days
+from duewise.plans.due_dates import icalendar_rules
+from duewise.sources.register import register_series
 from tests.support import day
 
 DAYS = [day("2023-01-01") + dt.timedelta(days=offset) for offset in range(1700)]
@@ -109,3 +112,17 @@ def test_shifting_by_a_column_of_open_days(spark):
         else:
             counted = [each for each in open_days if each > start or (each == start and offset == 0)]
         assert result == next(iter(counted[max(abs(offset) - 1, 0) :]), None)
+
+
+def test_an_icalendar_reader_finds_the_same_dates(spark, awkward_dir):
+    expanded = defaultdict(list)
+    series, calendar = register_series(spark, awkward_dir)
+    for row in occurrences_between(series, calendar, FIRST, LAST).select("schedule_id", "occurrence_date").collect():
+        expanded[row.schedule_id].append(row.occurrence_date)
+
+    period = [dt.datetime.combine(each, dt.time()) for each in (FIRST, LAST)]
+    for schedule_id, kind, start, rule in icalendar_rules(spark, awkward_dir).collect():
+        assert (rule is None) == ("business" in kind)
+        if rule:
+            imported = rrulestr(rule, dtstart=start).between(*period, inc=True)
+            assert [each.date() for each in imported] == sorted(expanded[schedule_id])
