@@ -86,9 +86,9 @@ def label_parameter(pattern: Column, folded: Column) -> Column:
     positions = (
         F.when(folded.contains(f"{word} business day"), word) for word in ("every", "first", "last")
     )
-    month_classes = [LABEL_PATTERNS[label] for label in LABEL_MONTHS]
     return (
-        F.when(pattern.isin(month_classes), text.named_day(folded))
+        F.when(pattern == "monthly", text.named_day(folded))
+        .when(pattern.isin("quarterly", "half_yearly", "annual"), text.capture(folded, text.DAY_N))
         .when(pattern == "bi_weekly", text.capture(folded, text.ON_WEEKDAY))
         .when(pattern == "business_day", F.coalesce(*positions))
         .when(pattern == "daily", "every")

@@ -26,7 +26,8 @@ SELECT
         WHEN pattern_type = 'business_day'
             THEN [word FOR word IN ['every', 'first', 'last'] IF contains(t, word || ' business day')][1]
         WHEN pattern_type <> 'one_time' THEN coalesce(
-            nullif(regexp_extract(t, '\bday (\d+)', 1), ''), if(contains(t, 'first of'), '1', NULL)
+            nullif(regexp_extract(t, '\bday (\d+)', 1), ''),
+            if(pattern_type = 'monthly' AND contains(t, 'first of'), '1', NULL)
         )
     END AS pattern_value
 FROM classes

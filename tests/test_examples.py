@@ -59,6 +59,7 @@ def test_the_classifications_side_by_side(spark):
         ("Every other Week", "every two weeks on Monday"): ("unknown", "bi_weekly", "monday", "weekly"),
         ("Weekly", "every 3 weeks on Friday"): ("biweekly", None, None, "weekly"),
         ("Monthly", "the first of every month"): ("monthly_first", "monthly", "1", "monthly_day"),
+        ("Annually", "the first of every year"): ("monthly_first", "annual", None, "monthly_day"),
         ("Monthly", "Payday 2 run, day 07"): ("unknown", "monthly", "07", "monthly_day"),
         ("Quarterly", "the last business day"): ("last_business", "quarterly", None, "last_business"),
         ("One-Time", "every day"): ("daily", "one_time", None, "one_time"),
