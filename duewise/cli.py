@@ -10,8 +10,7 @@ from duewise.periods import Period, parse_date
 from duewise.session import cluster_session
 from duewise.sources.stored import StoredTable
 
-# How the default value of a query's parameter says that its option is read.
-_OPTION_READERS = {int: int, float: float, dt.date: parse_date, Period: Period.parse}
+_DATE_OPTIONS = {dt.date: (parse_date, "yyyy-MM-dd"), Period: (Period.parse, "yyyy-MM-dd..yyyy-MM-dd")}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,22 +30,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in sorted(all_queries().items()):
         description = inspect.getdoc(query)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        _add_options(command, query)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
+    """Dates must be given, so that a scheduled run can't silently repeat some default day."""
     command.set_defaults(query=query)
     command.add_argument("--input", required=True, help="the folder of the input tables")
     command.add_argument("--output", required=True, help="the folder for the result tables")
     for name, parameter in inspect.signature(query).parameters.items():
-        if reader := _OPTION_READERS.get(type(parameter.default)):
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_with_own_message(reader),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        option, kind = f"--{name.replace('_', '-')}", type(parameter.default)
+        if kind in _DATE_OPTIONS:
+            reader, form = _DATE_OPTIONS[kind]
+            command.add_argument(option, type=_with_own_message(reader), required=True, help=form)
+        elif kind in (int, float):
+            command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
 def _with_own_message(reader: Callable[[str], object]) -> Callable[[str], object]:

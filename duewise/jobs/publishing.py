@@ -16,7 +16,7 @@ from duewise.periods import AS_OF, THIS_YEAR, Period, parse_date
 from duewise.sources import csv_files
 from duewise.sources.register import register_series, resolved_register
 from duewise.sources.stored import PartitionedTable, StoredTable
-from duewise.workspace import checkpoint, new_folder
+from duewise.workspace import new_folder, stage
 
 WORK_LISTS = (
     "run_date date, schedule_id bigint, owner_id bigint, occurrence_date date, occurrence_no int"
@@ -74,7 +74,7 @@ def backfill_occurrences(
     """
     series, calendar = register_series(spark, data_dir)
     active = stretches_between(series, calendar, *period)
-    active = checkpoint(active.select("schedule_id", "kind", *SERIES_COLUMNS))
+    active = stage(active.select("schedule_id", "kind", *SERIES_COLUMNS))
     folder = f"{output_dir or new_folder(spark, 'backfill')}/occurrences"
     table = PartitionedTable(spark, folder, OCCURRENCES, "month_start")
     is_finished = False
@@ -115,7 +115,7 @@ def backfill(
 def approx_owners_due(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
-    """Store a small sketch of each day's owners, and estimate from those the owners per day, month and year."""
+    """Store a small sketch of each day's owners; estimate from these the owners per day, month and year."""
     folder = f"{output_dir or new_folder(spark, 'owners')}/daily_summaries"
     summaries = StoredTable(spark, folder, DAILY_SUMMARIES)
     summaries.replace(workload.daily_owner_sketches(*register_series(spark, data_dir), *period))

@@ -10,7 +10,7 @@ from duewise.operators.graph import connected_components
 from duewise.operators.ranking import latest_per_key, number_rows
 from duewise.operators.skew import salted_join
 from duewise.operators.texts import classify_texts
-from duewise.workspace import checkpoint_measured, stage
+from duewise.workspace import stage, stage_counted
 
 # The concepts that tell rules with the same units of time apart.
 _QUALIFIERS = ["#", "business", "first", "last", "<nth>", "event"]
@@ -29,7 +29,7 @@ def cluster_unknown(texts: DataFrame) -> DataFrame:
     classified = classify_texts(texts.where(F.isnotnull("recurrence_text")))
     unknown_text = F.when(F.col("pattern_type") == UNKNOWN, F.col("recurrence_text"))
     clause = phrases.rule_clause(F.col("recurrence_text"))
-    counted, measured = stage(
+    counted, n_rows = stage_counted(
         classified.groupBy(unknown_text.alias("recurrence_text"), clause.alias("clause")).agg(
             F.count("*").alias("n_rows")
         )
@@ -40,7 +40,7 @@ def cluster_unknown(texts: DataFrame) -> DataFrame:
 
     unknown = counted.where(F.isnotnull("recurrence_text"))
     return salted_join(
-        unknown, clusters, ["clause"], spread_by="recurrence_text", n_rows=measured["n_rows"]
+        unknown, clusters, ["clause"], spread_by="recurrence_text", n_rows=n_rows
     ).select("recurrence_text", "n_rows", "cluster_no", "cluster_rows", "cluster_wording", "meaning")
 
 
@@ -51,12 +51,12 @@ def _cluster_clauses(clauses: DataFrame) -> DataFrame:
         phrases.mask_numbers(F.col("phrase")).alias("wording"),
         _meaning(F.col("terms")).alias("meaning"),
     )
-    described, measured = checkpoint_measured(described.withColumn("node", F.xxhash64("meaning")))
-    join_options = {"spread_by": "clause", "n_rows": measured["n_rows"]}
+    described, n_rows = stage_counted(described.withColumn("node", F.xxhash64("meaning")))
+    join_options = {"spread_by": "clause", "n_rows": n_rows}
 
     components = connected_components(_similar_meanings(described))
     linked = salted_join(described, components, ["node"], "left", **join_options)
-    members, _ = stage(linked.withColumn("cluster", F.coalesce("component", "node")))
+    members = stage(linked.withColumn("cluster", F.coalesce("component", "node")))
 
     wordings = members.groupBy("cluster", "wording", "meaning").agg(F.sum("n_unknown").alias("n"))
     commonest = F.max(F.struct("n", "wording", "meaning"))
@@ -93,14 +93,14 @@ def _similar_meanings(described: DataFrame) -> DataFrame:
         .groupBy("node", "meaning")
         .agg(F.sum("n_unknown").alias("n"))
     )
-    by_word, measured = stage(meanings.select("node", "n", F.explode("meaning").alias("word")))
+    by_word, n_rows = stage_counted(meanings.select("node", "n", F.explode("meaning").alias("word")))
     leaders = latest_per_key(by_word, ["word"], ["n", "node"]).select("word", F.col("node").alias("leader"))
-    led = salted_join(by_word, leaders, ["word"], spread_by="node", n_rows=measured["n_rows"])
+    led = salted_join(by_word, leaders, ["word"], spread_by="node", n_rows=n_rows)
     candidates = led.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
 
     of_leader = meanings.select("node", "meaning").toDF("leader", "leader_meaning")
     compared = salted_join(
-        candidates.join(meanings, "node"), of_leader, ["leader"], spread_by="node", n_rows=measured["n_rows"]
+        candidates.join(meanings, "node"), of_leader, ["leader"], spread_by="node", n_rows=n_rows
     )
     both = ("meaning", "leader_meaning")
     alike = F.size(F.array_intersect(*both)) >= F.size(F.array_union(*both)) * _MIN_SHARED_WORDS

@@ -1,5 +1,7 @@
 """Proposing rules and due dates for texts that the grammar can't read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from duewise.operators.resolve import resolve_rules, resolve_schedules
 from duewise.operators.rows import FOLDED, with_computed, with_folded_text
 from duewise.operators.rules import END_COLUMNS, MONTH_KINDS, bounded_number, stated_kind
 from duewise.operators.skew import salted_join
-from duewise.workspace import checkpoint, stage
+from duewise.workspace import stage, stage_counted
 
 IRREGULAR = "irregular"
 NTH_WEEKDAY, NTH_BUSINESS = "nth_weekday", "nth_business"
@@ -30,9 +32,12 @@ _LABEL_KINDS = {
 }
 _CLASSES = ("one_time", "daily", "business_daily", "weekly", *MONTH_KINDS, IRREGULAR)
 
-_MIN_CONFIDENCE = 0.5
-_MIN_SIGN_OFF_DAYS = 3
+# A wording in which the glossary finds no unit of time must have been taught very consistently.
+_MIN_CONFIDENCE, _MIN_CONFIDENCE_UNAIDED = 0.5, 0.85
+
+# Sign-offs fit a rule if their usual gap is within this factor of its period.
 _FIT_FACTOR = 1.6
+_MIN_SIGN_OFF_DAYS = 3
 _DAYS_PER_MONTH = 30.4
 
 
@@ -52,7 +57,7 @@ def propose_rules(schedules: DataFrame, completions: DataFrame, calendar: Busine
     parsed = with_folded_text(resolve_schedules(schedules, calendar))
     is_unread = stated_kind(F.col(FOLDED)).isNull() | (F.col("status") == "bad_parameter")
     label = F.lower(F.trim("frequency"))
-    register, measured = stage(
+    register, n_rows = stage_counted(
         parsed.where(~text.is_blank(F.col("recurrence_text"))).select(
             "schedule_id",
             *calendar.keys,
@@ -66,10 +71,10 @@ def propose_rules(schedules: DataFrame, completions: DataFrame, calendar: Busine
         )
     )
     unread = register.where(F.isnotnull("recurrence_text"))
-    read = salted_join(
-        unread, _read_clauses(register), ["clause"], spread_by="schedule_id", n_rows=measured["n_rows"]
-    )
-    rules = _complete(read.join(_habits(completions), "schedule_id", "left"))
+    read = salted_join(unread, _read_clauses(register), ["clause"], spread_by="schedule_id", n_rows=n_rows)
+    evidence = read.join(_habits(completions), "schedule_id", "left")
+    kinds = with_computed(evidence, kind=_kind(), start=F.coalesce("effective_date", "first_worked"))
+    rules = with_computed(kinds, **_parameters())
     return _with_first_dates(rules, calendar).select(
         "schedule_id",
         "recurrence_text",
@@ -93,17 +98,22 @@ def propose_rules(schedules: DataFrame, completions: DataFrame, calendar: Busine
 def _read_clauses(register: DataFrame) -> DataFrame:
     """For each distinct clause, its learned kind and the parameters that it states."""
     taught = with_concepts(register.groupBy("clause", "answer").agg(F.count("*").alias("n_rows")))
-    taught = checkpoint(taught.withColumn("tokens", phrases.abstract(F.col("concepts"))))
+    taught = stage(taught.withColumn("tokens", phrases.abstract(F.col("concepts"))))
     examples = taught.dropna(subset="answer").groupBy("tokens", "answer").agg(F.sum("n_rows").alias("weight"))
-    classifier = TokenClassifier(examples, _CLASSES)
+    clauses = taught.select("clause", "concepts", "tokens").distinct()
+    read = TokenClassifier(examples, _CLASSES).predict(clauses, "learned_kind")
+    return stage(read.withColumns(_stated()).drop("concepts", "tokens"))
+
 
+def _stated() -> dict[str, Column]:
+    """What the concepts say outright. The end of a quarter or year ties a rule to December."""
     concepts = F.col("concepts")
 
-    def one_of(names: tuple[str, ...]) -> Column:
+    def one_of(names: Iterable[str]) -> Column:
         return text.capture(concepts, rf"\b({'|'.join(names)})\b")
 
     named_month = text.month_number(F.substring(one_of(text.MONTHS), 1, 3))
-    stated = {
+    return {
         "stated_period": F.coalesce(
             text.capture(concepts, r"\bevery (-?\d+)"),
             F.when(concepts.rlike(r"\bevery (?:week|month|[a-z]*day)\b"), "1"),
@@ -111,19 +121,17 @@ def _read_clauses(register: DataFrame) -> DataFrame:
         ),
         "stated_day": text.capture(concepts, r"(?<!every )(?<!\S)(-?\d+)"),
         "stated_weekday": text.weekday_iso(one_of(text.WEEKDAYS)),
-        "stated_ordinal": look_up(one_of(tuple(phrases.ORDINALS)), phrases.ORDINALS),
+        "stated_ordinal": look_up(one_of(phrases.ORDINALS), phrases.ORDINALS),
         "stated_month": F.coalesce(named_month, F.when(concepts.rlike(r"\d month last\b"), 12)),
         "states_business": concepts.contains("business"),
         "states_a_time": phrases.names_a_time(F.col("tokens")),
     }
-    clauses = taught.select("clause", "concepts", "tokens").distinct()
-    read = classifier.predict(clauses, "learned_kind").withColumns(stated)
-    return stage(read.drop("concepts", "tokens"))[0]
 
 
 def _habits(completions: DataFrame) -> DataFrame:
     """When each schedule with enough sign-offs is usually worked."""
-    habits = work_days(completions).groupBy("schedule_id").agg(
+    per_schedule = work_days(completions).groupBy("schedule_id")
+    habits = per_schedule.agg(
         F.count("*").alias("n_days"),
         F.min("day").alias("first_worked"),
         F.median("gap").alias("usual_gap"),
@@ -141,45 +149,47 @@ def _fits_sign_offs() -> Column:
     return F.when(ratio.isNotNull(), (kind != "one_time") & ratio.between(1 / _FIT_FACTOR, _FIT_FACTOR))
 
 
-def _complete(rows: DataFrame) -> DataFrame:
-    """Put a full rule together from the learned kind and the best source of each parameter."""
-    learned, ordinal, kind = F.col("learned_kind"), F.col("stated_ordinal"), F.col("kind")
+def _kind() -> Column:
+    """The learned kind, refined where the text is more exact than the kinds that could be taught."""
+    learned, ordinal = F.col("learned_kind"), F.col("stated_ordinal")
     by_months = learned.isin(*MONTH_KINDS)
-    rows = with_computed(
-        rows,
-        kind=F.when(F.col("confidence") < _MIN_CONFIDENCE, UNKNOWN)
-        .when(~F.col("states_a_time") & (learned != IRREGULAR), UNKNOWN)
+    is_aided = F.col("states_a_time") | (learned == IRREGULAR)
+    needed = F.when(is_aided, _MIN_CONFIDENCE).otherwise(_MIN_CONFIDENCE_UNAIDED)
+    return (
+        F.when(F.col("confidence") < needed, UNKNOWN)
         .when((learned == "daily") & F.col("states_business"), "business_daily")
         .when(by_months & ordinal.isNotNull() & F.isnotnull("stated_weekday"), NTH_WEEKDAY)
         .when(by_months & (ordinal > 1) & F.col("states_business"), NTH_BUSINESS)
-        .otherwise(learned),
-        start=F.coalesce("effective_date", "first_worked"),
+        .otherwise(learned)
     )
 
-    start, is_weekly, is_monthly = F.col("start"), kind == "weekly", kind == "monthly_day"
-    label_months = look_up(F.col("label"), {name.lower(): n for name, n in LABEL_MONTHS.items()})
+
+def _parameters() -> dict[str, Column]:
+    """Each parameter from its best source: the text, then the label, the sign-offs and the start."""
+    kind, start, label, ordinal = (F.col(name) for name in ("kind", "start", "label", "stated_ordinal"))
+    is_weekly, is_monthly = kind == "weekly", kind == "monthly_day"
+    by_months = F.col("learned_kind").isin(*MONTH_KINDS)
+
+    label_months = look_up(label, {name.lower(): n for name, n in LABEL_MONTHS.items()})
+    label_period = F.when(by_months, label_months).when(is_weekly & (label == "every other week"), 2)
     usual_period = F.col("usual_gap") / F.when(is_weekly, 7).when(by_months, _DAYS_PER_MONTH)
-    implied_period = F.coalesce(
-        F.when(by_months, label_months).when(is_weekly & (F.col("label") == "every other week"), 2),
-        F.greatest(F.round(usual_period).cast("int"), F.lit(1)),
+    period = F.when(F.isnotnull("stated_period"), bounded_number(F.col("stated_period"))).otherwise(
+        F.coalesce(label_period, F.greatest(F.round(usual_period).cast("int"), F.lit(1)))
     )
+
+    weekday = F.coalesce("stated_weekday", "usual_weekday", F.weekday(start) + 1)
     stated_day = F.coalesce("stated_day", look_up(ordinal, {1: "1", -1: "31"}))
-    is_open_ended = (is_weekly & F.isnull("stated_weekday")) | (is_monthly & stated_day.isNull())
-    return with_computed(
-        rows,
-        every_n=F.when(kind.isin(UNKNOWN, IRREGULAR), None)
-        .when(F.isnotnull("stated_period"), bounded_number(F.col("stated_period")))
-        .otherwise(implied_period),
-        weekday=F.when(
-            is_weekly | (kind == NTH_WEEKDAY),
-            F.coalesce("stated_weekday", "usual_weekday", F.weekday(start) + 1),
-        ),
-        day_of_month=F.when(is_monthly & stated_day.isNotNull(), bounded_number(stated_day)).when(
-            is_monthly, F.coalesce("usual_day", F.dayofmonth(start))
-        ),
-        ordinal=F.when(kind.isin(NTH_WEEKDAY, NTH_BUSINESS), ordinal),
-        basis=F.when(~is_open_ended, "text").when(F.isnotnull("n_days"), "sign_offs").otherwise("start_date"),
+    day = F.when(stated_day.isNotNull(), bounded_number(stated_day)).otherwise(
+        F.coalesce("usual_day", F.dayofmonth(start))
     )
+    is_stated = (~is_weekly | F.isnotnull("stated_weekday")) & (~is_monthly | stated_day.isNotNull())
+    return {
+        "every_n": F.when(~kind.isin(UNKNOWN, IRREGULAR), period),
+        "weekday": F.when(is_weekly | (kind == NTH_WEEKDAY), weekday),
+        "day_of_month": F.when(is_monthly, day),
+        "ordinal": F.when(kind.isin(NTH_WEEKDAY, NTH_BUSINESS), ordinal),
+        "basis": F.when(is_stated, "text").when(F.isnotnull("n_days"), "sign_offs").otherwise("start_date"),
+    }
 
 
 def _with_first_dates(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
@@ -200,7 +210,7 @@ def _with_first_dates(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame
         "kind": F.when(is_nth, "one_time").when(kind == IRREGULAR, UNKNOWN).otherwise(kind),
         "effective_date": F.when(is_nth, nth_day).otherwise(F.col("effective_date")),
     }
-    resolved = resolve_rules(checkpoint(rules.withColumns(as_parsed_kind)), calendar)
+    resolved = resolve_rules(stage(rules.withColumns(as_parsed_kind)), calendar)
     status = (
         F.when(F.col("status") == "unknown_pattern", "needs_review")
         .when(F.isnull("effective_date") & F.isnotnull("proposed.effective_date"), "outside_calendar")

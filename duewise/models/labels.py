@@ -10,7 +10,7 @@ from duewise.functions.patterns import VALID_LABELS
 from duewise.functions.text import fold_case
 from duewise.models.learning import TokenClassifier
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage
+from duewise.workspace import stage, stage_counted
 
 
 def predict_labels(schedules: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -21,7 +21,7 @@ def predict_labels(schedules: DataFrame, cutoff: dt.date) -> DataFrame:
     is learned from, and scored, only once.
     """
     is_valid = F.coalesce(F.col("frequency").isin(*VALID_LABELS), F.lit(False))
-    worded, measured = stage(
+    worded, n_rows = stage_counted(
         schedules.select(
             "schedule_id",
             "frequency",
@@ -36,6 +36,6 @@ def predict_labels(schedules: DataFrame, cutoff: dt.date) -> DataFrame:
 
     others = worded.where(~F.col("teaches"))
     wordings = others.select("wording").distinct().withColumn("tokens", tokens)
-    predicted, _ = stage(classifier.predict(wordings, "predicted_frequency").drop("tokens"))
-    labelled = salted_join(others, predicted, ["wording"], spread_by="schedule_id", n_rows=measured["n_rows"])
+    predicted = stage(classifier.predict(wordings, "predicted_frequency").drop("tokens"))
+    labelled = salted_join(others, predicted, ["wording"], spread_by="schedule_id", n_rows=n_rows)
     return labelled.drop("wording", "teaches")

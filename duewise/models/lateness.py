@@ -13,7 +13,7 @@ from duewise.operators.completions import sign_off_days, tracked_series
 from duewise.operators.series import occurrences_between
 from duewise.operators.skew import salted_join
 from duewise.periods import Period
-from duewise.workspace import checkpoint_measured
+from duewise.workspace import stage_counted
 
 # A short record is drawn towards a broader rate as if it had this many further occurrences.
 _USUAL_SLIP_RATE = 0.25
@@ -86,7 +86,7 @@ def _with_records(months: DataFrame) -> DataFrame:
         "own_slips": _earlier("open_slips", in_order),
         "silent_days": F.lag(F.when(all_slipped, F.col("open")).otherwise(0), 1, 0).over(in_order),
     }
-    months, measured = checkpoint_measured(months.withColumns(own_record))
+    months, n_rows = stage_counted(months.withColumns(own_record))
 
     by_owner = Window.partitionBy("owner_id").orderBy("month")
     owner_record = (
@@ -100,7 +100,7 @@ def _with_records(months: DataFrame) -> DataFrame:
         )
     )
     joined = salted_join(
-        months, owner_record, ["owner_id", "month"], "left", spread_by="schedule_id", n_rows=measured["n_rows"]
+        months, owner_record, ["owner_id", "month"], "left", spread_by="schedule_id", n_rows=n_rows
     )
     return joined.fillna(0, ["owner_days", "owner_slips"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duewise.functions import phrases
 from duewise.operators.similarity import nearest
 from duewise.operators.skew import salted_join
-from duewise.workspace import checkpoint, checkpoint_measured
+from duewise.workspace import stage, stage_counted
 
 # A wording is taken for a slip of the pen if a near one is at least this many times as common.
 _TYPO_RATIO = 3
@@ -22,8 +22,8 @@ def with_concepts(clauses: DataFrame) -> DataFrame:
     of known words is left alone: "every Sunday" is no typo for the commoner "every Monday".
     """
     tidied = clauses.withColumn("tidy", phrases.tidy(F.col("clause")))
-    clauses, measured = checkpoint_measured(tidied.withColumn("text", phrases.mask_numbers(F.col("tidy"))))
-    wordings = checkpoint(
+    clauses, n_rows = stage_counted(tidied.withColumn("text", phrases.mask_numbers(F.col("tidy"))))
+    wordings = stage(
         clauses.where(F.length("text") >= _MIN_LENGTH).groupBy("text").agg(F.sum("n_rows").alias("weight"))
     )
     common = wordings.where(F.col("weight") >= _TYPO_RATIO)
@@ -32,9 +32,7 @@ def with_concepts(clauses: DataFrame) -> DataFrame:
     is_commoner = F.col("match_weight") >= F.col("weight") * _TYPO_RATIO
     corrections = nearest(doubtful, common, keeps_numbers & is_commoner).select("text", "match")
 
-    corrected = salted_join(
-        clauses, corrections, ["text"], "left", spread_by="clause", n_rows=measured["n_rows"]
-    )
+    corrected = salted_join(clauses, corrections, ["text"], "left", spread_by="clause", n_rows=n_rows)
     phrase = F.coalesce(phrases.unmask_numbers(F.col("match"), F.col("tidy")), "tidy")
     return (
         corrected.withColumn("phrase", phrase)

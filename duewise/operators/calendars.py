@@ -45,8 +45,9 @@ class BusinessCalendar:
         self._day_before = (measured["first"] or 0) - 1
         self._day_after = (measured["last"] or 0) + 1
         self.most_gaps = measured["most_gaps"] or 0
-        index_bytes = (measured["bytes_per_day"] or 0) * (self._day_after - self._day_before + 1)
-        self.is_broadcast = index_bytes <= max_broadcast_bytes
+        span = self._day_after - self._day_before + 1
+        self.broadcasts_day_index = (measured["bytes_per_day"] or 0) * span <= max_broadcast_bytes
+        self.broadcasts_open_days = (measured["open_day_bytes"] or 0) <= max_broadcast_bytes
 
     @cached_property
     def day_index(self) -> DataFrame:
@@ -78,7 +79,8 @@ class BusinessCalendar:
         """Add columns of `day_index` for a date, which may lie outside the span."""
         from_start = F.greatest(F.unix_date(day), F.lit(self._day_before))
         in_span = F.when(day.isNotNull(), F.least(from_start, F.lit(self._day_after)))
-        return self.lookup(rows, in_span, self.day_index, "day_no", **columns)
+        entries = self._entries(self.day_index, "day_no", columns)
+        return self._join(rows, in_span, entries, self.broadcasts_day_index)
 
     def lookup_month(self, rows: DataFrame, month: Column, /, **columns: str) -> DataFrame:
         """Add columns of `month_index` for a month numbered by `month_no`."""
@@ -91,21 +93,29 @@ class BusinessCalendar:
     def lookup(
         self, rows: DataFrame, key: Column, index: DataFrame, index_key: str, /, **columns: str
     ) -> DataFrame:
-        """Left-join a table that was made from this calendar and is no larger than `day_index`."""
-        entries = index.select(
-            F.col(index_key).alias("_entry"),
-            *(F.col(name).alias("_calendar") for name in self.keys),
-            *(F.col(source).alias(name) for name, source in columns.items()),
-        ).hint("broadcast" if self.is_broadcast else "merge")
-        same_calendar = [F.col(name) == F.col("_calendar") for name in self.keys]
-        joined = rows.join(entries, [key == F.col("_entry"), *same_calendar], "left")
-        return joined.drop("_entry", "_calendar")
+        """Left-join, by an int key, a table of at most one small row per row of `open_days`."""
+        return self._join(rows, key, self._entries(index, index_key, columns), self.broadcasts_open_days)
 
     def last_open_before(self, day: dt.date) -> dt.date | None:
         """The latest date before `day` on which any of the calendars is open."""
         earlier = self.open_days.where(F.col("open_day") < day)
         return earlier.agg(F.max("open_day")).first()[0]
 
+    def _entries(self, index: DataFrame, index_key: str, columns: dict[str, str]) -> DataFrame:
+        return index.select(
+            F.col(index_key).alias("_entry"),
+            *(F.col(name).alias("_calendar") for name in self.keys),
+            *(F.col(source).alias(name) for name, source in columns.items()),
+        )
+
+    def _join(self, rows: DataFrame, key: Column, entries: DataFrame, broadcast: bool) -> DataFrame:
+        """Spark probes much faster if all keys are ints, so names meet by hash and are compared after."""
+        matches, listed = [key == F.col("_entry")], F.col("_calendar")
+        for own in map(F.col, self.keys):
+            matches += [F.hash(own.cast("string")) == F.hash(listed.cast("string")), own.between(listed, listed)]
+        joined = rows.join(entries.hint("broadcast" if broadcast else "merge"), matches, "left")
+        return joined.drop("_entry", "_calendar")
+
 
 @cache
 def _open_day_columns(keys: tuple[str, ...]) -> dict[str, Column]:
@@ -133,6 +143,7 @@ def _measures(keys: tuple[str, ...]) -> dict[str, Column]:
         "first": F.min(F.unix_date("open_day")),
         "last": F.max(F.unix_date("open_day")),
         "most_gaps": F.max(F.size("gaps")),
+        "open_day_bytes": F.sum(row_bytes),
         "bytes_per_day": F.sum(F.when(F.col("open_no") == 1, row_bytes)),
     }
 

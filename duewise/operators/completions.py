@@ -79,7 +79,7 @@ def reconcile(
 
     The outcome is on_time, late or missed. Sign-offs are summed up per schedule and day before
     they meet their schedule, so that no schedule brings more rows than there are days.
-    They must be distinct. `tracked` is read twice, so checkpoint it.
+    They must be distinct. `tracked` is read twice, so stage it.
     """
     timed = completions.dropna(subset=["schedule_id", "completed_at"])
     per_day = timed.groupBy("schedule_id", F.to_date("completed_at").alias("day")).agg(

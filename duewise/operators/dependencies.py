@@ -7,7 +7,7 @@ from duewise.operators.calendars import BusinessCalendar
 from duewise.operators.graph import add_weights, connected_components, longest_paths
 from duewise.operators.resolve import OK, resolve_schedules
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage
+from duewise.workspace import stage, stage_counted
 
 # More days than lie between any two dates with four-digit years.
 _DATE_RANGE = 1 << 23
@@ -48,7 +48,7 @@ def ready_dates(links: DataFrame, schedules: DataFrame, calendar: BusinessCalend
     )
     closed_day = F.when(F.col("is_open"), 0).otherwise(F.unix_date("own_date") + _DATE_RANGE // 2)
     floor = F.coalesce("open_no", F.lit(0)).cast("bigint") * _DATE_RANGE + closed_day
-    working, _ = stage(own.select("schedule_id", "own_date", floor.alias("floor")))
+    working = stage(own.select("schedule_id", "own_date", floor.alias("floor")))
 
     edges = _edges_among(links, working)
     members = working.withColumnRenamed("schedule_id", "node").join(
@@ -75,7 +75,7 @@ def groups(links: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per linked schedule, its group's smallest id as `group_id`, `group_size` and `n_owners`."""
     edges = _edges_among(links, schedules).select("node", "parent").toDF("a", "b")
     components = connected_components(edges).withColumnRenamed("node", "schedule_id")
-    members, measured = stage(
+    members, n_rows = stage_counted(
         components.join(schedules.select("schedule_id", "owner_id"), "schedule_id")
     )
     summary = members.groupBy("component").agg(
@@ -84,7 +84,7 @@ def groups(links: DataFrame, schedules: DataFrame) -> DataFrame:
         F.count_distinct("owner_id").alias("n_owners"),
     )
     described = salted_join(
-        members, summary, ["component"], spread_by="schedule_id", n_rows=measured["n_rows"]
+        members, summary, ["component"], spread_by="schedule_id", n_rows=n_rows
     )
     return described.select("schedule_id", "group_id", "group_size", "n_owners")
 
@@ -97,15 +97,15 @@ def _named_in(links: DataFrame, schedules: DataFrame) -> DataFrame:
 def _edges_among(links: DataFrame, schedules: DataFrame) -> DataFrame:
     """One staged edge `node, parent, weight` per pair of different schedules, with its longest lag."""
     longest_lag = F.greatest(F.max("lag_days"), F.lit(0)).cast("bigint")
-    edges, measured = stage(
+    edges, n_rows = stage_counted(
         links.where(F.col("schedule_id") != F.col("waits_for_id"))
         .groupBy(F.col("schedule_id").alias("node"), F.col("waits_for_id").alias("parent"))
         .agg(longest_lag.alias("weight"))
     )
     for end, other_end in (("node", "parent"), ("parent", "node")):
         known = schedules.select(F.col("schedule_id").alias(end))
-        edges = salted_join(edges, known, [end], spread_by=other_end, n_rows=measured["n_rows"])
-    return stage(edges)[0]
+        edges = salted_join(edges, known, [end], spread_by=other_end, n_rows=n_rows)
+    return stage(edges)
 
 
 def _constraints(edges: DataFrame) -> DataFrame:

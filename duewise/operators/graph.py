@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage
+from duewise.workspace import stage_counted
 
 _MAX_PATH_WEIGHT = 1 << 38
 
@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the order of the ids a pass removes a fixed share of the nodes on average, and the number of
     passes grows with the logarithm of the largest component.
     """
-    edges, measured = stage(edges.select("a", "b"))
+    edges, n_edges = stage_counted(edges.select("a", "b"))
     merges = []
-    while n_edges := measured["n_rows"]:
-        merged, size = stage(_merge_nearby(edges, len(merges), n_edges))
-        merges.append((merged, size["n_rows"]))
-        edges, measured = stage(_remaining_edges(edges, merged, n_edges))
+    while n_edges:
+        merged, n_nodes = stage_counted(_merge_nearby(edges, len(merges), n_edges))
+        merges.append((merged, n_nodes))
+        edges, n_edges = stage_counted(_remaining_edges(edges, merged, n_edges))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -55,17 +55,15 @@ def longest_paths(
     parent that has only one parent itself, so a chain takes a logarithmic number of passes. Once
     a pass removes no edge, all that remain lead to circles.
     """
-    n_edges = F.count("parent")
-    pending, measured = stage(constraints.select("node", "floor", "parent", "weight"), n_edges=n_edges)
-    retired = []
-    while n_before := measured["n_edges"]:
-        relaxed, measured = stage(_relax(pending, advance, n_before), n_edges=n_edges)
+    pending, n_edges = stage_counted(constraints.select("node", "floor", "parent", "weight"), "parent")
+    retired, n_before = [], None
+    while n_edges and n_edges != n_before:
+        n_before = n_edges
+        relaxed, n_edges = stage_counted(_relax(pending, advance, n_edges), "parent")
         retired.append(relaxed.where("is_retired").select("node", "floor"))
         pending = relaxed.where(~F.col("is_retired")).drop("is_retired")
-        if measured["n_edges"] == n_before:
-            break
-    last = pending.groupBy("node").agg(F.max("floor").alias("floor"), n_edges.alias("n_edges"))
-    settled = last.where(F.col("n_edges") == 0).drop("n_edges")
+    last = pending.groupBy("node").agg(F.max("floor").alias("floor"), F.count("parent").alias("n_parents"))
+    settled = last.where(F.col("n_parents") == 0).drop("n_parents")
     return reduce(DataFrame.unionByName, retired, settled).toDF("node", "value")
 
 
@@ -93,7 +91,7 @@ def _merge_nearby(edges: DataFrame, seed: int, n_edges: int) -> DataFrame:
 
 def _remaining_edges(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
-    for end, other_end in ("ab", "ba"):
+    for end, other_end in (("a", "b"), ("b", "a")):
         renamed = merged.toDF(end, f"new_{end}")
         edges = salted_join(edges, renamed, [end], spread_by=other_end, n_rows=n_edges)
     ends = ("new_a", "new_b")
@@ -110,7 +108,8 @@ def _relax(
     """
     edges = pending.where(F.isnotnull("parent")).select("node", "parent", "weight")
     awaited = edges.select(F.col("parent").alias("node"), F.lit(True).alias("is_awaited"))
-    nodes = pending.unionByName(awaited, allowMissingColumns=True).groupBy("node").agg(
+    mentions = pending.unionByName(awaited, allowMissingColumns=True)
+    nodes = mentions.groupBy("node").agg(
         (F.count("parent") + F.count("is_awaited") == 0).alias("is_retired"),
         F.max("floor").alias("floor"),
         F.min("parent").alias("first_parent"),

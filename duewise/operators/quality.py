@@ -88,7 +88,7 @@ def stratified_sample(resolved: DataFrame, size: int, seed: int) -> DataFrame:
 
     The draw is the order of a seeded hash of the id, so the layout of the input doesn't matter.
     """
-    members, _ = stage(resolved)
+    members = stage(resolved)
     sizes = members.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
     shuffled = [F.xxhash64(F.lit(seed), "schedule_id"), "schedule_id"]
     drawn = top_per_key(members, STRATUM, shuffled, size, "draw_no")

@@ -41,14 +41,14 @@ def range_slices(rows: DataFrame, order: Columns) -> DataFrame:
     same slices. There is at most one slice per shuffle partition, which bounds every table of
     one row per slice. Rows that tie in `order` share a slice.
     """
-    sliced, _ = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
     return sliced
 
 
 def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     """Add each row's position in the whole table, from 1. `order` must not have ties."""
     places = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced, _ = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sliced = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
     ends = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
     offset = F.sum("n").over(Window.orderBy(SLICE)) - F.col("last")
     offsets = ends.select(SLICE, offset.alias("_offset"))

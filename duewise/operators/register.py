@@ -9,7 +9,7 @@ from duewise.functions.dates import each_day
 from duewise.functions.patterns import UNKNOWN
 from duewise.operators.rules import PATTERN_COLUMNS, RULE_COLUMNS
 from duewise.operators.skew import salted_join
-from duewise.workspace import checkpoint, stage
+from duewise.workspace import checkpoint, stage, stage_counted
 
 
 def duplicates(rules: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def duplicates(rules: DataFrame) -> DataFrame:
         F.isnotnull("owner_id") & F.isnotnull("effective_date") & (F.col("kind") != UNKNOWN)
     )
     rule = _owned_key(RULE_COLUMNS).alias("rule")
-    members, measured = stage(comparable.select("schedule_id", "owner_id", rule))
+    members, n_rows = stage_counted(comparable.select("schedule_id", "owner_id", rule))
     groups = members.groupBy("rule").agg(
         F.min("schedule_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     repeated = groups.where(F.col("group_size") > 1)
-    matched = salted_join(members, repeated, ["rule"], spread_by="schedule_id", n_rows=measured["n_rows"])
+    matched = salted_join(members, repeated, ["rule"], spread_by="schedule_id", n_rows=n_rows)
     return matched.drop("rule")
 
 
@@ -33,7 +33,7 @@ def overlaps(rules: DataFrame) -> DataFrame:
     No pairs are formed. A period overlaps all that start by its end, less those that end before
     its start, and both numbers are running counts on a timeline of one row per pattern and date.
     """
-    periods, measured = stage(
+    periods, n_rows = stage_counted(
         _recurring(rules)
         .where(F.isnotnull("owner_id"))
         .select(
@@ -44,12 +44,12 @@ def overlaps(rules: DataFrame) -> DataFrame:
             F.col("until_date").alias("end"),
         )
     )
-    timeline, _ = stage(_timeline(periods))
-    join_options = {"spread_by": "schedule_id", "n_rows": measured["n_rows"]}
+    timeline = stage(_timeline(periods))
+    join_options = {"spread_by": "schedule_id", "n_rows": n_rows}
     at_start = timeline.dropna(subset="first_shared_date").withColumnRenamed("day", "start").drop("started")
     at_end = timeline.select("pattern", F.col("day").alias("end"), "started")
     limited = salted_join(periods.dropna(subset="end"), at_end, ["pattern", "end"], **join_options)
-    closed, _ = stage(limited.unionByName(periods.where(F.isnull("end")), allowMissingColumns=True))
+    closed = stage(limited.unionByName(periods.where(F.isnull("end")), allowMissingColumns=True))
 
     n_overlaps = F.coalesce("started", "ever_started") - F.col("ended_before") - 1
     counted = salted_join(closed, at_start, ["pattern", "start"], **join_options).where(n_overlaps > 0)

@@ -32,6 +32,7 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     a projection by pasting in its expressions, which parses a text again for each mention; it
     leaves filters on generated columns alone. And it starts a new Java method at a generator,
     which keeps a long chain of steps under the 8,000 bytes beyond which the JVM only interprets.
+    A value can't read a column that it replaces.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     replaced = columns.keys() & rows.columns

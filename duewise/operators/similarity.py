@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duewise.operators.ranking import top_per_key
 from duewise.operators.rows import with_computed
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage
+from duewise.workspace import stage, stage_counted
 
 MAX_EDITS = 2
 
@@ -25,7 +25,7 @@ _N_PIECES = 5
 def near_pairs(left: DataFrame, right: DataFrame, max_block_pairs: int = 4096) -> DataFrame:
     """Every pair `left, right` within `MAX_EDITS` and its `distance`, counted in code points.
 
-    Each input is one column of distinct texts. They are read several times, so checkpoint them
+    Each input is one column of distinct texts. They are read several times, so stage them
     if they are costly. `max_block_pairs` steers how finely texts are blocked, not what is found.
     """
     surpluses = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
@@ -34,13 +34,12 @@ def near_pairs(left: DataFrame, right: DataFrame, max_block_pairs: int = 4096) -
     found = []
     while True:
         probes, targets = _reblock(probes, shifts=(-1, 0, 1)), _reblock(targets, shifts=(0,))
-        crowded, measured = stage(_crowded_blocks(probes, targets, max_block_pairs))
-        if not measured["n_rows"]:
+        crowded, n_crowded = stage_counted(_crowded_blocks(probes, targets, max_block_pairs))
+        if not n_crowded:
             found.append(_verified_pairs(probes, targets))
             return reduce(DataFrame.unionByName, found).distinct()
-        (quiet_probes, probes), (quiet_targets, targets) = (
-            _set_apart(side, crowded) for side in (probes, targets)
-        )
+        quiet_probes, probes = _set_apart(probes, crowded)
+        quiet_targets, targets = _set_apart(targets, crowded)
         found.append(_verified_pairs(quiet_probes, quiet_targets))
 
 
@@ -51,11 +50,12 @@ def nearest(texts: DataFrame, candidates: DataFrame, eligible: Column | bool = T
     `match_weight`, then to the smaller text.
     """
     near = near_pairs(texts.select("text"), candidates.select("text"))
-    pairs, measured = stage(near.toDF("text", "match", "distance"))
+    pairs, n_rows = stage_counted(near.toDF("text", "match", "distance"))
     weights = candidates.select("text", "weight").toDF("match", "match_weight")
-    weighed = salted_join(pairs, weights, ["match"], spread_by="text", n_rows=measured["n_rows"])
+    weighed = salted_join(pairs, weights, ["match"], spread_by="text", n_rows=n_rows)
     options = weighed.join(texts, "text").where(F.lit(eligible))
-    return top_per_key(options, ["text"], ["distance", F.desc("match_weight"), "match"], 1, "_place").drop("_place")
+    best_first = ["distance", F.desc("match_weight"), "match"]
+    return top_per_key(options, ["text"], best_first, 1, "_place").drop("_place")
 
 
 def _unblocked(texts: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, max_block_pairs: int)
 
 
 def _set_apart(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    marked, _ = stage(salted_join(rows, crowded, ["block"], "left", spread_by="text"))
+    """The rows that can be joined as they are, and those whose blocks must be cut again."""
+    marked = stage(salted_join(rows, crowded, ["block"], "left", spread_by="text"))
     quiet, busy = marked.where(F.isnull("has_pairs")), marked.where("has_pairs")
     return quiet.drop("has_pairs"), busy.drop("has_pairs").distinct()
 

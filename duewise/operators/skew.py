@@ -29,14 +29,14 @@ def salted_join(
     A sample finds the keys that fill more than one shard. Their rows are dealt out by a hash of
     `spread_by`, which should differ between the rows of a key, and their lookup rows are copied
     to each shard. The sample affects only the balance, never the result. `rows` is read twice,
-    so checkpoint it if it is costly; pass `n_rows` if it is known, to skip sampling small tables.
+    so stage it if it is costly; pass `n_rows` if it is known, to skip sampling small tables.
     """
     shard_rows = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
     key = list(key)
     if n_rows is not None and n_rows <= shard_rows:
         return rows.join(lookup, key, how)
-    hot_keys, measured = checkpoint_measured(_hot_keys(rows, key, shard_rows))
-    if not measured["n_rows"]:
+    hot_keys, measured = checkpoint_measured(_hot_keys(rows, key, shard_rows), n_hot=F.count("*"))
+    if not measured["n_hot"]:
         return rows.join(lookup, key, how)
 
     def with_shards(side: DataFrame) -> DataFrame:

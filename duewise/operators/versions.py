@@ -93,7 +93,7 @@ def history(schedules: DataFrame, changes: DataFrame) -> DataFrame:
     edits = latest_per_key(feed_versions(changes), instant, ["change_id"])
     edited = register.join(edited_ids, "schedule_id", "left_semi").unionByName(edits)
     content = F.when(~F.col("is_delete"), F.struct(*CONTENT_COLUMNS)).alias("content")
-    versions, _ = stage(edited.select(*instant, "change_id", content))
+    versions = stage(edited.select(*instant, "change_id", content))
     periods = _with_validity(_real_edits(range_slices(versions, instant)))
 
     unedited = register.join(edited_ids, "schedule_id", "left_anti")
@@ -127,7 +127,7 @@ def _real_edits(sliced: DataFrame) -> DataFrame:
 
 def _with_validity(edits: DataFrame) -> DataFrame:
     """Carry `version_no` and `valid_to` across slices. Only a slice's outer schedules can span two."""
-    edits, _ = stage(edits)
+    edits = stage(edits)
     outer = F.array_distinct(F.array(F.min("schedule_id"), F.max("schedule_id")))
     borders = edits.groupBy(SLICE).agg(F.explode(outer).alias("schedule_id"))
     piece = [SLICE, "schedule_id"]

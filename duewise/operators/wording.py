@@ -8,7 +8,7 @@ from duewise.functions.text import template
 from duewise.operators.ranking import running_totals
 from duewise.operators.rows import FOLDED, with_computed, with_folded_text
 from duewise.operators.similarity import nearest
-from duewise.workspace import checkpoint
+from duewise.workspace import stage
 
 _N_BUCKETS = 1 << 14
 
@@ -36,13 +36,14 @@ def repairs(texts: DataFrame) -> DataFrame:
 
     Ties go to the more common template, then to the smaller.
     """
-    templates = checkpoint(
+    templates = stage(
         _with_template(texts)
         .groupBy(F.col("template").alias("text"))
         .agg(F.count("*").alias("weight"), F.max("is_known").alias("is_known"))
     )
     best = nearest(templates.where(~F.col("is_known")), templates.where("is_known"))
-    return best.select("text", "weight", "match", "distance").toDF("template", "n_rows", "suggestion", "distance")
+    names = {"text": "template", "weight": "n_rows", "match": "suggestion"}
+    return best.select(*names, "distance").withColumnsRenamed(names)
 
 
 def frequent_texts(texts: DataFrame, min_share: float) -> DataFrame:

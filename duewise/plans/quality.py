@@ -44,7 +44,7 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 1) -> DataFrame:
     """A repeatable random sample from every kind and status, for checking dates by eye."""
     members = resolved_register(spark, data_dir).select(*quality.STRATUM, "schedule_id", "derived_date")
-    drawn, _ = stage(quality.stratified_sample(members, size, seed))
+    drawn = stage(quality.stratified_sample(members, size, seed))
     shown = drawn.join(read_table(spark, data_dir, "schedules"), "schedule_id")
     return shown.select(
         *quality.STRATUM, "draw_no", "stratum_size", "schedule_id", "recurrence_text", "derived_date"

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Only ASCII text is ever lower-cased, and loading ICU's tables costs each executor seconds.
+    # Java's own case mapping is enough here, and loading ICU's costs each executor seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ from duewise.operators.resolve import resolve_schedules, working_series
 from duewise.operators.rows import with_typed_start
 from duewise.sources.calendars import house_calendar
 from duewise.sources.tables import read_spread, read_table
-from duewise.workspace import checkpoint
+from duewise.workspace import stage
 
 
 def typed_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,9 @@ def register_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Busi
 
 
 def tracked_work(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, BusinessCalendar]:
-    """The distinct sign-offs, the checkpointed series of their schedules, and the house calendar."""
+    """The distinct sign-offs, the staged series of their schedules, and the house calendar."""
     sign_offs = read_table(spark, data_dir, "completions")
     schedules = read_table(spark, data_dir, "schedules")
     calendar = house_calendar(spark, data_dir)
-    tracked = checkpoint(completions.tracked_series(schedules, sign_offs, calendar))
+    tracked = stage(completions.tracked_series(schedules, sign_offs, calendar))
     return completions.delivered_once(sign_offs), tracked, calendar

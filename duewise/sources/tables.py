@@ -76,5 +76,5 @@ def spread(table: DataFrame) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < files.size_in_bytes(table) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores)
+        return table.repartition(cores, "_metadata.row_index")
     return table

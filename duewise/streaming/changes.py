@@ -152,7 +152,7 @@ class EditBursts:
         bear this batch's id mean that the batch is being replayed, and it isn't counted again.
         """
         slot = F.window("burst_start", f"{BURST_GAP.total_seconds():.0f} seconds")
-        arrived, _ = stage(_combine(singles.withColumn("group", slot)))
+        arrived = stage(_combine(singles.withColumn("group", slot)))
         stored = self._table.read().join(arrived, "schedule_id", "left_semi")
 
         schedule = Window.partitionBy("schedule_id")

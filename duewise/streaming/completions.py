@@ -11,7 +11,7 @@ from duewise.sources.calendars import house_calendar
 from duewise.sources.stored import PartitionedTable, StoredTable
 from duewise.sources.tables import read_table
 from duewise.streaming.feeds import checkpointed, first_deliveries, replay
-from duewise.workspace import new_folder, stage
+from duewise.workspace import new_folder, stage, stage_counted
 
 
 class CompletionLateness:
@@ -35,9 +35,9 @@ class CompletionLateness:
         return self._table.read()
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, measured = stage(batch)
+        arrived, n_rows = stage_counted(batch)
         tracked = completions.tracked_series(self._schedules, arrived, self._calendar)
-        stamped = completions.stamp(arrived, tracked, self._calendar, measured["n_rows"])
+        stamped = completions.stamp(arrived, tracked, self._calendar, n_rows)
         self._table.partition(batch_id).replace(stamped)
 
 
@@ -70,7 +70,7 @@ class OverdueSchedules:
         return self._overdue.read()
 
     def _update(self, batch: DataFrame, _: int) -> None:
-        latest, _ = stage(batch)
+        latest = stage(batch)
         tracked = completions.tracked_series(self._schedules, latest, self._calendar)
         self._progress.upsert(latest.join(tracked, "schedule_id", "left"))
 

@@ -33,31 +33,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
+    """Compute `rows` once into the shared folder and cut their lineage. Suits small results."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, plus aggregates of the rows that are taken in the same pass."""
-    observed, observation = _observe(rows, measures)
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return checkpoint(observed), observation.get
 
 
-def stage(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint_measured`, but through a Parquet table: slower to start, cheaper per row.
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a Parquet table: slower to start, cheaper per row.
 
     Spark then knows the true size of the rows and reads only the columns that it needs. Loops
     depend on that: a checkpoint inherits a size estimate, which multiplies with every join.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    observed, observation = _observe(rows, measures)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+def stage_counted(rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
+    """`stage`, plus the number of rows, or of values in `column`, counted in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, F.count("*").alias("n_rows"), *named), observation
+    staged = stage(rows.observe(observation, F.count(column).alias("n")))
+    return staged, observation.get["n"]

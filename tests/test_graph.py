@@ -45,7 +45,7 @@ def test_longest_paths_with_ladders_and_circles(spark):
 
 def test_a_long_chain_takes_few_passes(spark):
     length = 2000
-    with mock.patch.object(graph, "stage", wraps=graph.stage) as stage:
+    with mock.patch.object(graph, "stage_counted", wraps=graph.stage_counted) as stage:
         solved = solve(spark, dict.fromkeys(range(length), 0), [(n + 1, n, 1) for n in range(length - 1)])
     assert solved == [(node, node) for node in range(length)]
     assert stage.call_count < 15

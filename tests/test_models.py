@@ -114,6 +114,9 @@ def test_rules_are_proposed_for_free_text(spark, sample_dir, tmp_path):
         "every 20 days": ("daily", 20, "2025-03-08"),
         "le 30 de chaque mois": ("monthly_day", 1, "2025-03-30"),
         "毎月５日に実施": ("monthly_day", 1, "2025-04-05"),
+        "il 20 di ogni mese": ("monthly_day", 1, "2025-03-20"),
+        "solo una volta": ("one_time", 1, "2025-03-08"),
+        "n/a": ("unknown", None, None),
         "every August 28": ("monthly_day", 12, "2025-08-28"),
         "at each quarter close": ("monthly_day", 3, "2025-03-31"),
         "the second Friday of every month": ("nth_weekday", 1, "2025-03-14"),
@@ -136,6 +139,9 @@ def test_rules_are_proposed_for_free_text(spark, sample_dir, tmp_path):
 
     register = [mistyped(row) if row[0] in truth else row for row in read_rows(sample_dir, "schedules")]
     register += [schedule(-n, f"Occurs {rule} effective 08-Mar-25") for n, rule in enumerate(cases, start=1)]
+    # The glossary has no Italian, so only labelled schedules can teach these wordings.
+    register += [schedule(-100 - n, f"Occurs il {n} di ogni mese", frequency="Monthly") for n in range(1, 16)]
+    register += [schedule(-200 - n, "Occurs solo una volta", frequency="One-Time") for n in range(15)]
     wednesdays = [moment(f"2025-04-{number}") for number in ("09", "23", "30")]
     data_dir = write_tables(
         tmp_path,

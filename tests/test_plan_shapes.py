@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from duewise import occurrences_between, resolve_schedules, working_series
 from duewise.catalog import all_queries
 from duewise.periods import THIS_YEAR
+from duewise.sources import files
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_table
+from duewise.sources.tables import read_table, spread
 from tests.support import settings
 
 QUERIES = all_queries()
@@ -41,6 +43,13 @@ def test_filters_on_parsed_columns_dont_parse_again(spark, sample_dir):
     assert "EqualTo(owner_id,7)" in explained(filtered.where(F.col("owner_id") == 7), "formatted")
 
 
+def test_only_a_table_too_small_to_split_is_spread(spark, sample_dir):
+    schedules = read_table(spark, sample_dir, "schedules")
+    assert spread(schedules).select(F.spark_partition_id()).distinct().count() == 8
+    with mock.patch.object(files, "size_in_bytes", return_value=1 << 30):
+        assert spread(schedules) is schedules
+
+
 def test_the_label_filter_reaches_the_scan(spark, sample_dir):
     plan = explained(QUERIES["biweekly_series"](spark, sample_dir), "formatted")
     assert "EqualTo(frequency,Every other Week)" in plan

@@ -78,7 +78,7 @@ def test_series_on_market_calendars(spark, missing_months, max_broadcast_bytes):
     calendar = BusinessCalendar(
         spark.createDataFrame(listed, ["market", "open"]), "open", "market", max_broadcast_bytes
     )
-    assert calendar.is_broadcast == (max_broadcast_bytes > 0)
+    assert calendar.broadcasts_day_index == calendar.broadcasts_open_days == (max_broadcast_bytes > 0)
 
     def end():
         return rng.choice(["", f" until {rng.choice(DAYS):%d-%b-%y}", f" for {rng.randint(1, 14)} occurrences"])
@@ -126,3 +126,18 @@ def test_an_icalendar_reader_finds_the_same_dates(spark, awkward_dir):
         if rule:
             imported = rrulestr(rule, dtstart=start).between(*period, inc=True)
             assert [each.date() for each in imported] == sorted(expanded[schedule_id])
+
+
+def test_calendars_whose_names_hash_alike_stay_apart(spark):
+    names = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("name"))
+    alike = names.groupBy(F.hash("name")).agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b")
+    _, listed, other = alike.first()
+    calendar = BusinessCalendar(spark.createDataFrame([(listed, LAST)], ["market", "open"]), "open", "market")
+    rows = spark.createDataFrame([(listed, FIRST), (other, FIRST)], ["market", "start"])
+    rolled = calendar.lookup_day(rows, F.col("start"), due="following").drop("start")
+    assert dict(rolled.collect()) == {listed: LAST, other: None}
+
+
+def test_a_stray_far_date_makes_only_the_day_index_too_large_to_broadcast(spark):
+    calendar = BusinessCalendar(spark.createDataFrame([(FIRST,), (dt.date.max,)], ["open"]), "open")
+    assert calendar.broadcasts_open_days and not calendar.broadcasts_day_index

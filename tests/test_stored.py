@@ -51,8 +51,8 @@ def test_a_partition_is_replaced_on_its_own(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
-    staged, measured = workspace.stage(spark.range(5), total=F.sum("id"))
-    assert measured == {"n_rows": 5, "total": 10}
+    staged, n_rows = workspace.stage_counted(spark.range(5))
+    assert n_rows == 5
     assert all(file.startswith(shared.as_uri()) for file in staged.inputFiles())
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
