@@ -7,7 +7,7 @@ from duewise.operators import completions
 from duewise.periods import YEAR_TO_DATE, Period
 from duewise.sources.register import tracked_work
 from duewise.sources.stored import StoredTable
-from duewise.workspace import new_folder, stage_counted
+from duewise.workspace import new_folder, stage
 
 EXCEPTIONS = "completion_id bigint, schedule_id bigint, completed_at timestamp_ntz, outcome string"
 RECONCILED = (
@@ -27,10 +27,9 @@ def reconcile_completions(
     exceptions = StoredTable(spark, f"{output_dir}/completion_exceptions", EXCEPTIONS)
     outcomes = StoredTable(spark, f"{output_dir}/reconciled_occurrences", RECONCILED)
 
-    sign_offs, tracked, calendar = tracked_work(spark, data_dir)
-    sign_offs, n_rows = stage_counted(sign_offs)
-    stamped = completions.stamp(sign_offs, tracked, calendar, n_rows)
+    stamped, tracked, calendar = tracked_work(spark, data_dir)
+    stamped = stage(stamped)
     exceptions.replace(stamped.where(F.isnull("due_date")))
-    reconciled = completions.reconcile(sign_offs, tracked, calendar, *period)
+    reconciled = completions.reconcile(stamped, tracked, calendar, *period)
     outcomes.replace(completions.with_business_days_late(reconciled, calendar))
     return outcomes.read()

@@ -69,26 +69,15 @@ def stamp(
 
 
 def reconcile(
-    completions: DataFrame,
-    tracked: DataFrame,
-    calendar: BusinessCalendar,
-    first: dt.date,
-    last: dt.date,
+    stamped: DataFrame, tracked: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date
 ) -> DataFrame:
-    """Each tracked occurrence of a period, with `n_completions`, `first_completed_at` and `outcome`.
+    """Each tracked occurrence of a period, set against the rows of `stamp` that answer it.
 
-    The outcome is on_time, late or missed. Sign-offs are summed up per schedule and day before
-    they meet their schedule, so that no schedule brings more rows than there are days.
-    They must be distinct. `tracked` is read twice, so stage it.
+    Adds `n_completions`, `first_completed_at` and the `outcome`: on_time, late or missed.
     """
-    timed = completions.dropna(subset=["schedule_id", "completed_at"])
-    per_day = timed.groupBy("schedule_id", F.to_date("completed_at").alias("day")).agg(
-        F.count("*").alias("n"), F.min("completed_at").alias("earliest")
-    )
-    answers = (
-        latest_due_by(per_day.join(tracked, "schedule_id"), calendar, F.col("day"), "occurrence_date")
-        .groupBy("schedule_id", "occurrence_date")
-        .agg(F.sum("n").alias("n_completions"), F.min("earliest").alias("first_completed_at"))
+    answering = stamped.where(F.col("due_date").between(first, last))
+    answers = answering.groupBy("schedule_id", F.col("due_date").alias("occurrence_date")).agg(
+        F.count("*").alias("n_completions"), F.min("completed_at").alias("first_completed_at")
     )
     outcome = (
         F.when(F.isnull("first_completed_at"), "missed")

@@ -28,6 +28,11 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def count_files(table: DataFrame) -> int:
+    """The number of files of a table, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

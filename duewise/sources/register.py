@@ -8,7 +8,7 @@ from duewise.operators.resolve import resolve_schedules, working_series
 from duewise.operators.rows import with_typed_start
 from duewise.sources.calendars import house_calendar
 from duewise.sources.tables import read_spread, read_table
-from duewise.workspace import stage
+from duewise.workspace import stage, stage_counted
 
 
 def typed_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,8 @@ def register_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Busi
 
 
 def tracked_work(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, BusinessCalendar]:
-    """The distinct sign-offs, the staged series of their schedules, and the house calendar."""
-    sign_offs = read_table(spark, data_dir, "completions")
-    schedules = read_table(spark, data_dir, "schedules")
+    """The stamped sign-offs, the staged series of their schedules, and the house calendar."""
     calendar = house_calendar(spark, data_dir)
-    tracked = stage(completions.tracked_series(schedules, sign_offs, calendar))
-    return completions.delivered_once(sign_offs), tracked, calendar
+    sign_offs, n_rows = stage_counted(completions.delivered_once(read_table(spark, data_dir, "completions")))
+    tracked = stage(completions.tracked_series(read_table(spark, data_dir, "schedules"), sign_offs, calendar))
+    return completions.stamp(sign_offs, tracked, calendar, n_rows), tracked, calendar

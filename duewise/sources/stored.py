@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder and counts only once that is marked complete. Nothing
 is overwritten or deleted: readers see the last complete state, and what a failed write left
-behind is ignored. Superseded folders are left to the storage's retention rules. A table has one
-writer at a time.
+behind is ignored. `superseded_versions` lists what may be cleared away. A table has one writer
+at a time.
 """
 
 import re
@@ -44,6 +44,13 @@ def current_versions(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths that no new reader will need, for a retention job to remove."""
+    current = current_versions(spark, folder)
+    paths = (f"{folder}/{match[0]}" for match in _versions(spark, folder))
+    return [path for path in paths if current and path < current[0]]
+
+
 class StoredTable:
     """A Parquet table with a declared schema that is replaced whole or upserted by `key`."""
 

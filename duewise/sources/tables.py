@@ -31,9 +31,9 @@ SCHEMAS = {
     "export_lines": "file_name string, line_no int, raw_line string",
 }
 
-# Spark cuts files no finer than this by default; below the second size one task is quick enough.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 256 << 10
+# Below this range one task is quick enough; above it Spark cuts the table into enough splits itself.
+_SIZES_TO_SPREAD = range(256 << 10, 16 << 20)
+_MAX_SPREAD = 64
 
 
 class SchemaMismatch(ValueError):
@@ -72,9 +72,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """Deal a freshly read table of a few megabytes out to all cores; it would keep only one or two busy.
 
-    A table that is large enough to be split for every core is returned as it is.
+    Any larger table is returned as it is, without a shuffle.
     """
+    if files.size_in_bytes(table) not in _SIZES_TO_SPREAD:
+        return table
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < files.size_in_bytes(table) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores, "_metadata.row_index")
-    return table
+    return table.repartition(min(cores, _MAX_SPREAD), "_metadata.row_index")

@@ -1,22 +1,20 @@
 """Reading a feed as a stream, and running a job until it has caught up."""
 
-import math
 from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewise.sources import files
-from duewise.sources.stored import StoredTable, current_versions
-from duewise.sources.tables import SCHEMAS, read_table
+from duewise.sources.stored import new_version
+from duewise.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
-_MIN_FILE_BYTES, _MAX_FILE_BYTES = 256 << 10, 128 << 20
+_MIN_FILE_BYTES = 256 << 10
 _MAX_FILES_PER_BATCH = 4096
 
 _STATE_ON_DISK = {
@@ -52,19 +50,20 @@ def replay_feed(
 ) -> DataFrame:
     """A stored feed as a stream of several batches.
 
-    Its rows are laid out unchanged below `folder`, in files that each hold a stretch of arrivals.
-    That happens once, so a resumed job sees the same files.
+    A folder with enough files is read in place. Spark can't end a batch inside a file, so a feed
+    in one or two files is first laid out unchanged below `folder`, by stretches of arrival time.
     """
     feed = read_table(spark, data_dir, name)
-    batch_bytes = files.size_in_bytes(feed) / n_batches
-    one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _MIN_FILE_BYTES))
-    files_per_batch = max(1, one_per_core, math.ceil(batch_bytes / _MAX_FILE_BYTES))
-    deliveries = StoredTable(spark, f"{folder}/deliveries", SCHEMAS[name])
-    if not deliveries.exists():
-        numbered = feed.withColumn("_row", F.col("_metadata.row_index"))
-        deliveries.replace(numbered.repartitionByRange(n_batches * files_per_batch, "received_at", "_row"))
-    (path,) = current_versions(spark, deliveries.folder)
-    return read_feed(spark, path, name, min(files_per_batch, _MAX_FILES_PER_BATCH))
+    n_files = files.count_files(feed)
+    if n_files >= n_batches:
+        return read_feed(spark, table_path(data_dir, name), name, min(n_files // n_batches, _MAX_FILES_PER_BATCH))
+
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = min(cores, files.size_in_bytes(feed) // (n_batches * _MIN_FILE_BYTES) + 1)
+    by_arrival = feed.repartitionByRange(n_batches * files_per_batch, "received_at", "_metadata.row_index")
+    with new_version(spark, f"{folder}/deliveries") as path:
+        by_arrival.write.parquet(path)
+    return read_feed(spark, f"{folder}/deliveries/*", name, files_per_batch)
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duewise import workspace
-from duewise.sources.stored import PartitionedTable, StoredTable, current_versions
+from duewise.sources.stored import PartitionedTable, StoredTable, current_versions, superseded_versions
 from tests.support import bag
 
 SCHEMA = "id bigint, value int"
@@ -27,6 +27,7 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path):
         expected.update(dict.fromkeys(range(number, number + 3), number))
     assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert len(current_versions(spark, table.folder)) == 3
+    assert len(superseded_versions(spark, table.folder)) == 10
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from duewise import occurrences_between, working_series
+from duewise.periods import NEXT_QUARTER
 from duewise.sources.calendars import house_calendar
 from duewise.sources.tables import read_table
 from duewise.sql_specs import sql_spec
@@ -82,3 +84,32 @@ def test_a_silent_schedule_falls_overdue_until_its_late_sign_off_arrives(spark,
     assert bag(job.read()) == {(1, day("2025-06-02"), day("2025-06-09"), 2): 1}
     deliver(spark, job, "completions", [sign_off(3, 1, "2025-06-17")])
     assert job.read().isEmpty()
+
+
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_a_second_replay_adds_what_the_feed_has_gained(spark, awkward_dir, tmp_path, n_files):
+    rows = read_rows(awkward_dir, "schedule_changes")
+    feed = tmp_path / "schedule_changes.parquet"
+    feed.mkdir()
+    for number in range(n_files):
+        write_table(feed / f"{number}.parquet", "schedule_changes", rows[number:700:n_files])
+    changes.stream_pattern_counts(spark, str(tmp_path), str(tmp_path))
+    assert len(list(tmp_path.glob("pattern_counts/checkpoint/commits/[0-9]"))) >= 3
+    assert (tmp_path / "pattern_counts/deliveries").exists() == (n_files == 1)
+
+    write_table(feed / "later.parquet", "schedule_changes", rows[700:])
+    counts = changes.stream_pattern_counts(spark, str(tmp_path), str(tmp_path))
+    assert_matches_sql(counts, sql_spec("stream_pattern_counts"), awkward_dir)
+
+
+def test_a_stream_of_schedules_expands_like_a_table(spark, awkward_dir, tmp_path):
+    write_table(tmp_path / "0.parquet", "schedules", read_rows(awkward_dir, "schedules")[:200])
+    calendar = house_calendar(spark, awkward_dir)
+
+    def expand(schedules):
+        due = occurrences_between(working_series(schedules, calendar), calendar, *NEXT_QUARTER)
+        return due.select("schedule_id", "occurrence_no", "occurrence_date")
+
+    writer = expand(read_feed(spark, str(tmp_path), "schedules")).writeStream.format("memory")
+    writer.queryName("expanded").trigger(availableNow=True).start().awaitTermination()
+    assert bag(spark.table("expanded")) == bag(expand(spark.read.parquet(str(tmp_path))))
