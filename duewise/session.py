@@ -17,13 +17,8 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("duewise").config(map=SETTINGS).getOrCreate()
 
 
-def local_session(checkpoint_dir: str, cores: int = 8, settings: dict | None = None) -> SparkSession:
+def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    local = {
-        "spark.checkpoint.dir": checkpoint_dir,
-        "spark.sql.warehouse.dir": f"{checkpoint_dir}/warehouse",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
+    local = {"spark.sql.shuffle.partitions": str(cores), "spark.ui.showConsoleProgress": "false"}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("duewise")
     return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()

@@ -13,7 +13,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = local_session(str(tmp_path_factory.mktemp("shared")), settings={"spark.driver.memory": "8g"})
+    session = local_session(
+        settings={
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "8g",
+        }
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

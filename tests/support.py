@@ -82,7 +82,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table."""
-    connection = duckdb.connect(config={"temp_directory": ""})
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "12GB"})
     for name in SCHEMAS:
         connection.read_parquet(table_path(data_dir, name)).create_view(name)
     return connection
