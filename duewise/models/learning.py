@@ -38,7 +38,7 @@ class TokenClassifier:
         return self._model.transform(self._encode(rows)).select(
             *rows.columns,
             F.get(self._classes, F.col("prediction").cast("int")).alias(name),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
         )
 
     @staticmethod

@@ -27,7 +27,7 @@ _MAX_UNROLLED_GAPS = 2
 def count_due_by(series: DataFrame, calendar: BusinessCalendar, day: Day, name: str) -> DataFrame:
     """Add the number of occurrences on or before `day`; 0 for a null day."""
     rows = with_position_by(series, calendar, _until(day), "_reached")
-    return rows.withColumn(name, _count_reached(calendar.most_gaps)).drop("_reached")
+    return with_computed(rows, **{name: _count_reached(calendar.most_gaps)}).drop("_reached")
 
 
 def nth_due(series: DataFrame, calendar: BusinessCalendar, number: Column, name: str) -> DataFrame:
@@ -56,12 +56,11 @@ def occurrences_between(
 ) -> DataFrame:
     """One row per `occurrence_date` in a period, both ends included.
 
-    The ends may differ from row to row. `occurrence_no` counts from the start of the series.
+    The ends may differ from row to row; a null `first` sets no limit, a null `last` gives no row.
+    `occurrence_no` counts from the start of the series.
     """
     dated = expand_stretches(stretches_between(series, calendar, first, last), calendar)
-    numbered = dated.withColumnRenamed("position", "_reached").withColumn(
-        "occurrence_no", _count_reached(calendar.most_gaps)
-    )
+    numbered = dated.withColumn("occurrence_no", _count_reached(calendar.most_gaps))
     return numbered.drop("_reached", "first_position", "last_position")
 
 
@@ -80,10 +79,9 @@ def stretches_between(
 
 
 def expand_stretches(stretches: DataFrame, calendar: BusinessCalendar) -> DataFrame:
-    """One row per `position` of each stretch that has an `occurrence_date`."""
-    positions = F.explode(F.sequence("first_position", "last_position", "step"))
-    slots = stretches.withColumn("position", positions)
-    dated = with_date_at(slots, calendar, F.col("position"), "occurrence_date")
+    """One row per `occurrence_date` of each stretch, with its position as `_reached`."""
+    slots = stretches.withColumn("_reached", F.explode(F.sequence("first_position", "last_position", "step")))
+    dated = with_date_at(slots, calendar, F.col("_reached"), "occurrence_date")
     return dated.where(F.isnotnull("occurrence_date"))
 
 
@@ -135,8 +133,8 @@ def _slot_position(slot: Column) -> Column:
 
 def _slots_by(position: Column) -> Column:
     """The number of slots at or before a position; 0 for null."""
-    distance = position - F.col("origin")
-    return F.when(distance >= 0, (distance / F.col("step")).cast("int") + 1).otherwise(0)
+    steps = (position - F.col("origin")) / F.col("step")
+    return F.greatest((steps + 1).cast("int"), F.lit(0))
 
 
 def _fold_gaps(most_gaps: int, start: Column, step: Callable[[Column, Column], Column]) -> Column:

@@ -14,7 +14,8 @@ from duewise.periods import THIS_YEAR
 from duewise.sources import files
 from duewise.sources.calendars import house_calendar
 from duewise.sources.tables import read_table, spread
-from tests.support import settings
+from tests.awkward_tables import awkward_rows
+from tests.support import settings, write_tables
 
 QUERIES = all_queries()
 
@@ -27,6 +28,14 @@ def explained(rows, mode="simple"):
     return printed.getvalue()
 
 
+def assert_compiled_with_equi_joins(spark, name, data_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = explained(QUERIES[name](spark, data_dir), "codegen")
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    method_sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan)]
+    assert 0 < min(method_sizes) and max(method_sizes) < LARGEST_COMPILED_METHOD_BYTES
+
+
 def test_expanding_scans_the_register_once_and_never_shuffles_it(spark, sample_dir):
     calendar = house_calendar(spark, sample_dir)
     series = working_series(read_table(spark, sample_dir, "schedules"), calendar)
@@ -77,8 +86,9 @@ def test_a_large_owner_is_cut_down_before_the_agenda_shuffle(spark, sample_dir):
     ],
 )
 def test_heavy_queries_run_as_compiled_code_with_equi_joins(spark, sample_dir, name):
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        plan = explained(QUERIES[name](spark, sample_dir), "codegen")
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    method_sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan)]
-    assert 0 < min(method_sizes) and max(method_sizes) < LARGEST_COMPILED_METHOD_BYTES
+    assert_compiled_with_equi_joins(spark, name, sample_dir)
+
+
+def test_two_calendar_gaps_still_leave_the_code_compilable(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **awkward_rows(missing_months={(2025, 2), (2025, 8)}))
+    assert_compiled_with_equi_joins(spark, "next_due_as_of", data_dir)
