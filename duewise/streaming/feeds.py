@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from duewise.sources import files
 from duewise.sources.stored import new_version
 from duewise.sources.tables import SCHEMAS, read_table, table_path
+from duewise.workspace import is_local
 
 REPLAY_BATCHES = 3
 
@@ -90,17 +91,21 @@ def checkpointed(stream: DataFrame, folder: str, output_mode: str) -> DataStream
 def start(job: StreamJob, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
     """Start a job with a trigger such as `processingTime="1 minute"`.
 
-    Unless the session names a state store, the job gets RocksDB: its state outgrows any heap.
+    Unless the session says otherwise, the state goes to RocksDB, since it outgrows any heap, and
+    on a single machine it gets one partition per core, since Spark never merges state partitions.
     """
-    conf = feed.sparkSession.conf
-    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+    spark = feed.sparkSession
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         return job.writer(feed).trigger(**trigger).start()
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
 
 
 def catch_up(job: StreamJob, feed: DataFrame) -> None:
