@@ -19,7 +19,7 @@ def stages(links: DataFrame, schedules: DataFrame) -> DataFrame:
     A schedule on or behind a circle is `blocked` and has no stage.
     """
     edges = _edges_among(links, schedules)
-    members = _constraints(edges).withColumn("floor", F.lit(0).cast("bigint"))
+    members = _with_parent_rows(edges).withColumn("floor", F.lit(0).cast("bigint"))
     depths = longest_paths(members.withColumn("weight", F.lit(1).cast("bigint")), add_weights)
     counts = members.groupBy("node").agg(F.count("parent").cast("int").alias("n_waits_for"))
     return counts.join(depths, "node", "left").select(
@@ -52,7 +52,7 @@ def ready_dates(links: DataFrame, schedules: DataFrame, calendar: BusinessCalend
 
     edges = _edges_among(links, working)
     members = working.withColumnRenamed("schedule_id", "node").join(
-        _constraints(edges).select("node").distinct(), "node", "left_semi"
+        _with_parent_rows(edges).select("node").distinct(), "node", "left_semi"
     )
     constraints = edges.unionByName(members.select("node", "floor"), allowMissingColumns=True)
     solved = members.join(longest_paths(constraints, _after_lag), "node", "left")
@@ -108,7 +108,7 @@ def _edges_among(links: DataFrame, schedules: DataFrame) -> DataFrame:
     return stage(edges)
 
 
-def _constraints(edges: DataFrame) -> DataFrame:
+def _with_parent_rows(edges: DataFrame) -> DataFrame:
     """The edges, plus a row without a parent for the far end of each."""
     parents = edges.select(F.col("parent").alias("node"))
     return edges.unionByName(parents, allowMissingColumns=True)
