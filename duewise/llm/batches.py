@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from duewise.llm.corpus import whole_text
 from duewise.workspace import is_local
@@ -27,6 +28,13 @@ def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(convert, schema)
 
 
+def map_groups(rows: DataFrame, key: str, convert: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """`applyInArrow` for a function that uses this package. The caller keeps the groups small."""
+    _share_package(rows.sparkSession)
+    names = DataType.fromDDL(schema).names
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(convert(group).columns, names), schema)
+
+
 def map_texts(
     docs: DataFrame,
     keep: Sequence[Column | str],
@@ -91,6 +99,23 @@ def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def struct_array(**fields: np.ndarray) -> pa.Array:
+    """Arrays of equal length as the fields of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def bounds_of(counts: np.ndarray | Sequence[int]) -> np.ndarray:
+    """The bounds of consecutive groups with these numbers of members."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | (data - np.uint8(0x09) < 5)
@@ -140,9 +165,15 @@ class SpanReader:
         """The first eight bytes of each span, padded with zeros."""
         return self.words[starts] & _LOW_BYTES.take(lengths, mode="clip")
 
-    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def window_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the `length` bytes from each start; `length` is at least 8."""
+        hashes = np.zeros(len(starts), np.uint64)
+        for done in [*range(0, length - 8, 8), length - 8]:
+            hashes = scramble(hashes ^ self.words[done:][starts])
+        return hashes
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all bytes of each span."""
-        lengths = np.broadcast_to(lengths, starts.shape)
         hashes = scramble(self.heads(starts, lengths) + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         unread = np.flatnonzero(lengths > 8)
         for done in range(8, min(_LONGEST_VECTOR_SPAN, lengths.max(initial=0)), 8):

@@ -54,17 +54,23 @@ def wrapped(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
 
 
-def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a narrow lookup table of this measured size is small enough to broadcast."""
-    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def look_up(
-    rows: DataFrame, lookup: DataFrame, n_lookup: int, key: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    n_lookup: int,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Join a narrow table of `n_lookup` rows: broadcast if it is small, else shuffled with hot keys split."""
-    if may_broadcast(rows.sparkSession, n_lookup):
+    """Join a narrow table whose `n_lookup` rows were counted: broadcast if it is small, else shuffled.
+
+    In a shuffle, hot keys are salted by `spread_by`. Without one, splitting them is left to Spark's skew join.
+    """
+    if n_lookup <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(lookup), list(key), how)
+    if spread_by is None:
+        return rows.join(lookup, list(key), how)
     return salted_join(rows, lookup, key, how, spread_by=spread_by)
 
 

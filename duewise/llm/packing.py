@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewise.llm.batches import Batches, binary_array, list_array, map_batches, map_texts, record_batch, spread_out
+from duewise.llm.batches import (
+    Batches,
+    binary_array,
+    bounds_of,
+    list_array,
+    map_batches,
+    map_texts,
+    record_batch,
+    spread_out,
+)
 from duewise.llm.bin_plan import Seating, plan_bins
 from duewise.llm.corpus import wrapped
 from duewise.llm.pretokens import SharedEncoder
@@ -34,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         n_pieces = -(-np.diff(bounds) // capacity)
         starts = np.repeat(bounds[:-1], n_pieces) + capacity * spread_out(np.zeros_like(n_pieces), n_pieces)
         pieces = binary_array(ids.view(np.uint8), ID_BYTES * np.append(starts, len(ids)))
-        return [list_array(pieces, np.append(0, np.cumsum(n_pieces)))]
+        return [list_array(pieces, bounds_of(n_pieces))]
 
     cut_docs = map_texts(docs, ["doc_id"], cut, "pieces array<binary>")
     return cut_docs.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(

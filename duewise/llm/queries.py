@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewise.llm.corpus import read_documents
+from duewise.llm.corpus import read_documents, read_labels
 from duewise.llm.exact_dedup import find_exact_duplicates
 from duewise.llm.mixing import cycling_weights, plan_mix
+from duewise.llm.near_dedup import find_near_duplicates
 from duewise.llm.packing import cut_pieces, pack_pieces
 from duewise.llm.pretokens import tokenizer_path
+from duewise.llm.quality import classify_quality
+from duewise.llm.repeats import remove_repeats
 from duewise.llm.token_counts import count_tokens
 
 SEQUENCE_TOKENS = 4096
@@ -35,6 +38,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, data_dir), **MIX)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a similarity of 0.85 on three-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), n_words=3, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against those labelled as good, and whether the draw keeps it."""
+    return classify_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document that stays for it."""
     return find_exact_duplicates(read_documents(spark, data_dir))

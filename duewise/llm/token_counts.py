@@ -16,6 +16,7 @@ from duewise.llm.batches import (
     Batches,
     SpanReader,
     binary_array,
+    bounds_of,
     flat_bytes,
     map_batches,
     map_texts,
@@ -78,8 +79,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_docs: int = 10_000
         n_tokens = table.value.look_up(data, cuts)
         misses = np.flatnonzero(n_tokens < 0)
         n_tokens[misses] = _encoded_lengths(encoder, binary_array(data, cuts).take(misses))
-        before = np.concatenate([[0], np.cumsum(n_tokens)])
-        return [np.diff(text_bounds), np.diff(before[np.searchsorted(cuts, text_bounds)])]
+        return [np.diff(text_bounds), np.diff(bounds_of(n_tokens)[np.searchsorted(cuts, text_bounds)])]
 
     return map_texts(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
 
