@@ -1,6 +1,6 @@
 """The operators applied to the whole table `documents`, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewise.llm.corpus import read_documents, read_labels
@@ -8,6 +8,7 @@ from duewise.llm.exact_dedup import find_exact_duplicates
 from duewise.llm.mixing import cycling_weights, plan_mix
 from duewise.llm.near_dedup import find_near_duplicates
 from duewise.llm.packing import cut_pieces, pack_pieces
+from duewise.llm.personal_data import find_personal_data
 from duewise.llm.pretokens import tokenizer_path
 from duewise.llm.quality import classify_quality
 from duewise.llm.repeats import remove_repeats
@@ -59,6 +60,24 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the base ones."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def n_base(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(n_base, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document that stays for it."""
     return find_exact_duplicates(read_documents(spark, data_dir))
