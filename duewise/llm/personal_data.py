@@ -21,6 +21,7 @@ from duewise.llm.batches import map_texts
 from duewise.llm.corpus import whole_text
 from duewise.llm.gazetteers import CUES
 from duewise.llm.labelers import LABELERS, Candidate, find_candidates
+from duewise.llm.training import fit
 from duewise.workspace import stage
 
 KINDS = list(CUES)
@@ -118,7 +119,7 @@ def _classify(candidates: DataFrame, reliabilities: np.ndarray, max_examples: in
 
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, fitIntercept=False, maxIter=25)
-    judged = learner.fit(hasher.transform(examples)).transform(hasher.transform(candidates))
+    judged = fit(learner, hasher.transform(examples)).transform(hasher.transform(candidates))
     return judged.select(*candidates.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from duewise.llm.batches import SLICE_BYTES, Batches, map_batches, map_texts, record_batch, slices, valid_text
 from duewise.llm.corpus import wrapped
+from duewise.llm.training import fit
 from duewise.workspace import stage
 
 FINDING_COLUMNS = ("before", "after", "path", "value")
@@ -105,7 +106,7 @@ def train_secret_filter(
     if examples.select("label").distinct().count() < 2:
         raise ValueError("Training needs both secrets and false positives")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
-    return SecretFilter(learner.fit(examples), dictionary)
+    return SecretFilter(fit(learner, examples), dictionary)
 
 
 def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, path: str = "source") -> DataFrame:
