@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from duewise.operators.skew import salted_join
 from duewise.sources.tables import table_path
 
-DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-
 # Lookup tables here hold a few keys and numbers per row, so this many rows stay under about 100 MB.
 BROADCAST_ROWS_SETTING = "spark.duewise.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000

@@ -29,6 +29,17 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def summarise_removals(cleaned: DataFrame) -> DataFrame:
+    """The result of `remove_repeats` with counts in place of the spans and a digest in place of the bytes."""
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
@@ -46,13 +57,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=200).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return summarise_removals(remove_repeats(read_documents(spark, data_dir), min_bytes=200))
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,13 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import combinations, groupby
 
+from tokenizers import Tokenizer
+
+from duewise.llm.pretokens import tokenizer_path
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -44,3 +49,49 @@ def repeated_passages(rows: list[tuple[int, str | None]], length: int) -> Counte
         n_spans = sum(gone for gone, _ in groupby(is_removed))
         results[doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest()] += 1
     return results
+
+
+def token_ids(text: str | None, tokenizer_name: str) -> list[int]:
+    """Hands the library the whole text."""
+    return _tokenizer(tokenizer_name).encode(text or "", add_special_tokens=False).ids
+
+
+def bin_loads(lengths: list[int], capacity: int) -> list[int]:
+    """Pairs the large pieces and best-fits the small ones, one at a time."""
+    large, loads = sorted(length for length in lengths if 3 * length > capacity), []
+    while large:
+        loads.append(large.pop())
+        if partners := [length for length in large if loads[-1] + length <= capacity]:
+            large.remove(partners[-1])
+            loads[-1] += partners[-1]
+    for length in sorted((length for length in lengths if 3 * length <= capacity), reverse=True):
+        if fitting := [load for load in loads if load + length <= capacity]:
+            loads[loads.index(max(fitting))] += length
+        else:
+            loads.append(length)
+    return sorted(loads)
+
+
+def base_spans(text: str) -> list[tuple[str, int, int]]:
+    """Applies the plain patterns and their checks."""
+
+    def digits(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
+    def passes_luhn(value: str) -> bool:
+        doubled = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(reversed(digits(value))))
+        return sum(map(int, doubled)) % 10 == 0
+
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    ]
+    spans = [(kind, *each.span()) for kind, pattern, check in rules for each in re.finditer(pattern, text) if check(each[0])]
+    return sorted(spans, key=lambda span: span[1])
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
