@@ -1,21 +1,16 @@
 """Reading a feed as a stream, and running a job until it has caught up."""
 
-from collections.abc import Iterator
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duewise.sources import files
 from duewise.sources.stored import new_version
-from duewise.sources.tables import SCHEMAS, read_table, table_path
+from duewise.sources.tables import SCHEMAS, table_path
 from duewise.workspace import is_local
 
 REPLAY_BATCHES = 3
 
-_MIN_FILE_BYTES = 256 << 10
 _MAX_FILES_PER_BATCH = 4096
 
 _STATE_ON_DISK = {
@@ -49,37 +44,29 @@ def read_feed(
 def replay_feed(
     spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored feed as a stream of several batches.
+    """A stored feed, a file or a folder of files, as a stream that the same checkpoint can always resume.
 
-    A folder with enough files is read in place. Spark can't end a batch inside a file, so a feed
-    in one or two files is first laid out unchanged below `folder`, by stretches of arrival time.
+    Spark can't end a batch inside a file, so the rows are laid out unchanged below `folder`, in
+    `n_batches` stretches of arrival time. That step keeps a checkpoint too: each run lays out only the
+    files that the feed has gained, and a step that is repeated after a stop merely delivers rows again.
     """
-    feed = read_table(spark, data_dir, name)
-    n_files = files.count_files(feed)
-    if n_files >= n_batches:
-        return read_feed(spark, table_path(data_dir, name), name, min(n_files // n_batches, _MAX_FILES_PER_BATCH))
-
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = min(cores, files.size_in_bytes(feed) // (n_batches * _MIN_FILE_BYTES) + 1)
-    by_arrival = feed.repartitionByRange(n_batches * files_per_batch, "received_at", "_metadata.row_index")
-    with new_version(spark, f"{folder}/deliveries") as path:
-        by_arrival.write.parquet(path)
-    return read_feed(spark, f"{folder}/deliveries/*", name, files_per_batch)
-
+    files_per_batch = min(spark.sparkContext.defaultParallelism, _MAX_FILES_PER_BATCH)
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id the stream hasn't shown before.
+    def lay_out(rows: DataFrame, _: int) -> None:
+        by_arrival = rows.repartitionByRange(n_batches * files_per_batch, "received_at", rows.columns[0])
+        with new_version(spark, f"{folder}/deliveries") as path:
+            by_arrival.write.parquet(path)
 
-    Spark's streaming deduplication has no step before its shuffle, so a row that is delivered
-    again and again would flood one task. Copies are first dropped within each block of rows.
-    """
+    # Braces make the path a pattern, which a stream accepts for a single file too.
+    stored = read_feed(spark, table_path(data_dir, f"{{{name}}}"), name)
+    writer = checkpointed(stored, f"{folder}/intake", "append").foreachBatch(lay_out)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_feed(spark, f"{folder}/deliveries/*", name, files_per_batch)
 
-    def drop_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            ids = block.column(id_column)
-            yield block.take(pc.index_in(pc.unique(ids), value_set=ids))
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([id_column])
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id the stream hasn't shown before."""
+    return stream.dropDuplicates([id_column])
 
 
 def checkpointed(stream: DataFrame, folder: str, output_mode: str) -> DataStreamWriter:
