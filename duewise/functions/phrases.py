@@ -1,5 +1,7 @@
 """Reducing a free-form schedule text to its rule, and a rule to a small language-neutral vocabulary."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,8 +58,12 @@ _WIDE_DIGITS = "０１２３４５６７８９"
 _DATE_AND_TIME_CLAUSES = (
     r"(?:effective|until) \d+[- /.]\w+[- /.]\d+|for \d+ occurrences|from \d+:\d+ to \d+:\d+"
 )
-_SUBJECT = r"(?s)\A.*?(?<!\w)(?:occurs|runs|repeats|due)(?!\w)"
-_AFTER_RULE = r"(?s)(?:(?<!\w)(?:effective|until|for\W+\d+\W+occurrences?|from\W+\d)|\.\s).*"
+_ANY_DATE = r"\d+\W{1,3}\p{L}+\W{1,3}\d+|\d+[-/.]\d+[-/.]\d+|\p{L}{3,9} \d\d?,? \d{4}|further\W+notice|tb[acd]"
+_BESIDE_THE_RULE = (
+    rf"(?<!\w)(?:(?:effective|until)(?!\w)(?:\W+(?:{_ANY_DATE}))?"
+    r"|for\W+\d+\W+occurrences?|from\W+\d+:\d+(?:\W+to\W+\d+:\d+)?)"
+)
+_VERB = r"(?<!\w)(?:occurs|runs|repeats|due)(?!\w)"
 
 # A word is a number, a run of letters, or one character of a script that is written without spaces.
 _WORD = r"(?:(?<= )-)?\d+|[぀-鿿]|[\p{L}&&[^぀-鿿]]+"
@@ -75,8 +81,34 @@ def words(text: Column) -> Column:
 
 
 def rule_clause(text: Column) -> Column:
-    """The part of a text that states its rule, in lower case: no subject, start, end, time or notes."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), _SUBJECT, ""), _AFTER_RULE, "")
+    """The words of a text that state its rule, in lower case, wherever in the text they stand.
+
+    Start, end and time of day are taken out in place. Of all the sentences, the first that reads most
+    like a rule is chosen. Its subject goes, unless only the words before the verb say how often.
+    """
+    how_often = _forms(lambda meaning: meaning.startswith("every") or meaning.endswith("time"))
+    # In "am 3. jeden Monats" the full stop marks an ordinal.
+    sentence_end = rf"\.\s+(?<!\d\.\s)|\.\s+(?!(?:{'|'.join(how_often)})\b)"
+
+    def is_scheduling(part: Column) -> Column:
+        return F.arrays_overlap(words(part), _literal_words(_forms(bool)))
+
+    def says_how_often(part: Column) -> Column:
+        return F.arrays_overlap(words(part), _literal_words(how_often))
+
+    def judge(sentence: Column, place: Column) -> Column:
+        predicate, has_verb = F.element_at(F.split(sentence, _VERB, 2), -1), sentence.rlike(_VERB)
+        doubt = (
+            F.when(sentence.contains("occurs") | says_how_often(sentence) | has_verb & is_scheduling(predicate), 0)
+            .when(has_verb | is_scheduling(sentence), 1)
+            .when(F.size(words(sentence)) > 0, 2)
+            .otherwise(3)
+        )
+        keeps_subject = says_how_often(sentence) & ~is_scheduling(predicate)
+        return F.struct(doubt, place, F.when(keeps_subject, sentence).otherwise(predicate).alias("clause"))
+
+    sentences = F.split(F.regexp_replace(F.lower(text), _BESIDE_THE_RULE, ""), sentence_end)
+    return F.trim(F.array_min(F.transform(sentences, judge))["clause"])
 
 
 def tidy(clause: Column) -> Column:
@@ -123,6 +155,15 @@ def names_a_time(terms: Column) -> Column:
     return F.arrays_overlap(terms, F.lit(TIME_CONCEPTS))
 
 
+def _forms(is_wanted: Callable[[str], bool]) -> list[str]:
+    """The words of the glossary whose meaning is wanted."""
+    return [word for meaning, forms in GLOSSARY.items() if is_wanted(meaning) for word in forms.split()]
+
+
+def _literal_words(forms: list[str]) -> Column:
+    return F.split(F.lit(" ".join(forms)), " ")
+
+
 def _meanings() -> Column:
     entries = {**GLOSSARY, "": FILLER_WORDS}
     pairs = (f"{word}:{meaning}" for meaning, forms in entries.items() for word in forms.split())

@@ -10,6 +10,13 @@ from duewise.plans import predictions
 from duewise.sql_specs import sql_spec
 from tests.support import assert_matches_sql, bag, connect, day, moment, read_rows, schedule, write_tables
 
+RULE_IN_ODD_PLACES = [
+    "Fortnightly on Monday effective 02-Jun-25. Report is due to the desk",
+    "Effective 02-Jun-25, fortnightly on Monday",
+    "Acct. review fortnightly on Monday",
+    "See the notes. " * 500 + "Fortnightly effective 2 June 2025 on Monday",
+]
+
 
 @pytest.fixture(scope="module")
 def before_june_dir(sample_dir, tmp_path_factory):
@@ -80,8 +87,14 @@ def test_clusters_reach_across_subjects_typos_and_languages(spark, tmp_path):
             "Occurs fortnightly on Monday effective 02-Jun-25": 9,
             "Cash sweep: occurs every other week on Friday. Ask the desk": 1,
             "RUNS FORTNIGTHLY ON MONDAY": 1,
+            **dict.fromkeys(RULE_IN_ODD_PLACES, 1),
+        },
+        {
+            "Occurs le 30 de chaque mois": 2,
+            "Valuation runs 毎月28日に実施": 1,
+            "Due am 3 jeden Monats": 1,
+            "Occurs am 3. jeden Monats": 1,
         },
-        {"Occurs le 30 de chaque mois": 2, "Valuation runs 毎月28日に実施": 1, "Due am 3 jeden Monats": 1},
         {"Occurs a single time": 1, "Occurs once": 1, "Repeats one time only until 01-Jul-25": 1},
         {"Occurs when the desk asks": 1, "Occurs whenever the trading desk asks": 1},
         {"Occurs twice a month": 1},
@@ -114,6 +127,7 @@ def test_rules_are_proposed_for_free_text(spark, sample_dir, tmp_path):
         "every 20 days": ("daily", 20, "2025-03-08"),
         "le 30 de chaque mois": ("monthly_day", 1, "2025-03-30"),
         "毎月５日に実施": ("monthly_day", 1, "2025-04-05"),
+        "am 3. jeden Monats": ("monthly_day", 1, "2025-04-03"),
         "il 20 di ogni mese": ("monthly_day", 1, "2025-03-20"),
         "solo una volta": ("one_time", 1, "2025-03-08"),
         "n/a": ("unknown", None, None),
@@ -142,6 +156,7 @@ def test_rules_are_proposed_for_free_text(spark, sample_dir, tmp_path):
     # The glossary has no Italian, so only labelled schedules can teach these wordings.
     register += [schedule(-100 - n, f"Occurs il {n} di ogni mese", frequency="Monthly") for n in range(1, 16)]
     register += [schedule(-200 - n, "Occurs solo una volta", frequency="One-Time") for n in range(15)]
+    register += [schedule(-300 - n, text, "2025-06-02") for n, text in enumerate(RULE_IN_ODD_PLACES)]
     wednesdays = [moment(f"2025-04-{number}") for number in ("09", "23", "30")]
     data_dir = write_tables(
         tmp_path,
@@ -158,6 +173,7 @@ def test_rules_are_proposed_for_free_text(spark, sample_dir, tmp_path):
     for n, (kind, every_n, first_date) in enumerate(cases.values(), start=1):
         assert proposed(-n) == (kind, every_n, first_date and day(first_date))
     assert proposals[-len(cases)].basis == "sign_offs"
+    assert {proposed(-300 - n) for n in range(len(RULE_IN_ODD_PLACES))} == {("weekly", 2, day("2025-06-02"))}
     recovered = [proposed(each) == truth[each] for each in truth if each in proposals]
     assert len(recovered) > 100 and sum(recovered) > 0.9 * len(recovered)
 
