@@ -70,10 +70,11 @@ def backfill_occurrences(
     """Fill the table of occurrences month by month, and summarise it by month and kind.
 
     The work is done in runs of `months_per_run` months, each of which picks up where the table
-    says that the one before stopped.
+    says that the one before stopped. Months are always written whole, so that a later run can rely
+    on them; only the summary keeps to the days of `period`.
     """
     series, calendar = register_series(spark, data_dir)
-    active = stretches_between(series, calendar, *period)
+    active = stretches_between(series, calendar, *period.whole_months())
     active = stage(active.select("schedule_id", "kind", *SERIES_COLUMNS))
     folder = f"{output_dir or new_folder(spark, 'backfill')}/occurrences"
     table = PartitionedTable(spark, folder, OCCURRENCES, "month_start")

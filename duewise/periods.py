@@ -23,6 +23,11 @@ class Period(NamedTuple):
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    def whole_months(self) -> "Period":
+        """The period widened to the first and last day of the months that it touches."""
+        months = self.months()
+        return Period(months[0].first, months[-1].last)
+
     def months(self) -> list["Period"]:
         """The whole calendar months that the period touches."""
         months, first = [], self.first.replace(day=1)
