@@ -6,6 +6,7 @@ the positions `origin + k * step`. Counting and listing due dates is then intege
 this module translates between positions and dates.
 """
 
+import datetime as dt
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +45,12 @@ def with_date_at(
 
 
 def with_position_by(
-    rows: DataFrame, calendar: BusinessCalendar, day: Column, name: str
+    rows: DataFrame, calendar: BusinessCalendar, day: Column | dt.date, name: str
 ) -> DataFrame:
     """Add the last position of each row's axis that `day` has reached; null if there is none."""
     reached = {"_opens": "opens_through", "_opened": "opened_month", "_closed": "closed_month"}
-    rows = rows.withColumn("_day", day)
-    rows = calendar.lookup_day(rows, F.when(follows_calendar(), F.col("_day")), **reached)
+    asked = day if isinstance(day, dt.date) else F.when(follows_calendar(), F.col("_day"))
+    rows = calendar.lookup_day(rows.withColumn("_day", F.lit(day)), asked, **reached)
     return rows.withColumn(name, _position_by_day()).drop("_day", *reached)
 
 

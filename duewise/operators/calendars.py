@@ -7,17 +7,25 @@ span, so that large tables need only an equi-join, which neither multiplies nor
 
 import datetime as dt
 from functools import cache, cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewise.functions.dates import month_no
+from duewise.operators.rows import with_computed
 from duewise.workspace import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 _INDEX_ROW_BYTES = 64
 _GAP_BYTES = 32
 
+# The longest runs of years without any open day get one index row each instead of one per day.
+_MAX_FOLDED_RUNS = 4
+
+# In a shuffled lookup, the rows of one key are spread over this many tasks.
+_LANES = 16
+
 
 class BusinessCalendar:
     """One calendar, or one for each value of the column `by`. A day is open only if it is listed.
@@ -26,7 +34,8 @@ class BusinessCalendar:
     need a column of that name; rows of an unknown calendar get nulls.
 
     The lookups take keyword arguments of the form `new_column="index column"`. The indexes are
-    broadcast if their measured size stays within `max_broadcast_bytes`, and shuffled otherwise.
+    broadcast if their measured size stays within `max_broadcast_bytes`, and salted and shuffled
+    otherwise. A stray date far from the others doesn't make them larger.
     Windows here see one row per distinct date of one calendar, however long the input is.
     """
 
@@ -45,7 +54,9 @@ class BusinessCalendar:
         self._day_before = (measured["first"] or 0) - 1
         self._day_after = (measured["last"] or 0) + 1
         self.most_gaps = measured["most_gaps"] or 0
-        span = self._day_after - self._day_before + 1
+        self._folded = _closed_years(measured["years"])
+        span = self._day_after - self._day_before + 1 - sum(last - first for first, last in self._folded)
+        self._broadcasts_one_day = (measured["bytes_per_day"] or 0) <= max_broadcast_bytes
         self.broadcasts_day_index = (measured["bytes_per_day"] or 0) * span <= max_broadcast_bytes
         self.broadcasts_open_days = (measured["open_day_bytes"] or 0) <= max_broadcast_bytes
 
@@ -60,11 +71,7 @@ class BusinessCalendar:
         is the month of `following`, and `opening_month` the same if `following` opens it. `gaps`
         lists the runs of months without an open day, by the open months `before` and `after`.
         """
-        served = F.sequence(
-            F.when(F.col("open_no") == 1, self._day_before).otherwise(F.unix_date("open_day")),
-            F.coalesce(F.unix_date("next_open") - 1, F.lit(self._day_after)),
-        )
-        return self.open_days.withColumn("day_no", F.explode(served)).withColumns(_day_columns())
+        return self._index(F.sequence(*self._served()))
 
     @cached_property
     def month_index(self) -> DataFrame:
@@ -75,12 +82,20 @@ class BusinessCalendar:
             F.count("*").cast("int").alias("n_open"),
         )
 
-    def lookup_day(self, rows: DataFrame, day: Column, /, **columns: str) -> DataFrame:
-        """Add columns of `day_index` for a date, which may lie outside the span."""
-        from_start = F.greatest(F.unix_date(day), F.lit(self._day_before))
-        in_span = F.when(day.isNotNull(), F.least(from_start, F.lit(self._day_after)))
-        entries = self._entries(self.day_index, "day_no", columns)
-        return self._join(rows, in_span, entries, self.broadcasts_day_index)
+    def lookup_day(self, rows: DataFrame, day: Column | dt.date, /, **columns: str) -> DataFrame:
+        """Add columns of `day_index` for a date, which may lie outside the span.
+
+        A date that is the same for all rows is answered once per calendar.
+        """
+        if isinstance(day, dt.date):
+            day_no = F.lit(min(max(_day_no(day), self._day_before), self._day_after))
+            index = self._index(F.when(day_no.between(*self._served()), F.array(day_no)))
+            asking, entries = with_computed(rows, _asked=day_no), self._entries(index, "day_no", columns)
+            return self._join(asking, F.col("_asked"), entries, self._broadcasts_one_day).drop("_asked")
+        in_span = F.least(F.greatest(F.unix_date(day), F.lit(self._day_before)), F.lit(self._day_after))
+        in_folded_run = (F.when(in_span.between(first, last), first) for first, last in self._folded)
+        day_no = F.when(day.isNotNull(), F.coalesce(*in_folded_run, in_span))
+        return self._join(rows, day_no, self._entries(self._folded_index, "day_no", columns), self.broadcasts_day_index)
 
     def lookup_month(self, rows: DataFrame, month: Column, /, **columns: str) -> DataFrame:
         """Add columns of `month_index` for a month numbered by `month_no`."""
@@ -101,6 +116,25 @@ class BusinessCalendar:
         earlier = self.open_days.where(F.col("open_day") < day)
         return earlier.agg(F.max("open_day")).first()[0]
 
+    @cached_property
+    def _folded_index(self) -> DataFrame:
+        """`day_index` with only the first day of each folded run, whose other days all get the same answers."""
+        starts = [self._day_before, *(last + 1 for _, last in self._folded)]
+        ends = [*(first for first, _ in self._folded), self._day_after]
+        first, last = self._served()
+        parts = ((F.greatest(first, F.lit(start)), F.least(last, F.lit(end))) for start, end in zip(starts, ends))
+        return self._index(F.concat(*(F.when(a <= b, F.sequence(a, b)).otherwise(F.array()) for a, b in parts)))
+
+    def _served(self) -> tuple[Column, Column]:
+        """The first and last day number that a row of `open_days` answers for."""
+        return (
+            F.when(F.col("open_no") == 1, self._day_before).otherwise(F.unix_date("open_day")),
+            F.coalesce(F.unix_date("next_open") - 1, F.lit(self._day_after)),
+        )
+
+    def _index(self, day_numbers: Column) -> DataFrame:
+        return self.open_days.withColumn("day_no", F.explode(day_numbers)).withColumns(_day_columns())
+
     def _entries(self, index: DataFrame, index_key: str, columns: dict[str, str]) -> DataFrame:
         return index.select(
             F.col(index_key).alias("_entry"),
@@ -113,8 +147,31 @@ class BusinessCalendar:
         matches, listed = [key == F.col("_entry")], F.col("_calendar")
         for own in map(F.col, self.keys):
             matches += [F.hash(own.cast("string")) == F.hash(listed.cast("string")), own.between(listed, listed)]
+        if not broadcast:
+            entries = entries.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+            matches.append(_lane(rows, key) == F.col("_lane"))
         joined = rows.join(entries.hint("broadcast" if broadcast else "merge"), matches, "left")
-        return joined.drop("_entry", "_calendar")
+        return joined.drop("_entry", "_calendar", "_lane")
+
+
+def _lane(rows: DataFrame, key: Column) -> Column:
+    """A lane by the first column and all ids. Rows without a key match nothing, so they may go anywhere."""
+    identity = F.hash(*(rows[no] for no, (_, kind) in enumerate(rows.dtypes) if no == 0 or kind == "bigint"))
+    return F.when(key.isNull(), identity).otherwise(F.pmod(identity, F.lit(_LANES)))
+
+
+def _closed_years(open_years: list[int]) -> list[tuple[int, int]]:
+    """The first and last day numbers of the longest runs of years in which no calendar is ever open."""
+    runs = [
+        (_day_no(dt.date(before + 1, 1, 1)), _day_no(dt.date(after - 1, 12, 31)))
+        for before, after in pairwise(sorted({min(max(year, 0), dt.MAXYEAR + 1) for year in open_years}))
+        if after > before + 1
+    ]
+    return sorted(sorted(runs, key=lambda run: run[0] - run[1])[:_MAX_FOLDED_RUNS])
+
+
+def _day_no(day: dt.date) -> int:
+    return day.toordinal() - dt.date(1970, 1, 1).toordinal()
 
 
 @cache
@@ -142,6 +199,7 @@ def _measures(keys: tuple[str, ...]) -> dict[str, Column]:
     return {
         "first": F.min(F.unix_date("open_day")),
         "last": F.max(F.unix_date("open_day")),
+        "years": F.collect_set(F.year("open_day")),
         "most_gaps": F.max(F.size("gaps")),
         "open_day_bytes": F.sum(row_bytes),
         "bytes_per_day": F.sum(F.when(F.col("open_no") == 1, row_bytes)),

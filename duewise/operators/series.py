@@ -26,7 +26,7 @@ _MAX_UNROLLED_GAPS = 2
 
 def count_due_by(series: DataFrame, calendar: BusinessCalendar, day: Day, name: str) -> DataFrame:
     """Add the number of occurrences on or before `day`; 0 for a null day."""
-    rows = with_position_by(series, calendar, _until(day), "_reached")
+    rows = _with_reached(series, calendar, day)
     return with_computed(rows, **{name: _count_reached(calendar.most_gaps)}).drop("_reached")
 
 
@@ -46,7 +46,7 @@ def latest_due_by(series: DataFrame, calendar: BusinessCalendar, day: Day, name:
 
 def due_around(series: DataFrame, calendar: BusinessCalendar, as_of: Day) -> DataFrame:
     """Add `n_past` and `previous_date` before a date, and `next_date` on or after it."""
-    rows = count_due_by(series, calendar, F.date_sub(F.lit(as_of), 1), "n_past")
+    rows = count_due_by(series, calendar, _day_before(as_of), "n_past")
     rows = nth_due(rows, calendar, F.col("n_past"), "previous_date")
     return nth_due(rows, calendar, F.col("n_past") + 1, "next_date")
 
@@ -72,8 +72,8 @@ def stretches_between(
     Rows that agree in `STRETCH_COLUMNS` are due on the same dates of the period. The length of
     the period bounds the number of such stretches, so reports count them before expanding them.
     """
-    rows = with_position_by(series, calendar, F.date_sub(F.lit(first), 1), "_before")
-    rows = with_position_by(rows, calendar, _until(last), "_reached")
+    rows = with_position_by(series, calendar, _day_before(first), "_before")
+    rows = _with_reached(rows, calendar, last)
     rows = with_computed(rows, **_stretch(calendar.most_gaps)).drop("_before", "_reached")
     return rows.where(F.col("first_position") <= F.col("last_position"))
 
@@ -85,6 +85,23 @@ def expand_stretches(stretches: DataFrame, calendar: BusinessCalendar) -> DataFr
     return dated.where(F.isnotnull("occurrence_date"))
 
 
+def _with_reached(series: DataFrame, calendar: BusinessCalendar, day: Day) -> DataFrame:
+    """Add the position `_reached` by `day` or by the until date, whichever comes first.
+
+    Where lookups are shuffled, a date that all rows share is asked apart from the until dates.
+    """
+    if isinstance(day, Column) or calendar.broadcasts_day_index:
+        return with_position_by(series, calendar, _until(day), "_reached")
+    ends_earlier = F.col("until_date") < day
+    rows = with_position_by(series, calendar, day, "_reached")
+    rows = with_position_by(rows, calendar, F.when(ends_earlier, F.col("until_date")), "_ended")
+    return rows.withColumn("_reached", F.when(ends_earlier, F.col("_ended")).otherwise(F.col("_reached"))).drop("_ended")
+
+
+def _day_before(day: Day) -> Day:
+    return day - dt.timedelta(days=1) if isinstance(day, dt.date) and day > dt.date.min else F.date_sub(F.lit(day), 1)
+
+
 def _until(day: Day) -> Column:
     """`day`, or the until date if that comes first. Unlike `least`, this keeps a null day null."""
     day, until = F.lit(day), F.col("until_date")
