@@ -1,13 +1,13 @@
 """Who has how much to do, and when. The inputs are rows of `working_series` with an `owner_id`.
 
-The reports merge schedules that are due on the same dates before they expand them, and never
-shuffle single occurrences. An owner of a third of the register is reduced to the number of
-different stretches that fit into the period before its rows meet in one task.
+The reports expand only the distinct stretches of due dates, whose number the period bounds, into
+one bitmap of days per month. Owners meet those bitmaps and are added up before any shuffle by
+owner, so the largest owner weighs no more on a task than any other.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewise.functions.dates import each_day
@@ -25,6 +25,8 @@ from duewise.operators.series import (
     occurrences_between,
     stretches_between,
 )
+from duewise.operators.skew import salted_join
+from duewise.workspace import stage_counted
 
 # The column of the month plan under which each kind of rule is counted.
 PLAN_COLUMNS = {
@@ -42,10 +44,12 @@ def daily_load(
     series: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date
 ) -> DataFrame:
     """Per `due_date` of the period: `is_open`, `n_due`, exact `n_owners` and `mean_7_days`."""
-    per_owner = _due_per_owner_and_day(series, calendar, first, last)
-    per_day = per_owner.groupBy("due_date").agg(
-        F.sum("n_due").alias("n_due"), F.count("owner_id").alias("n_owners")
-    )
+    held, n_held = _stretches_held(series, calendar, first, last)
+    bitmaps = _month_bitmaps(held, calendar)
+    owners = _with_bitmaps(held, bitmaps, n_held).where(F.isnotnull("owner_id"))
+    busy = owners.groupBy("owner_id", "month").agg(F.bit_or("days").alias("days"))
+    n_due = _by_date(bitmaps.groupBy("month").agg(_sum_per_day("n_holding")), "n_due")
+    per_day = n_due.join(_by_date(busy.groupBy("month").agg(_sum_per_day("1")), "n_owners"), "due_date", "left")
     days = series.sparkSession.range(1).select(each_day(first, last).alias("due_date"))
     days = business_days.mark_open(days, calendar, F.col("due_date"))
     last_week = Window.orderBy("due_date").rowsBetween(-6, 0)
@@ -57,12 +61,12 @@ def peak_days(
     series: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date, n_peaks: int
 ) -> DataFrame:
     """Each owner's busiest days by `peak_no`, with the `share` of the period's work on them."""
-    per_day = _due_per_owner_and_day(_owned(series), calendar, first, last)
-    share = F.col("n_due") / F.sum("n_due").over(Window.partitionBy("owner_id"))
-    busiest_first = [F.desc("n_due"), "due_date"]
-    return top_per_key(
-        per_day.withColumn("share", share), ["owner_id"], busiest_first, n_peaks, "peak_no"
-    )
+    held, n_held = _stretches_held(_owned(series), calendar, first, last)
+    months = _with_bitmaps(held, _month_bitmaps(held, calendar), n_held).groupBy("owner_id", "month")
+    months = months.agg(_sum_per_day("n_schedules"), F.sum(_n_in_month()).alias("n_total"))
+    months = months.withColumn("n_total", F.sum("n_total").over(Window.partitionBy("owner_id")))
+    peaks = top_per_key(_by_date(months, "n_due"), ["owner_id"], [F.desc("n_due"), "due_date"], n_peaks, "peak_no")
+    return peaks.withColumn("share", F.col("n_due") / F.col("n_total")).drop("n_total")
 
 
 def month_plan(
@@ -71,14 +75,13 @@ def month_plan(
     """Per busy owner and `month_start`: the `PLAN_COLUMNS`, `n_total` and `month_change`."""
     column_of_kind = {kind: n for n, kinds in enumerate(PLAN_COLUMNS.values()) for kind in kinds}
     owned = _owned(series).withColumn("column_no", look_up(F.col("kind"), column_of_kind))
-    due = _expand_by_owner(owned, calendar, first, last, "column_no")
+    held, n_held = _stretches_held(owned, calendar, first, last, "column_no")
     cells = [
-        F.sum(F.when(F.col("column_no") == n, F.col("n_schedules")).otherwise(0)).alias(name)
+        F.sum(F.when(F.col("column_no") == n, _n_in_month()).otherwise(0)).alias(name)
         for n, name in enumerate(PLAN_COLUMNS)
     ]
-    busy_months = due.groupBy("owner_id", F.trunc("occurrence_date", "month").alias("month")).agg(
-        F.struct(*cells).alias("cells")
-    )
+    due = _with_bitmaps(held, _month_bitmaps(held, calendar), n_held)
+    busy_months = due.groupBy("owner_id", "month").agg(F.struct(*cells).alias("cells"))
     plans = busy_months.groupBy("owner_id").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "cells"))).alias("plan")
     )
@@ -163,25 +166,38 @@ def _owned(series: DataFrame) -> DataFrame:
     return series.where(F.isnotnull("owner_id"))
 
 
-def _due_per_owner_and_day(
-    series: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date
-) -> DataFrame:
-    due = _expand_by_owner(series, calendar, first, last)
-    per_day = due.groupBy("owner_id", F.col("occurrence_date").alias("due_date"))
-    return per_day.agg(F.sum("n_schedules").alias("n_due"))
+def _stretches_held(
+    series: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date, *detail: str
+) -> tuple[DataFrame, int]:
+    """The staged `n_schedules` of each owner and `stretch`, and the number of these rows."""
+    stretch = F.struct(*calendar.keys, *STRETCH_COLUMNS).alias("stretch")
+    merged = stretches_between(series, calendar, first, last).groupBy("owner_id", *detail, stretch)
+    return stage_counted(merged.agg(F.count("*").alias("n_schedules")))
 
 
-def _expand_by_owner(
-    series: DataFrame, calendar: BusinessCalendar, first: dt.date, last: dt.date, *detail: str
-) -> DataFrame:
-    """Occurrences that stand for `n_schedules` each, already partitioned by owner.
+def _month_bitmaps(held: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    """Per `stretch` and `month`: its `days`, with the lowest bit for the first, and the `n_holding` schedules."""
+    distinct = held.groupBy("stretch").agg(F.sum("n_schedules").alias("n_holding"))
+    due = expand_stretches(distinct.select("*", "stretch.*"), calendar)
+    months = due.groupBy("stretch", "n_holding", F.trunc("occurrence_date", "month").alias("month"))
+    return months.agg(F.bit_or(F.expr("shiftleft(1, day(occurrence_date) - 1)")).alias("days"))
 
-    The number of partitions is fixed, because Spark would size them by the few bytes that go in
-    rather than by the many rows that come out.
-    """
-    stretches = stretches_between(series, calendar, first, last)
-    merged = stretches.groupBy("owner_id", *detail, *calendar.keys, *STRETCH_COLUMNS).agg(
-        F.count("*").alias("n_schedules")
-    )
-    n_partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return expand_stretches(merged.repartition(n_partitions, "owner_id"), calendar)
+
+def _with_bitmaps(held: DataFrame, bitmaps: DataFrame, n_held: int) -> DataFrame:
+    return salted_join(held, bitmaps, ["stretch"], spread_by="owner_id", n_rows=n_held)
+
+
+def _n_in_month() -> Column:
+    return F.col("n_schedules") * F.bit_count("days")
+
+
+def _sum_per_day(weight: str) -> Column:
+    """An aggregate `per_day`: for each day of a month, the total weight of the bitmaps that have it."""
+    sums = (f"sum({weight} * (shiftright(days, {bit}) & 1))" for bit in range(31))
+    return F.expr(f"array({', '.join(sums)})").alias("per_day")
+
+
+def _by_date(months: DataFrame, name: str) -> DataFrame:
+    """One row for each `due_date` whose entry in `per_day` is above 0, with that entry as `name`."""
+    days = months.select("*", F.posexplode("per_day").alias("bit", name)).where(F.col(name) > 0)
+    return days.withColumn("due_date", F.date_add("month", "bit")).drop("month", "per_day", "bit")

@@ -1,14 +1,26 @@
 """A key with a third of all rows is spread over tasks, and results stay the same."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from duewise import BusinessCalendar, occurrences_between, working_series
+from duewise.operators import workload
 from duewise.operators.ranking import SLICE, range_slices
 from duewise.operators.skew import SHARD_ROWS_SETTING, salted_join
+from duewise.periods import NEXT_QUARTER, THIS_YEAR
+from duewise.workspace import stage
 from tests.support import bag, settings
 
 N_ROWS = 30_000
 
+SIXTEEN_PLAIN_TASKS = {
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -23,7 +35,7 @@ def skewed(spark):
 
 
 def largest_share(rows, task):
-    return rows.groupBy(task).count().agg(F.max("count")).first()[0] / N_ROWS
+    return rows.groupBy(task).count().agg(F.max("count") / F.sum("count")).first()[0]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -38,3 +50,47 @@ def test_salted_join(spark, skewed, how):
 
 def test_range_slices_cut_through_a_hot_key(skewed):
     assert largest_share(range_slices(skewed, ["key", "id"]), SLICE) < 0.2
+
+
+def varied_register(spark):
+    """Schedules of many rules and spans. One owner and one market each hold a third of them."""
+    rule = """elt(id % 4 + 1, 'every day', 'every business day', 'the last business day of every month',
+        concat('day ', id % 31 + 1, ' of every month'))"""
+    return stage(
+        spark.range(6_000).selectExpr(
+            "id AS schedule_id",
+            "if(id % 3 = 0, 0, id % 500) AS owner_id",
+            "string(if(id % 3 = 0, 0, id % 300)) AS market",
+            "date_add(DATE'2025-01-01', int(id % 211)) AS start_date",
+            f"concat({rule}, ' for ', id % 199 + 1, ' occurrences') AS recurrence_text",
+        )
+    )
+
+
+def test_lookups_in_calendars_too_large_to_broadcast_stay_balanced(spark):
+    days = spark.range(300).selectExpr("string(id) AS market", "explode(sequence(DATE'2025-01-01', DATE'2025-12-31')) AS day")
+    open_days, register, shares = days.where("hash(market, day) % 4 != 0"), varied_register(spark), []
+    join = BusinessCalendar._join
+
+    def join_and_measure(*arguments):
+        joined = stage(join(*arguments).withColumn("task", F.spark_partition_id()))
+        shares.append(largest_share(joined, "task"))
+        return joined.drop("task")
+
+    def due(calendar):
+        rows = occurrences_between(working_series(register, calendar), calendar, *NEXT_QUARTER)
+        return bag(rows.select("schedule_id", "occurrence_no", "occurrence_date"))
+
+    with settings(spark, SIXTEEN_PLAIN_TASKS), mock.patch.object(BusinessCalendar, "_join", join_and_measure):
+        shuffled = due(BusinessCalendar(open_days, "day", "market", max_broadcast_bytes=1 << 20))
+    assert shuffled == due(BusinessCalendar(open_days, "day", "market"))
+    assert max(shares) < 0.2
+
+
+def test_the_largest_owner_is_spread_over_all_tasks(spark):
+    calendar = BusinessCalendar(spark.sql("SELECT explode(sequence(DATE'2025-01-01', DATE'2025-12-31')) AS day"), "day")
+    series = working_series(varied_register(spark), calendar)
+    with settings(spark, SIXTEEN_PLAIN_TASKS):
+        held, n_held = workload._stretches_held(series, calendar, *THIS_YEAR)
+        expanded = workload._with_bitmaps(held, workload._month_bitmaps(held, calendar), n_held)
+        assert largest_share(expanded, F.spark_partition_id()) < 0.1
