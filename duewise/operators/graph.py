@@ -1,17 +1,17 @@
 """Connected components and longest paths over tables of edges.
 
-Both shrink the graph from pass to pass without ever adding an edge, stage each pass in the shared
-folder, and split up the edges of hubs when they join.
+Both shrink the graph from pass to pass without ever adding an edge, stage what each pass changes in
+the shared folder, and split up the edges of hubs when they join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage_counted
+from duewise.workspace import stage, stage_counted
 
 _MAX_PATH_WEIGHT = 1 << 38
 
@@ -51,20 +51,25 @@ def longest_paths(
     both arguments, and advancing twice must equal advancing once by the sum. Nodes on or behind
     a circle have no value and give no row.
 
-    Each pass turns the edges to settled parents into floors. It also lets every edge skip a
-    parent that has only one parent itself, so a chain takes a logarithmic number of passes. Once
-    a pass removes no edge, all that remain lead to circles.
+    At first, each pass turns the edges to settled parents into floors and lets every edge skip a
+    parent that has only one parent itself. A logarithmic number of such passes shortens all chains
+    to one step. Whatever is deeper still is worked off along the frontier of settled nodes.
     """
     pending, n_edges = stage_counted(constraints.select("node", "floor", "parent", "weight"), "parent")
-    retired, n_before = [], None
-    while n_edges and n_edges != n_before:
+    settled, n_before, n_passes = [], None, n_edges.bit_length() + 1
+    while n_edges and n_edges != n_before and len(settled) < n_passes:
         n_before = n_edges
         relaxed, n_edges = stage_counted(_relax(pending, advance, n_edges), "parent")
-        retired.append(relaxed.where("is_retired").select("node", "floor"))
+        settled.append(relaxed.where("is_retired"))
         pending = relaxed.where(~F.col("is_retired")).drop("is_retired")
-    last = pending.groupBy("node").agg(F.max("floor").alias("floor"), F.count("parent").alias("n_parents"))
-    settled = last.where(F.col("n_parents") == 0).drop("n_parents")
-    return reduce(DataFrame.unionByName, retired, settled).toDF("node", "value")
+
+    nodes = pending.groupBy("node").agg(F.max("floor").alias("floor"), F.count("parent").alias("n_parents"))
+    # Once a pass has removed no edge, all that remain lead to circles.
+    if n_edges in (0, n_before):
+        settled.append(nodes.where("n_parents = 0"))
+    else:
+        settled += _frontiers(stage(nodes), pending.where(F.isnotnull("parent")).drop("floor"), advance, n_edges)
+    return reduce(DataFrame.union, (rows.select("node", "floor") for rows in settled)).toDF("node", "value")
 
 
 def add_weights(first: Column, second: Column) -> Column:
@@ -99,6 +104,27 @@ def _remaining_edges(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataF
     return remaining.where(F.col("a") != F.col("b")).distinct()
 
 
+def _frontiers(
+    nodes: DataFrame, edges: DataFrame, advance: Callable[[Column, Column], Column], n_edges: int
+) -> Iterator[DataFrame]:
+    """The nodes whose last parent has just settled, pass by pass.
+
+    The edges are staged once. A pass stages only the nodes that some but not all parents have reached.
+    """
+    edges = stage(salted_join(edges, nodes, ["node"], spread_by="parent", n_rows=n_edges))
+    is_settled = F.col("n_arrived") == F.col("n_parents")
+    reached, n_settled = nodes.where("n_parents = 0").withColumn("n_arrived", F.lit(0)), None
+    while n_settled != 0:
+        yield reached.where(is_settled)
+        parents = reached.where(is_settled).select("node", "floor").toDF("parent", "value")
+        floor = F.greatest("floor", advance(F.col("value"), F.col("weight")))
+        arrivals = edges.join(parents, "parent").select("node", floor, "n_parents", F.lit(1))
+        waiting = reached.where(~is_settled).select("node", "floor", "n_parents", "n_arrived")
+        counted = waiting.union(arrivals).groupBy("node", "n_parents")
+        counted = counted.agg(F.max("floor").alias("floor"), F.sum("n_arrived").alias("n_arrived"))
+        reached, n_settled = stage_counted(counted.withColumn("settles", F.when(is_settled, True)), "settles")
+
+
 def _relax(
     pending: DataFrame, advance: Callable[[Column, Column], Column], n_rows: int
 ) -> DataFrame:

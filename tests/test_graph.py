@@ -6,6 +6,7 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from unittest import mock
 
+from duewise import workspace
 from duewise.operators import graph
 
 
@@ -51,6 +52,22 @@ def test_a_long_chain_takes_few_passes(spark):
     assert stage.call_count < 15
 
 
+def test_a_deep_ladder_stages_only_its_frontier(spark):
+    depth, counts = 60, []
+    floors = {node: node % 7 * 9 for node in range(depth + 3)}
+    edges = [(node, node - back, node % 3) for node in range(2, depth) for back in (1, 2)] + [(50, 3, 200)]
+    edges += [(depth, depth + 1, 1), (depth + 1, depth, 1), (depth + 2, depth, 1), (depth + 2, 55, 1)]
+
+    def stage_and_record(rows, column="*"):
+        staged = workspace.stage_counted(rows, column)
+        counts.append(staged[0].count())
+        return staged
+
+    with mock.patch.object(graph, "stage_counted", stage_and_record):
+        assert solve(spark, floors, edges) == sorted(longest_by_sorting(floors, edges).items())
+    assert max(counts[len(edges).bit_length() + 2 :]) <= 4
+
+
 def test_components_of_a_path_a_star_and_pairs(spark):
     groups = [list(range(600)), list(range(1000, 1300)), *([-n, -n - 1] for n in range(2, 40, 2))]
     path, star, *pairs = groups
