@@ -10,8 +10,8 @@ from duewise.functions.dates import day_has_passed, month_no, weekday_on_or_afte
 from duewise.functions.patterns import UNKNOWN, look_up
 from duewise.operators import axes
 from duewise.operators.calendars import BusinessCalendar
-from duewise.operators.rows import with_computed
-from duewise.operators.rules import parse_rules
+from duewise.operators.rows import FOLDED, with_computed, with_folded_text
+from duewise.operators.rules import parse_rules, stated_day
 
 OK = "ok"
 
@@ -52,15 +52,20 @@ def all_series(schedules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
 def list_faults(schedules: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     """One row per schedule and `fault`, where a status names only the first hurdle.
 
-    The first date is judged only once the rule itself is sound.
+    The first date is judged only once the rule itself is sound, but an end before the start is
+    a fault whatever else is wrong.
     """
     rows = _with_first_date(parse_rules(schedules), calendar)
     rows = with_computed(rows, status=_status()).where(F.col("status") != OK)
+    rows = with_computed(with_folded_text(rows), _names_day=stated_day(F.col(FOLDED)).isNotNull()).drop(FOLDED)
     faults = {name: applies for group in _faults().values() for name, applies in group.items()}
     for name in ("no_open_day", "ends_before_first_date"):
         faults[name] &= F.col("status").isin("outside_calendar", "ended")
+    faults["ends_before_first_date"] |= F.col("until_date") < F.col("effective_date")
+    faults["day_out_of_range"] |= faults["no_day_of_month"] & F.col("_names_day")
+    faults["no_day_of_month"] &= ~F.col("_names_day")
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    return rows.withColumn("fault", found).dropna(subset="fault").drop("_first", *_PLACEMENT_COLUMNS)
+    return rows.withColumn("fault", found).dropna(subset="fault").drop("_first", "_names_day", *_PLACEMENT_COLUMNS)
 
 
 def _place(rules: DataFrame, calendar: BusinessCalendar) -> DataFrame:

@@ -77,6 +77,15 @@ def stated_kind(folded: Column) -> Column:
     )
 
 
+def stated_day(folded: Column) -> Column:
+    """The digits of the day of the month that a text names, however many they are."""
+    return F.coalesce(
+        text.capture(folded, text.DAY_N_OF_EVERY),
+        F.when(mentions(folded, "monthly_first"), "1"),
+        text.named_day(folded),
+    )
+
+
 def bounded_number(digits: Column) -> Column:
     """Digits as an int; null above `LARGEST_NUMBER`, which keeps date arithmetic from overflowing."""
     number = digits.try_cast("int")
@@ -113,15 +122,10 @@ def _parameters() -> dict[str, Column]:
     """The parameters as written. A text is searched only for those that its kind needs."""
     folded, kind = F.col(FOLDED), F.col("kind")
     weeks, months = (text.capture(folded, unit) for unit in (text.EVERY_N_WEEKS, text.EVERY_N_MONTHS))
-    day = F.coalesce(
-        text.capture(folded, text.DAY_N_OF_EVERY),
-        F.when(mentions(folded, "monthly_first"), "1"),
-        text.named_day(folded),
-    )
     return {
         "_period": F.when(kind == "weekly", weeks).when(kind.isin(*MONTH_KINDS), months),
         "_weekday": F.when(kind == "weekly", text.capture(folded, text.ON_WEEKDAY)),
-        "_day": F.when(kind == "monthly_day", day),
+        "_day": F.when(kind == "monthly_day", stated_day(folded)),
     }
 
 
