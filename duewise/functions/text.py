@@ -55,8 +55,8 @@ def is_blank(text: Column) -> Column:
 
 
 def capture(folded: Column, clause: str) -> Column:
-    """The value of the leftmost match of a clause, as written."""
-    return F.get(F.regexp_extract_all(folded, F.lit(clause), 1), 0)
+    """The value of the leftmost match of a clause, as written. Unlike `nullif`, this searches only once."""
+    return F.get(F.array_remove(F.array(F.regexp_extract(folded, clause, 1)), ""), 0)
 
 
 def capture_int(folded: Column, clause: str) -> Column:
