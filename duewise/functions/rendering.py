@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duewise.functions.text import WEEKDAYS
 
 _SHORTEST_MONTH_DAYS = 28
+_WORKING_WEEK = "BYDAY=MO,TU,WE,TH,FR"
 
 
 def canonical_text() -> Column:
@@ -30,11 +31,12 @@ def canonical_text() -> Column:
     )
 
 
-def icalendar_rule(count: Column) -> Column:
-    """The RFC 5545 recurrence rule for a series that starts on its first due date; null for business days.
+def icalendar_rule(count: Column, last_date: Column) -> Column:
+    """The RFC 5545 recurrence rule for a series that starts on its first due date.
 
-    The standard skips months that lack the day, so a late day is written as the last of a few.
-    It allows only one kind of end, so the caller turns both into a `count`, null for no end.
+    The standard skips months that lack the day, so a late day is written as the last of a few. It
+    knows no business calendars, so business days are written as Monday to Friday. It allows only one
+    kind of end: the `last_date` if there is one, else the `count`, which is null for no end.
     """
     kind, day = F.col("kind"), F.col("day_of_month")
     late_days = F.array_join(F.sequence(F.lit(_SHORTEST_MONTH_DAYS), day).cast("array<string>"), ",")
@@ -43,11 +45,19 @@ def icalendar_rule(count: Column) -> Column:
         F.when(kind.isin("one_time", "daily"), "DAILY")
         .when(kind == "weekly", _join("WEEKLY;BYDAY=", _weekday([name[:2].upper() for name in WEEKDAYS])))
         .when(kind == "monthly_day", _join("MONTHLY;BYMONTHDAY=", month_day))
+        .when(kind == "business_daily", f"DAILY;{_WORKING_WEEK}")
+        .when(kind == "first_business", f"MONTHLY;{_WORKING_WEEK};BYSETPOS=1")
+        .when(kind == "last_business", f"MONTHLY;{_WORKING_WEEK};BYSETPOS=-1")
     )
-    end = F.coalesce(_join(";COUNT=", count), F.lit(""))
+    end = F.coalesce(_join(";UNTIL=", icalendar_date(last_date)), _join(";COUNT=", count), F.lit(""))
     return _join("FREQ=", pattern, ";INTERVAL=", F.col("every_n"), end)
 
 
+def icalendar_date(day: Column) -> Column:
+    """A date as RFC 5545 writes it."""
+    return F.date_format(day, "yyyyMMdd")
+
+
 def _join(*parts: Column | str) -> Column:
     """The parts as one string; null if any of them is."""
     return F.concat(*(F.lit(part).cast("string") for part in parts))

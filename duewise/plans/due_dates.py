@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewise.functions.rendering import canonical_text, icalendar_rule
+from duewise.functions.rendering import canonical_text
 from duewise.operators import labels, resolve
-from duewise.operators.series import count_due_by
+from duewise.operators.icalendar import with_recurrence
 from duewise.sources.calendars import house_calendar, market_calendars
 from duewise.sources.register import register_series, resolved_register
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def resolve_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +19,14 @@ def resolve_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that keeps a schedule from getting a due date, as a list for its owner to work off."""
-    schedules = read_spread(spark, data_dir, "schedules")
+    schedules = read_table(spark, data_dir, "schedules")
     faults = resolve.list_faults(schedules, house_calendar(spark, data_dir))
     return faults.select("owner_id", "schedule_id", "status", "fault", "recurrence_text")
 
 
 def market_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every schedule's first due date under the calendar of its own market."""
-    schedules = read_spread(spark, data_dir, "schedules")
+    schedules = read_table(spark, data_dir, "schedules")
     resolved = resolve.resolve_schedules(schedules, market_calendars(spark, data_dir))
     return resolved.select("schedule_id", "market", "kind", "status", "derived_date")
 
@@ -40,13 +40,10 @@ def canonical_recurrence_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def icalendar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working schedule as a start date and a recurrence rule that calendar programs can import.
 
-    Business-day rules get no `rrule`, since the standard knows no business calendars.
+    Business-day rules also get the extra and excluded dates that the house calendar calls for.
     """
-    series, calendar = register_series(spark, data_dir)
-    counted = count_due_by(series, calendar, F.col("until_date"), "n_until")
-    count = F.when(F.isnotnull("until_date"), F.col("n_until")).otherwise(F.col("max_count"))
-    start, rule = F.col("derived_date").alias("dtstart"), icalendar_rule(count).alias("rrule")
-    return counted.select("schedule_id", "kind", start, rule)
+    stated = with_recurrence(*register_series(spark, data_dir))
+    return stated.select("schedule_id", "kind", "dtstart", "rrule", "rdate", "exdate")
 
 
 def biweekly_next_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +69,6 @@ def biweekly_next_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periodic_month_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next due date of monthly, quarterly, half-yearly, annual and one-time schedules, by label."""
-    return labels.periodic_dates(read_spread(spark, data_dir, "schedules")).select(
+    return labels.periodic_dates(read_table(spark, data_dir, "schedules")).select(
         "schedule_id", "frequency", "start_date", "step_months", "day_of_month", "derived_date"
     )

@@ -121,11 +121,11 @@ def test_an_icalendar_reader_finds_the_same_dates(spark, awkward_dir):
         expanded[row.schedule_id].append(row.occurrence_date)
 
     period = [dt.datetime.combine(each, dt.time()) for each in (FIRST, LAST)]
-    for schedule_id, kind, start, rule in icalendar_rules(spark, awkward_dir).collect():
-        assert (rule is None) == ("business" in kind)
-        if rule:
-            imported = rrulestr(rule, dtstart=start).between(*period, inc=True)
-            assert [each.date() for each in imported] == sorted(expanded[schedule_id])
+    for row in icalendar_rules(spark, awkward_dir).collect():
+        lines = [f"{name.upper()}:{row[name]}" for name in ("rrule", "rdate", "exdate") if name == "rrule" or row[name]]
+        imported = rrulestr("\n".join(lines), dtstart=row.dtstart).between(*period, inc=True)
+        assert [each.date() for each in imported] == sorted(expanded.pop(row.schedule_id, []))
+    assert not expanded
 
 
 def test_calendars_whose_names_hash_alike_stay_apart(spark):
@@ -138,6 +138,14 @@ def test_calendars_whose_names_hash_alike_stay_apart(spark):
     assert dict(rolled.collect()) == {listed: LAST, other: None}
 
 
-def test_a_stray_far_date_makes_only_the_day_index_too_large_to_broadcast(spark):
-    calendar = BusinessCalendar(spark.createDataFrame([(FIRST,), (dt.date.max,)], ["open"]), "open")
-    assert calendar.broadcasts_open_days and not calendar.broadcasts_day_index
+def test_stray_far_dates_are_looked_up_without_indexing_the_years_between(spark):
+    open_days = [day("1900-01-01"), FIRST, LAST, dt.date.max]
+    calendar = BusinessCalendar(spark.createDataFrame([(each,) for each in open_days], ["open"]), "open")
+    assert calendar.broadcasts_day_index
+    years = (1899, 1900, 1901, 1970, 2023, 2024, 2025, 2026, 5000, 9998, 9999)
+    asked = spark.createDataFrame([(dt.date(year, *each),) for year in years for each in ((1, 1), (12, 31))], ["asked"])
+    answers = calendar.lookup_day(asked, F.col("asked"), before="preceding", after="following")
+    for row in calendar.lookup_day(answers, day("3000-01-01"), fixed="preceding").collect():
+        assert row.before == max((each for each in open_days if each <= row.asked), default=None)
+        assert row.after == min(each for each in open_days if each >= row.asked)
+        assert row.fixed == LAST
