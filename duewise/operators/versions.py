@@ -5,7 +5,7 @@ and so puts that first. When and how often a change was delivered never matters.
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,28 +56,35 @@ def newer_than_stored(
 
 
 def in_force_between(
-    schedules: DataFrame, changes: DataFrame, first: dt.date, last: dt.date
+    schedules: DataFrame,
+    changes: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    describe: Callable[[DataFrame], DataFrame] = lambda versions: versions,
 ) -> DataFrame:
     """The wordings that rule some days of a period, from `first_day` to `last_day`.
 
-    A version takes effect on the morning after it was made. The feed is first cut to one version
-    per schedule and morning, so that no schedule brings more rows than the period has days.
+    A version takes effect on the morning after it was made. Only the ids and times of edited
+    schedules are sorted, cut to one version per morning, so that no schedule brings more rows than the
+    period has days. `describe` may add columns or drop rows before the versions meet that timeline;
+    a caller that needs only what it derives from the texts keeps them out of every shuffle that way.
     """
     first_day = F.greatest(F.date_add(F.to_date("version_at"), 1), F.lit(first))
-
-    def in_time(versions: DataFrame) -> DataFrame:
-        return versions.withColumn("first_day", first_day).where(F.col("first_day") <= last)
-
-    edits = latest_per_key(
-        in_time(feed_versions(changes)), ["schedule_id", "first_day"], VERSION_ORDER
+    register, feed = (
+        rows.withColumn("first_day", first_day).where(F.col("first_day") <= last)
+        for rows in (register_versions(schedules), feed_versions(changes))
     )
+    times = ["schedule_id", "first_day", *VERSION_ORDER]
+    edits = latest_per_key(feed.select(times), ["schedule_id", "first_day"], VERSION_ORDER)
+    originals = register.select(times).join(feed.select("schedule_id").distinct(), "schedule_id", "left_semi")
     successor = F.lead("first_day").over(Window.partitionBy("schedule_id").orderBy(*VERSION_ORDER))
-    return (
-        in_time(register_versions(schedules))
-        .unionByName(edits)
-        .withColumn("last_day", F.coalesce(F.date_sub(successor, 1), F.lit(last)))
-        .where(~F.col("is_delete") & (F.col("first_day") <= F.col("last_day")))
-    )
+    timeline = stage(edits.union(originals).select("schedule_id", "change_id", successor.alias("_replaced_on")))
+
+    saved = describe(register).join(timeline.where(F.isnull("change_id")).drop("change_id"), "schedule_id", "left")
+    delivered = describe(feed.where(~F.col("is_delete")))
+    edited = latest_per_key(delivered, ["change_id"], ["version_at"]).join(timeline.drop("schedule_id"), "change_id")
+    ruling = saved.unionByName(edited).withColumn("last_day", F.coalesce(F.date_sub("_replaced_on", 1), F.lit(last)))
+    return ruling.where(F.col("first_day") <= F.col("last_day")).drop("_replaced_on")
 
 
 def history(schedules: DataFrame, changes: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def _real_edits(sliced: DataFrame) -> DataFrame:
     overruled = F.lead("version_at").over(in_order).eqNullSafe(F.col("version_at"))
     settled = sliced.withColumn("overruled", overruled).where(~F.col("overruled"))
     previous = F.coalesce(F.lag(ending).over(in_order), "handed")
-    compared = settled.join(F.broadcast(handed_over), SLICE).withColumn("previous", previous)
+    compared = settled.join(handed_over, SLICE).withColumn("previous", previous)
     edits = compared.where(~ending.eqNullSafe(F.col("previous")))
     return edits.select(
         SLICE,

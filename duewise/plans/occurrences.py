@@ -10,7 +10,7 @@ from duewise.operators.resolve import working_series
 from duewise.periods import AS_OF, HORIZON_DAYS, LAST_WRITABLE_DATE, NEXT_QUARTER, Period
 from duewise.sources.calendars import house_calendar, market_calendars
 from duewise.sources.register import register_series
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def expand_occurrences(
@@ -27,7 +27,7 @@ def expand_occurrences(
 def market_occurrences(spark: SparkSession, data_dir: str, period: Period = NEXT_QUARTER) -> DataFrame:
     """Every due date in a period, with business days taken from each schedule's own market."""
     markets = market_calendars(spark, data_dir)
-    working = working_series(read_spread(spark, data_dir, "schedules"), markets)
+    working = working_series(read_table(spark, data_dir, "schedules"), markets)
     due = series.occurrences_between(working, markets, *period)
     return due.select("schedule_id", "market", "kind", "occurrence_no", "occurrence_date")
 
@@ -65,16 +65,15 @@ def occurrences_by_version(
         read_table(spark, data_dir, "schedules"),
         read_table(spark, data_dir, "schedule_changes"),
         *period,
+        describe=lambda rows: working_series(rows, calendar),
     )
-    due = series.occurrences_between(
-        working_series(wordings, calendar), calendar, F.col("first_day"), F.col("last_day")
-    )
+    due = series.occurrences_between(wordings, calendar, F.col("first_day"), F.col("last_day"))
     return due.select("schedule_id", "occurrence_date", "change_id")
 
 
 def date_series(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The first year of every biweekly schedule, day by day, with the open days marked."""
-    biweekly = labels.biweekly_dates(read_spread(spark, data_dir, "schedules"))
+    biweekly = labels.biweekly_dates(read_table(spark, data_dir, "schedules"))
     days = business_days.days_from(biweekly, F.col("start_date"), horizon_days)
     marked = business_days.mark_open(days, house_calendar(spark, data_dir), F.col("series_date"))
     weekday = F.dayofweek("series_date").alias("weekday_sunday")
