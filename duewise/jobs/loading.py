@@ -9,7 +9,7 @@ from duewise.operators.rows import with_computed, with_typed_start
 from duewise.operators.texts import classify_texts
 from duewise.sources.csv_files import EXPORT_FIELDS, parse_export_lines
 from duewise.sources.stored import StoredTable
-from duewise.sources.tables import read_checked, spread
+from duewise.sources.tables import read_checked
 from duewise.workspace import new_folder
 
 ACCEPTED = "accepted"
@@ -47,9 +47,9 @@ def ingest_schedule_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn comma-separated export lines into typed rows; broken lines go to a quarantine as they came."""
-    parsed = parse_export_lines(spread(read_checked(spark, data_dir, "export_lines")))
+    parsed = parse_export_lines(read_checked(spark, data_dir, "export_lines"))
     folder = f"{output_dir or new_folder(spark, 'ingest')}/exported_tasks"
-    stored = _store_apart(parsed, folder, TYPED_TASKS, "raw_line string")
+    stored = _store_apart(parsed, folder, TYPED_TASKS, "raw_line")
     return stored.select("file_name", "line_no", *EXPORT_FIELDS, "outcome")
 
 
@@ -83,13 +83,14 @@ def classify_text(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _store_apart(rows: DataFrame, folder: str, schema: str, *evidence: str) -> DataFrame:
-    """Store accepted rows in `folder` and the others in a quarantine beside it; read both back."""
-    spark, is_accepted = rows.sparkSession, F.col("outcome") == ACCEPTED
-    accepted = StoredTable(spark, folder, schema)
-    quarantine = StoredTable(
-        spark, f"{folder}_quarantine", ", ".join([schema, *evidence, "outcome string"])
-    )
-    quarantine.replace(rows.where(~is_accepted))
-    accepted.replace(rows.where(is_accepted))
-    marked = accepted.read().withColumn("outcome", F.lit(ACCEPTED))
-    return marked.unionByName(quarantine.read(), allowMissingColumns=True)
+    """Store the rows under `part=accepted` and `part=quarantine` in one write, and read both back.
+
+    The string columns `evidence` are kept only in the quarantine.
+    """
+    is_accepted = F.col("outcome") == ACCEPTED
+    columns = {name: F.when(~is_accepted, F.col(name)) for name in evidence}
+    columns["part"] = F.when(is_accepted, ACCEPTED).otherwise("quarantine")
+    schema = ", ".join([schema, *(f"{name} string" for name in ("outcome", *columns))])
+    table = StoredTable(rows.sparkSession, folder, schema, partition_by=["part"])
+    table.replace(rows.withColumns(columns))
+    return table.read()

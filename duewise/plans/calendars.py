@@ -10,7 +10,7 @@ from duewise.operators.resolve import working_series
 from duewise.periods import AS_OF, CALENDAR_DECADE, HORIZON_DAYS, Period
 from duewise.sources.calendars import market_calendars
 from duewise.sources.register import typed_register
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def calendar_weekdays(
@@ -63,7 +63,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_runway(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """When each market's calendar runs out, and how many schedules then stop falling due without notice."""
     markets = market_calendars(spark, data_dir)
-    series = working_series(read_spread(spark, data_dir, "schedules"), markets)
+    series = working_series(read_table(spark, data_dir, "schedules"), markets)
     return calendar_upkeep.runway(markets, series, as_of)
 
 

@@ -7,7 +7,7 @@ from duewise.functions import dates
 from duewise.operators import business_days, labels, ranking, texts
 from duewise.sources.calendars import house_calendar, market_days
 from duewise.sources.register import typed_register
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def schedule_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def calendar_month_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameter that each schedule's label leaves open: a position, a weekday or a day number."""
-    classified = labels.classify_labels(read_spread(spark, data_dir, "schedules"))
+    classified = labels.classify_labels(read_table(spark, data_dir, "schedules"))
     return classified.select("schedule_id", "pattern_type", "pattern_value")
 
 
@@ -93,7 +93,7 @@ def one_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_derived_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The due date of each month-based or one-time schedule, as reports show it."""
-    due = labels.periodic_dates(read_spread(spark, data_dir, "schedules"))
+    due = labels.periodic_dates(read_table(spark, data_dir, "schedules"))
     return texts.with_report_date(due.select("schedule_id", "derived_date"))
 
 

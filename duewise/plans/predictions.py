@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from duewise.models import clustering, forecast, interpretation, labels, lateness
 from duewise.periods import THIS_MONTH, THIS_YEAR, Period
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def predict_frequency_label(
     spark: SparkSession, data_dir: str, cutoff: dt.date = THIS_YEAR.first
 ) -> DataFrame:
     """The label that its text suggests for each newer or unlabelled schedule, learned from the older ones."""
-    return labels.predict_labels(read_spread(spark, data_dir, "schedules"), cutoff)
+    return labels.predict_labels(read_table(spark, data_dir, "schedules"), cutoff)
 
 
 def predict_late_occurrences(
@@ -45,13 +45,13 @@ def forecast_daily_completions(
 
 def cluster_unknown_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrecognised texts grouped by meaning, so that one new pattern can be written per cluster."""
-    return clustering.cluster_unknown(read_spread(spark, data_dir, "recurrence_texts"))
+    return clustering.cluster_unknown(read_table(spark, data_dir, "recurrence_texts"))
 
 
 def interpret_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed rule and first due date for each free-form, mistyped or foreign-language schedule."""
     return interpretation.propose_rules(
-        read_spread(spark, data_dir, "schedules"),
+        read_table(spark, data_dir, "schedules"),
         read_table(spark, data_dir, "completions"),
         house_calendar(spark, data_dir),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duewise.operators import business_days, labels, quality
 from duewise.sources.calendars import house_calendar
 from duewise.sources.register import resolved_register
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 from duewise.workspace import stage
 
 WAIT_PERCENTS = (50, 90, 99)
@@ -14,7 +14,7 @@ WAIT_PERCENTS = (50, 90, 99)
 
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the classification by text and the one by label disagree."""
-    return quality.classifier_agreement(read_spread(spark, data_dir, "schedules"))
+    return quality.classifier_agreement(read_table(spark, data_dir, "schedules"))
 
 
 def date_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from duewise.operators import labels, ranking, register, rules
 from duewise.operators.rows import with_typed_start
 from duewise.periods import LAST_FIVE_YEARS, Period
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def classify_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every schedule by its label and text, and the one parameter of that class."""
-    classified = labels.classify_labels(read_spread(spark, data_dir, "schedules"))
+    classified = labels.classify_labels(read_table(spark, data_dir, "schedules"))
     return classified.select(
         "schedule_id", "frequency", "recurrence_text", "pattern_type", "pattern_value"
     )
@@ -18,13 +18,13 @@ def classify_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each schedule's effective date, and how far its start column and its text disagree."""
-    compared = rules.compare_start_dates(read_spread(spark, data_dir, "schedules"))
+    compared = rules.compare_start_dates(read_table(spark, data_dir, "schedules"))
     return compared.select("schedule_id", "column_date", "text_date", "effective_date", "days_apart")
 
 
 def schedule_end_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end clauses of every schedule as a typed last date and number of occurrences."""
-    parsed = rules.parse_end_conditions(read_spread(spark, data_dir, "schedules"))
+    parsed = rules.parse_end_conditions(read_table(spark, data_dir, "schedules"))
     return parsed.select("schedule_id", *rules.END_COLUMNS)
 
 
@@ -59,4 +59,4 @@ def schedules_in_force_by_day(
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.parse_rules(read_spread(spark, data_dir, "schedules"))
+    return rules.parse_rules(read_table(spark, data_dir, "schedules"))

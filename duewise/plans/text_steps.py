@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duewise.functions import dates
 from duewise.operators import texts
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_spread
+from duewise.sources.tables import read_table
 
 
 def extract_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def last_business_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "recurrence_texts")
+    return read_table(spark, data_dir, "recurrence_texts")
 
 
 def _components(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

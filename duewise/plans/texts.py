@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from duewise.operators import texts, wording
 from duewise.periods import HORIZON_DAYS
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 
 
 def resolve_all_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One formatted due date for each text of the six patterns that can be dated from a text alone."""
-    sheet = read_spread(spark, data_dir, "recurrence_texts")
+    sheet = read_table(spark, data_dir, "recurrence_texts")
     return texts.with_report_date(texts.resolve_sheet(sheet, house_calendar(spark, data_dir)))
 
 
 def monthly_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next due date of "day N of every month" texts, allowing for short months and rollover."""
-    due = texts.monthly_due_dates(read_spread(spark, data_dir, "recurrence_texts"))
+    due = texts.monthly_due_dates(read_table(spark, data_dir, "recurrence_texts"))
     return texts.with_report_date(due.select("recurrence_text", "derived_date"))
 
 
 def extract_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day number, effective date and its parts, end condition and weekday of every text."""
-    return texts.extract_components(read_spread(spark, data_dir, "recurrence_texts")).select(
+    return texts.extract_components(read_table(spark, data_dir, "recurrence_texts")).select(
         "recurrence_text",
         "day_num",
         "eff_day",
@@ -41,19 +41,19 @@ def every_n_weeks_series(
     spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """A year of dates for each distinct "every N weeks" text, N weeks apart."""
-    rules = texts.weekly_rules(read_spread(spark, data_dir, "recurrence_texts"))
+    rules = texts.weekly_rules(read_table(spark, data_dir, "recurrence_texts"))
     dated = texts.expand_weeks(rules, F.col("every_n"), F.date_add("effective_date", horizon_days))
     return dated.select("recurrence_text", "every_n", "occurrence_no", "occurrence_date")
 
 
 def unknown_text_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrecognised wordings, ranked to show which new patterns would cover the most rows."""
-    return wording.unknown_templates(read_spread(spark, data_dir, "recurrence_texts"))
+    return wording.unknown_templates(read_table(spark, data_dir, "recurrence_texts"))
 
 
 def suggest_text_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mistyped wording, the nearest one that is recognised."""
-    return wording.repairs(read_spread(spark, data_dir, "recurrence_texts"))
+    return wording.repairs(read_table(spark, data_dir, "recurrence_texts"))
 
 
 def frequent_texts(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

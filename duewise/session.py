@@ -19,6 +19,11 @@ def cluster_session() -> SparkSession:
 
 def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    local = {"spark.sql.shuffle.partitions": str(cores), "spark.ui.showConsoleProgress": "false"}
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        # Lets tables of a few megabytes be split among the cores, as far as they have row groups.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.ui.showConsoleProgress": "false",
+    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("duewise")
     return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()

@@ -7,7 +7,7 @@ from duewise.operators.calendars import BusinessCalendar
 from duewise.operators.resolve import resolve_schedules, working_series
 from duewise.operators.rows import with_typed_start
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 from duewise.workspace import stage, stage_counted
 
 
@@ -18,13 +18,13 @@ def typed_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with each schedule's rule, status and first due date on the house calendar."""
-    return resolve_schedules(read_spread(spark, data_dir, "schedules"), house_calendar(spark, data_dir))
+    return resolve_schedules(read_table(spark, data_dir, "schedules"), house_calendar(spark, data_dir))
 
 
 def register_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, BusinessCalendar]:
     """The series of the working schedules, and the house calendar that they follow."""
     calendar = house_calendar(spark, data_dir)
-    return working_series(read_spread(spark, data_dir, "schedules"), calendar), calendar
+    return working_series(read_table(spark, data_dir, "schedules"), calendar), calendar
 
 
 def tracked_work(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, BusinessCalendar]:

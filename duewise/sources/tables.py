@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewise.sources import files
-
 SCHEMAS = {
     "schedules": (
         "schedule_id bigint, owner_id bigint, market string, frequency string,"
@@ -31,10 +29,6 @@ SCHEMAS = {
     "export_lines": "file_name string, line_no int, raw_line string",
 }
 
-# Below this range one task is quick enough; above it Spark cuts the table into enough splits itself.
-_SIZES_TO_SPREAD = range(256 << 10, 16 << 20)
-_MAX_SPREAD = 64
-
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it in another type."""
@@ -62,19 +56,3 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if problems:
         raise SchemaMismatch(f"Table {name}: {'; '.join(problems)}")
     return table
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for work that is heavy per row, such as parsing or expanding."""
-    return spread(read_table(spark, data_dir, name))
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a freshly read table of a few megabytes out to all cores; it would keep only one or two busy.
-
-    Any larger table is returned as it is, without a shuffle.
-    """
-    if files.size_in_bytes(table) not in _SIZES_TO_SPREAD:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(min(cores, _MAX_SPREAD), "_metadata.row_index")
