@@ -14,7 +14,7 @@ from duewise.operators.calendars import BusinessCalendar
 from duewise.operators.resolve import resolve_schedules
 from duewise.sources.calendars import house_calendar, market_days
 from duewise.sources.stored import StoredTable
-from duewise.sources.tables import read_spread, read_table
+from duewise.sources.tables import read_table
 from duewise.workspace import new_folder
 
 _CONTENT = "owner_id bigint, market string, frequency string, recurrence_text string, start_date string"
@@ -60,7 +60,7 @@ def refresh_due_dates(
     folder = f"{output_dir or new_folder(spark, 'refresh')}/due_dates"
     due_dates = StoredTable(spark, folder, DUE_DATES, key=["schedule_id"])
     if not due_dates.exists():
-        register = versions.register_versions(read_spread(spark, data_dir, "schedules"))
+        register = versions.register_versions(read_table(spark, data_dir, "schedules"))
         baseline = {"previous_status": F.col("status"), "previous_date": F.col("derived_date")}
         due_dates.replace(resolve_schedules(register, calendar).withColumns(baseline))
     refresh(due_dates, read_table(spark, data_dir, "schedule_changes"), calendar)
@@ -123,5 +123,5 @@ def merge_notices(calendars: StoredTable, notices: DataFrame) -> None:
 
 def _winning_changes(table: StoredTable, changes: DataFrame, *carry: str) -> DataFrame:
     return versions.newer_than_stored(
-        versions.latest_changes(changes), table.read(), table.key, versions.VERSION_ORDER, carry
+        versions.latest_changes(changes), table.read_keys(changes), table.key, versions.VERSION_ORDER, carry
     )

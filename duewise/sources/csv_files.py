@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from duewise.functions.dates import iso_date
 from duewise.operators.rows import with_computed
-from duewise.sources.stored import current_versions, new_version
+from duewise.sources import files
+from duewise.sources.stored import new_version
 
 EXPORT_FIELDS = ("task_ref", "frequency", "recurrence_text", "start_date")
 
@@ -61,17 +62,25 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
-    """Publish the due-date report, one folder per `status`, in place of any earlier one."""
+    """Publish the due-date report, one folder per `status`, as the only content of `folder`.
+
+    The report is written in `<folder>_history` and moved into place once it is whole. The one that
+    it replaces is kept there.
+    """
+    spark = rows.sparkSession
     headed = rows.select(*REPORT_HEADINGS, "status").withColumnsRenamed(REPORT_HEADINGS)
     writer = headed.write.options(**_REPORT_DIALECT, maxRecordsPerFile=_REPORT_ROWS_PER_FILE)
-    with new_version(rows.sparkSession, folder) as path:
-        writer.partitionBy("status").csv(path)
+    with new_version(spark, f"{folder}_history") as run:
+        writer.partitionBy("status").csv(f"{run}/new")
+        if files.exists(spark, folder):
+            files.move(spark, folder, f"{run}/replaced")
+        files.move(spark, f"{run}/new", folder)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the current report. Reading fails if a file has other headings."""
     reader = spark.read.options(**_REPORT_DIALECT, multiLine=True, enforceSchema=False)
-    headed = reader.csv(current_versions(spark, folder), _REPORT_SCHEMA, mode="FAILFAST")
+    headed = reader.csv(folder, _REPORT_SCHEMA, mode="FAILFAST")
     return headed.toDF(*REPORT_HEADINGS, "status")
 
 

@@ -1,6 +1,6 @@
 """The few file operations that Spark's reader and writer lack, on any file system Spark can use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -11,6 +11,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern with wildcards."""
+    system, path = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in system.globStatus(path) or [])
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from its root."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     system, path = _locate(spark, location)
@@ -23,14 +35,17 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """The size of the files of a table that was just read, from the listing that Spark has made anyway."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, path = _locate(spark, source)
+    if exists(spark, target) or not system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Can't move {source} to {target}")
 
 
-def count_files(table: DataFrame) -> int:
-    """The number of files of a table, without fetching their names."""
-    return len(table._jdf.inputFiles())
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
 
 
 def _locate(spark: SparkSession, location: str):

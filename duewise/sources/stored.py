@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewise.sources import files
+from duewise.sources.bucketed import read_bucketed, write_bucketed
 
 COMPLETE_MARKER = "_COMPLETE"
 
 _FULL, _UPSERT = "full", "upsert"
-_VERSION_NAME = re.compile(rf"v(\d{{8}})-({_FULL}|{_UPSERT})")
+_VERSION_NAME = re.compile(rf"v(\d{{8}})-({_FULL}|{_UPSERT})(?:-from-(v\d{{8}}))?")
 _MAX_PENDING_UPSERTS = 8
 
 
@@ -34,11 +35,16 @@ def new_version(spark: SparkSession, folder: str, kind: str = _FULL) -> Iterator
 
 
 def current_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the last complete full version and of the complete upserts after it."""
-    paths = []
+    """The paths of the last complete full version and of the complete upserts after it.
+
+    An upsert that is named "from" an earlier version stands for all since that one.
+    """
+    paths, folded_from = [], None
     for match in reversed(_versions(spark, folder)):
-        if files.exists(spark, f"{folder}/{match[0]}/{COMPLETE_MARKER}"):
+        is_folded = folded_from and match[0] >= folded_from
+        if not is_folded and files.exists(spark, f"{folder}/{match[0]}/{COMPLETE_MARKER}"):
             paths.insert(0, f"{folder}/{match[0]}")
+            folded_from = match[3]
             if match[2] == _FULL:
                 break
     return paths
@@ -48,11 +54,14 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths that no new reader will need, for a retention job to remove."""
     current = current_versions(spark, folder)
     paths = (f"{folder}/{match[0]}" for match in _versions(spark, folder))
-    return [path for path in paths if current and path < current[0]]
+    return [path for path in paths if current and path < current[-1] and path not in current]
 
 
 class StoredTable:
-    """A Parquet table with a declared schema that is replaced whole or upserted by `key`."""
+    """A Parquet table with a declared schema that is replaced whole or upserted by `key`.
+
+    Full versions are bucketed by the key, so reading and upserting shuffle only the rows that changed.
+    """
 
     def __init__(
         self,
@@ -76,6 +85,12 @@ class StoredTable:
         """The rows as they are now, which later writes leave alone; none before the first write."""
         return self._merge([self._scan(path) for path in current_versions(self.spark, self.folder)])
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """Like `read`, but only the rows whose key occurs in `wanted`, such as a batch of changes."""
+        keys = wanted.select(*self.key).distinct().hint("shuffle_hash")
+        versions = (self._scan(path) for path in current_versions(self.spark, self.folder))
+        return self._merge([rows.join(keys, self.key, "left_semi") for rows in versions])
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
         self._write(rows, _FULL)
@@ -83,27 +98,37 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> None:
         """Let `rows` take the place of all stored rows with one of their keys.
 
-        Only `rows` are written. Once several upserts have piled up, they are folded into a full
-        version, which keeps reading cheap.
+        Only `rows` are written. Once several upserts have piled up, the latest versions are folded
+        into one, which keeps reading cheap.
         """
         if not self.key:
             raise ValueError(f"The table in {self.folder} has no key to upsert by")
         paths = current_versions(self.spark, self.folder)
         self._write(rows, _UPSERT if paths else _FULL)
         if len(paths) > _MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self._fold(current_versions(self.spark, self.folder))
+
+    def _fold(self, paths: list[str]) -> None:
+        """Rewrite a version only once the later ones together are as large, so small batches stay cheap."""
+        sizes = [files.size_in_bytes(self.spark, path) for path in paths]
+        first = min([len(paths) - 2, *(no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))])
+        first_name = paths[first].rpartition("/")[2].partition("-")[0]
+        folded = self._merge([self._scan(path) for path in paths[first:]])
+        self._write(folded, f"{_UPSERT}-from-{first_name}" if first else _FULL)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
+        typed = rows.select(*self.schema.names).to(self.schema)
         with new_version(self.spark, self.folder, kind) as path:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(
-                path, partitionBy=self.partition_by
-            )
+            if self.key and kind == _FULL and not self.partition_by:
+                write_bucketed(typed, path, self.key)
+            else:
+                typed.write.parquet(path, partitionBy=self.partition_by)
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+    def _scan(self, path: str) -> DataFrame:
+        return read_bucketed(self.spark, path, self.schema, self.key).select(*self.schema.names)
 
     def _merge(self, versions: list[DataFrame]) -> DataFrame:
-        full, *upserts = versions or [self._scan()]
+        full, *upserts = versions or [self.spark.read.schema(self.schema).parquet()]
         if not upserts:
             return full
         numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(upserts))
@@ -112,7 +137,7 @@ class StoredTable:
             last_no = F.max("_no").over(Window.partitionBy(*self.key))
             newest = newest.withColumn("_last", last_no).where(F.col("_no") == F.col("_last"))
         touched = reduce(DataFrame.unionByName, upserts).select(*self.key)
-        untouched = full.join(touched, self.key, "left_anti")
+        untouched = full.join(touched.hint("shuffle_hash"), self.key, "left_anti")
         return newest.select(*self.schema.names).unionByName(untouched)
 
 
@@ -131,12 +156,10 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete partitions."""
-        paths = [
-            path
-            for name in files.list_names(self.spark, self.folder)
-            for path in current_versions(self.spark, f"{self.folder}/{name}")
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        markers = files.find(self.spark, f"{self.folder}/{self.column}=*/v*/{COMPLETE_MARKER}")
+        versions = (marker.rpartition("/")[0] for marker in markers)
+        latest = {version.rpartition("/")[0]: version for version in versions}
+        return self.spark.read.schema(self.schema).parquet(*latest.values())
 
 
 def _versions(spark: SparkSession, folder: str) -> list[re.Match]:

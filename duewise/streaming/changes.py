@@ -153,7 +153,7 @@ class EditBursts:
         """
         slot = F.window("burst_start", f"{BURST_GAP.total_seconds():.0f} seconds")
         arrived = stage(_combine(singles.withColumn("group", slot)))
-        stored = self._table.read().join(arrived, "schedule_id", "left_semi")
+        stored = self._table.read_keys(arrived)
 
         schedule = Window.partitionBy("schedule_id")
         is_replay = F.max("batch_id").over(schedule).eqNullSafe(batch_id)

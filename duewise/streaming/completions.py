@@ -1,4 +1,6 @@
-"""Jobs on the stream of sign-offs. Each batch parses only the schedules that it names."""
+"""Jobs on the stream of sign-offs. The register is parsed once per start; no batch reads its texts."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duewise.operators import completions
 from duewise.operators.calendars import BusinessCalendar
-from duewise.operators.resolve import SERIES_SCHEMA
+from duewise.operators.resolve import SERIES_SCHEMA, all_series
 from duewise.sources.calendars import house_calendar
 from duewise.sources.stored import PartitionedTable, StoredTable
 from duewise.sources.tables import read_table
@@ -14,6 +16,26 @@ from duewise.streaming.feeds import checkpointed, first_deliveries, replay
 from duewise.workspace import new_folder, stage, stage_counted
 
 
+class _ParsedRegister:
+    """The series of all schedules in a narrow table, bucketed by id, that is built when first needed."""
+
+    def __init__(self, schedules: DataFrame, calendar: BusinessCalendar):
+        self.schema = f"{schedules.select('schedule_id', *calendar.keys).schema.toDDL()}, {SERIES_SCHEMA}"
+        self._schedules = schedules
+        self._calendar = calendar
+
+    def series_of(self, batch: DataFrame) -> DataFrame:
+        """The series of the schedules that a batch names."""
+        return self._table.read_keys(batch)
+
+    @cached_property
+    def _table(self) -> StoredTable:
+        spark = self._schedules.sparkSession
+        table = StoredTable(spark, new_folder(spark, "series"), f"{self.schema}, kind string", ["schedule_id"])
+        table.replace(all_series(self._schedules, self._calendar))
+        return table
+
+
 class CompletionLateness:
     """Appends each sign-off exactly once, with the due date that it answers and how late it is."""
 
@@ -22,7 +44,7 @@ class CompletionLateness:
     def __init__(self, spark: SparkSession, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
         self.folder = f"{output_dir}/completion_lateness"
         self._table = PartitionedTable(spark, f"{self.folder}/table", self.SCHEMA, "batch")
-        self._schedules = schedules
+        self._register = _ParsedRegister(schedules, calendar)
         self._calendar = calendar
 
     def writer(self, sign_offs: DataFrame) -> DataStreamWriter:
@@ -36,8 +58,7 @@ class CompletionLateness:
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         arrived, n_rows = stage_counted(batch)
-        tracked = completions.tracked_series(self._schedules, arrived, self._calendar)
-        stamped = completions.stamp(arrived, tracked, self._calendar, n_rows)
+        stamped = completions.stamp(arrived, self._register.series_of(arrived), self._calendar, n_rows)
         self._table.partition(batch_id).replace(stamped)
 
 
@@ -52,11 +73,10 @@ class OverdueSchedules:
 
     def __init__(self, spark: SparkSession, output_dir: str, schedules: DataFrame, calendar: BusinessCalendar):
         self.folder = f"{output_dir}/overdue_schedules"
-        identity = schedules.select("schedule_id", *calendar.keys).schema.toDDL()
-        progress = f"{identity}, completed_at timestamp_ntz, {SERIES_SCHEMA}"
+        self._register = _ParsedRegister(schedules, calendar)
+        progress = f"{self._register.schema}, completed_at timestamp_ntz"
         self._progress = StoredTable(spark, f"{self.folder}/progress", progress, ["schedule_id"])
         self._overdue = StoredTable(spark, f"{self.folder}/table", self.SCHEMA)
-        self._schedules = schedules
         self._calendar = calendar
 
     def writer(self, sign_offs: DataFrame) -> DataStreamWriter:
@@ -71,8 +91,7 @@ class OverdueSchedules:
 
     def _update(self, batch: DataFrame, _: int) -> None:
         latest = stage(batch)
-        tracked = completions.tracked_series(self._schedules, latest, self._calendar)
-        self._progress.upsert(latest.join(tracked, "schedule_id", "left"))
+        self._progress.upsert(latest.join(self._register.series_of(latest), "schedule_id", "left"))
 
         progress = self._progress.read().withColumn("last_done", F.to_date("completed_at"))
         today = progress.agg(F.max("last_done")).first()[0]

@@ -3,7 +3,6 @@
 import csv
 import random
 from collections import Counter
-from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -20,8 +19,8 @@ from duewise.sql_specs import sql_spec
 from tests.support import assert_matches_sql, bag, connect, day, read_rows, schedule, write_tables
 
 
-def stored(spark, folder):
-    return spark.read.parquet(*current_versions(spark, str(folder)))
+def stored(spark, folder, inside=""):
+    return spark.read.parquet(*(f"{path}/{inside}" for path in current_versions(spark, str(folder))))
 
 
 def stopping_before_completion(path_part):
@@ -41,8 +40,8 @@ def test_loading_twice_keeps_each_schedule_in_one_place(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", schedules=register)
     for _ in range(2):
         loading.load_schedules(spark, data_dir, str(tmp_path))
-        assert bag(stored(spark, tmp_path / "schedules").select("schedule_id")) == {(1,): 1}
-        rejected = stored(spark, tmp_path / "schedules_quarantine").select("raw_start_date", "outcome")
+        assert bag(stored(spark, tmp_path / "schedules", "part=accepted").select("schedule_id")) == {(1,): 1}
+        rejected = stored(spark, tmp_path / "schedules", "part=quarantine").select("raw_start_date", "outcome")
         assert bag(rejected) == {("TBD", "missing_text"): 1, ("2025-02-30", "bad_start_date"): 1}
 
 
@@ -64,9 +63,9 @@ def test_every_calendar_entry_is_counted_or_quarantined(spark, awkward_dir, tmp_
 def test_broken_export_lines_are_quarantined_as_they_came(spark, tmp_path):
     lines = [("f", 1, "header"), ("f", 2, 'T-1,Daily,"open quote,'), ("f", 3, 'T-2,,"a, ""b""",')]
     loading.ingest_schedule_exports(spark, write_tables(tmp_path / "in", export_lines=lines), str(tmp_path))
-    accepted = stored(spark, tmp_path / "exported_tasks")
-    rejected = stored(spark, tmp_path / "exported_tasks_quarantine")
-    assert bag(accepted) == {("f", 3, "T-2", None, 'a, "b"', None): 1}
+    accepted = stored(spark, tmp_path / "exported_tasks", "part=accepted")
+    rejected = stored(spark, tmp_path / "exported_tasks", "part=quarantine")
+    assert bag(accepted) == {("f", 3, "T-2", None, 'a, "b"', None, "accepted", None): 1}
     assert bag(rejected.select("file_name", "line_no", "raw_line", "outcome")) == {(*lines[1], "malformed"): 1}
 
 
@@ -88,14 +87,14 @@ def test_the_report_survives_any_text_and_replaces_the_one_before(spark, sample_
     report = publishing.export_due_date_report(spark, data_dir, str(tmp_path))
     assert [row.recurrence_text or "" for row in report.orderBy("schedule_id").collect()] == texts
 
-    (folder,) = current_versions(spark, f"{tmp_path}/due_date_report")
-    read_elsewhere = {}
-    for file in Path(folder).glob("status=unknown_pattern/*.csv"):
+    read_elsewhere = []
+    for file in (tmp_path / "due_date_report").rglob("*.csv"):
+        assert file.parent.name == "status=unknown_pattern"
         with file.open(newline="", encoding="utf-8") as lines:
             heading, *records = csv.reader(lines)
         assert heading == ["Schedule Id", "Recurrence Text", "Derived Date"]
-        read_elsewhere.update((int(record[0]), record[1]) for record in records)
-    assert read_elsewhere == dict(enumerate(texts))
+        read_elsewhere.extend((int(record[0]), record[1]) for record in records)
+    assert sorted(read_elsewhere) == list(enumerate(texts))
 
 
 def test_daily_runs_cover_each_date_once(spark, tmp_path):
@@ -143,6 +142,15 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_months(spark, awkward_dir
     assert_matches_sql(summary, uninterrupted, awkward_dir)
 
 
+def test_a_backfill_of_part_of_a_month_leaves_the_month_whole(spark, tmp_path):
+    register = [schedule(1, "every day until 05-Jan-25", "2025-01-01"), schedule(2, "every day", "2025-01-18")]
+    data_dir = write_tables(tmp_path / "in", schedules=register)
+    for first, n_due, n_schedules in (("2025-01-20", 12, 1), ("2025-01-01", 19, 2)):
+        period = Period(day(first), day("2025-01-31"))
+        summary = publishing.backfill_occurrences(spark, data_dir, str(tmp_path), period)
+        assert bag(summary) == {(day("2025-01-01"), "daily", n_due, n_schedules, *period): 1}
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from duewise import occurrences_between, resolve_schedules, working_series
 from duewise.catalog import all_queries
 from duewise.periods import THIS_YEAR
-from duewise.sources import files
 from duewise.sources.calendars import house_calendar
-from duewise.sources.tables import read_table, spread
+from duewise.sources.stored import StoredTable
+from duewise.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
 from tests.support import settings, write_tables
 
@@ -21,6 +21,8 @@ QUERIES = all_queries()
 
 LARGEST_COMPILED_METHOD_BYTES = 8000
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def explained(rows, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
@@ -28,6 +30,12 @@ def explained(rows, mode="simple"):
     return printed.getvalue()
 
 
+def steps_up_to_a_join(plan, scan):
+    """The operators between the one scan that mentions `scan` and the join above it."""
+    (above,) = plan.split(scan)[:-1]
+    return set(re.findall(r"[+:]- (\w+)", above.rpartition("Join ")[2]))
+
+
 def assert_compiled_with_equi_joins(spark, name, data_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         plan = explained(QUERIES[name](spark, data_dir), "codegen")
@@ -52,11 +60,31 @@ def test_filters_on_parsed_columns_dont_parse_again(spark, sample_dir):
     assert "EqualTo(owner_id,7)" in explained(filtered.where(F.col("owner_id") == 7), "formatted")
 
 
-def test_only_a_table_too_small_to_split_is_spread(spark, sample_dir):
-    schedules = read_table(spark, sample_dir, "schedules")
-    assert spread(schedules).select(F.spark_partition_id()).distinct().count() == 8
-    with mock.patch.object(files, "size_in_bytes", return_value=1 << 30):
-        assert spread(schedules) is schedules
+@pytest.mark.parametrize(
+    "name", ["expand_occurrences", "market_occurrences", "next_due_as_of", "parse_rules", "resolve_schedules"]
+)
+def test_queries_on_single_schedules_have_no_shuffle(spark, sample_dir, name):
+    assert not re.search(r"\bExchange\b", explained(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["merge_schedule_changes", "refresh_due_dates"])
+def test_a_merge_never_shuffles_the_stored_table(spark, sample_dir, name):
+    plans, upsert = [], StoredTable.upsert
+
+    def explain_and_upsert(table, rows):
+        plans.append(explained(rows))
+        upsert(table, rows)
+
+    with settings(spark, NO_BROADCAST), mock.patch.object(StoredTable, "upsert", explain_and_upsert):
+        plans.append(explained(QUERIES[name](spark, sample_dir)))
+    assert [steps_up_to_a_join(plan, "Bucketed: true") & {"Exchange", "Sort"} for plan in plans] == [set(), set()]
+
+
+def test_versions_are_expanded_without_shuffling_a_text(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = explained(QUERIES["occurrences_by_version"](spark, sample_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", plan)
+    assert shuffled and "recurrence_text" not in str(shuffled)
 
 
 def test_the_label_filter_reaches_the_scan(spark, sample_dir):

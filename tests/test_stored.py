@@ -30,6 +30,18 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path):
     assert len(superseded_versions(spark, table.folder)) == 10
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/owner's table", SCHEMA, key=["id"])
+    table.replace(rows(spark, (0, 100_000), 0))
+    for number in range(1, 11):
+        table.upsert(rows(spark, (number, number + 2), number))
+    names = [Path(path).name for path in current_versions(spark, table.folder)]
+    assert names == ["v00000001-full", "v00000011-upsert-from-v00000002", "v00000012-upsert"]
+    assert len(superseded_versions(spark, table.folder)) == 9
+    assert table.read().count() == 100_000
+    assert sorted(table.read_keys(spark.range(-1, 13)).collect()) == [*((n, n) for n in range(11)), (11, 10), (12, 0)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.replace(rows(spark, (0, 1), 1))

@@ -1,10 +1,12 @@
 """Streaming jobs give the same result wherever they are stopped."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from duewise import occurrences_between, working_series
+from duewise.catalog import all_queries
 from duewise.periods import NEXT_QUARTER
 from duewise.sources.calendars import house_calendar
 from duewise.sources.tables import read_table
@@ -13,6 +15,15 @@ from duewise.streaming import changes, completions
 from duewise.streaming.feeds import catch_up, read_feed
 from tests.support import assert_matches_sql, bag, day, moment, read_rows, schedule, write_table, write_tables
 
+FEEDS = {
+    "stream_resolve_changes": "schedule_changes",
+    "stream_current_due_dates": "schedule_changes",
+    "stream_pattern_counts": "schedule_changes",
+    "stream_edit_bursts": "schedule_changes",
+    "stream_completion_lateness": "completions",
+    "stream_overdue_schedules": "completions",
+}
+
 
 def make_job(name, spark, data_dir, output_dir):
     schedules, calendar = read_table(spark, data_dir, "schedules"), house_calendar(spark, data_dir)
@@ -34,17 +45,7 @@ def deliver(spark, job, feed, rows):
     catch_up(job, read_feed(spark, str(landing), feed))
 
 
-@pytest.mark.parametrize(
-    ("name", "feed"),
-    [
-        ("stream_resolve_changes", "schedule_changes"),
-        ("stream_current_due_dates", "schedule_changes"),
-        ("stream_pattern_counts", "schedule_changes"),
-        ("stream_edit_bursts", "schedule_changes"),
-        ("stream_completion_lateness", "completions"),
-        ("stream_overdue_schedules", "completions"),
-    ],
-)
+@pytest.mark.parametrize(("name", "feed"), FEEDS.items())
 def test_a_stop_between_writing_and_committing_a_batch(spark, awkward_dir, tmp_path, name, feed):
     rows = read_rows(awkward_dir, feed)
     job = make_job(name, spark, awkward_dir, str(tmp_path))
@@ -86,20 +87,26 @@ def test_a_silent_schedule_falls_overdue_until_its_late_sign_off_arrives(spark,
     assert job.read().isEmpty()
 
 
-@pytest.mark.parametrize("n_files", [1, 4])
-def test_a_second_replay_adds_what_the_feed_has_gained(spark, awkward_dir, tmp_path, n_files):
-    rows = read_rows(awkward_dir, "schedule_changes")
-    feed = tmp_path / "schedule_changes.parquet"
-    feed.mkdir()
-    for number in range(n_files):
-        write_table(feed / f"{number}.parquet", "schedule_changes", rows[number:700:n_files])
-    changes.stream_pattern_counts(spark, str(tmp_path), str(tmp_path))
-    assert len(list(tmp_path.glob("pattern_counts/checkpoint/commits/[0-9]"))) >= 3
-    assert (tmp_path / "pattern_counts/deliveries").exists() == (n_files == 1)
-
-    write_table(feed / "later.parquet", "schedule_changes", rows[700:])
-    counts = changes.stream_pattern_counts(spark, str(tmp_path), str(tmp_path))
-    assert_matches_sql(counts, sql_spec("stream_pattern_counts"), awkward_dir)
+@pytest.mark.parametrize(("name", "feed"), FEEDS.items())
+def test_a_feed_grows_from_one_file_to_four_under_one_checkpoint(spark, awkward_dir, tmp_path, name, feed):
+    for table in ("schedules", "business_dates"):
+        write_table(tmp_path / f"{table}.parquet", table, read_rows(awkward_dir, table))
+    rows, folder = read_rows(awkward_dir, feed), tmp_path / f"{feed}.parquet"
+    folder.mkdir()
+    for arriving in ([0], [1, 2, 3], []):
+        for number in arriving:
+            write_table(folder / f"{number}.parquet", feed, rows[number::4])
+        result = all_queries()[name](spark, str(tmp_path), str(tmp_path / "out"))
+        assert len(list(tmp_path.glob("out/*/checkpoint/commits/[0-9]"))) == (3 if arriving == [0] else 6)
+    assert_matches_sql(result, sql_spec(name), awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/out/*/deliveries/*").count() == len(rows)
+
+
+@pytest.mark.parametrize("name", ["stream_completion_lateness", "stream_overdue_schedules"])
+def test_the_register_is_parsed_once_for_all_batches(spark, awkward_dir, name):
+    with mock.patch.object(completions, "all_series", wraps=completions.all_series) as parse:
+        all_queries()[name](spark, awkward_dir)
+    assert parse.call_count == 1
 
 
 def test_a_stream_of_schedules_expands_like_a_table(spark, awkward_dir, tmp_path):
