@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewise.operators.skew import salted_join
-from duewise.workspace import stage, stage_counted
+from duewise.workspace import release, stage, stage_counted
 
 _MAX_PATH_WEIGHT = 1 << 38
 
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         merged, n_nodes = stage_counted(_merge_nearby(edges, len(merges), n_edges))
         merges.append((merged, n_nodes))
-        edges, n_edges = stage_counted(_remaining_edges(edges, merged, n_edges))
+        remaining, n_edges = stage_counted(_remaining_edges(edges, merged, n_edges))
+        release(edges)
+        edges = remaining
     if not merges:
         return edges.toDF("node", "component")
 

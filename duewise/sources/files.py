@@ -42,6 +42,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Can't move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     system, path = _locate(spark, folder)

@@ -3,12 +3,18 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from duewise.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process made for each result of `stage`.
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process on this machine."""
@@ -58,7 +64,9 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
 
 
 def stage_counted(rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
@@ -66,3 +74,9 @@ def stage_counted(rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
     observation = Observation()
     staged = stage(rows.observe(observation, F.count(column).alias("n")))
     return staged, observation.get["n"]
+
+
+def release(*staged: DataFrame) -> None:
+    """Free the folders of results of `stage` that nothing will read again. Any other table is a `KeyError`."""
+    for rows in staged:
+        files.remove_folder(rows.sparkSession, _staged_folders.pop(rows))

@@ -70,6 +70,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_what_was_staged_can_be_released(spark):
+    staged = workspace.stage(spark.range(5))
+    folder = Path(staged.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    workspace.release(staged)
+    assert folder.parent.exists() and not folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_temporary_folder(master):
     session = mock.Mock()
