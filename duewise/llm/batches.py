@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from duewise.llm.corpus import whole_text
@@ -61,6 +62,11 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(whole_text(name))
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type in which Spark expects a column of this SQL type."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def record_batch(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """A batch for Spark, which matches columns by position."""
     return pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])

@@ -15,10 +15,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from duewise.llm.batches import Batches, map_batches, map_texts, record_batch, slices, valid_text
+from duewise.llm.batches import Batches, arrow_type, map_batches, map_texts, record_batch, slices, valid_text
 
 _LINE = re.compile(r"[^\n]*\n|[^\n]+")
 _SENTENCE = re.compile(r"[^.?。]*[.?。]+\s*|[^.?。]+")
@@ -40,7 +38,7 @@ class Node(NamedTuple):
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """One row per document: `doc_id`, the root in hex as `fingerprint`, and its `sections` with their paragraphs."""
-    sections_type = to_arrow_type(DataType.fromDDL(_SECTIONS))
+    sections_type = arrow_type(_SECTIONS)
 
     def fingerprint(texts: pa.Array) -> list[pa.Array]:
         roots = [merkle_tree(text) for text in texts.to_pylist()]
@@ -57,7 +55,7 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
     its own `fingerprint`, its `edits` (the spans that the text lacks) and a `likeness`, which is the
     share of the two texts that lies under common branches. Equal texts, even empty, have likeness 1.
     """
-    comparison_type = to_arrow_type(DataType.fromDDL(_COMPARISON))
+    comparison_type = arrow_type(_COMPARISON)
 
     def compare(batches: Batches) -> Batches:
         for part in slices(batches):
@@ -69,8 +67,9 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
 
     texts = (valid_text(name).alias(f"text_{place}") for place, name in enumerate([*versions, "text"]))
     rows = docs.select(F.struct(*keep).alias("_kept"), *texts)
-    columns = [rows.select("_kept").schema.toDDL(), "fingerprint string", *(f"{name} {_COMPARISON}" for name in versions)]
-    return map_batches(rows, compare, ", ".join(columns)).select("_kept.*", "fingerprint", *versions)
+    comparisons = "".join(f", {name} {_COMPARISON}" for name in versions)
+    schema = f"{rows.select('_kept').schema.toDDL()}, fingerprint string{comparisons}"
+    return map_batches(rows, compare, schema).select("_kept.*", "fingerprint", *versions)
 
 
 def merkle_tree(text: str) -> Node:

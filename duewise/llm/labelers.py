@@ -44,7 +44,8 @@ def _is_ip(value: str) -> bool:
 
 def _is_card(value: str) -> bool:
     digits = [int(digit) for digit in reversed(_DIGIT.findall(value))]
-    return 12 <= len(digits) <= 19 and sum([*digits[::2], *(sum(divmod(2 * each, 10)) for each in digits[1::2])]) % 10 == 0
+    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 def _is_iban(value: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewise.llm.batches import map_texts
+from duewise.llm.batches import arrow_type, map_texts
 from duewise.llm.corpus import whole_text
 from duewise.llm.gazetteers import CUES
 from duewise.llm.labelers import LABELERS, Candidate, find_candidates
@@ -31,40 +31,35 @@ _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RELIABILITY_RANGE = (0.55, 0.99)
 _EM_STEPS = 200
 
-_SPAN_TYPE = pa.struct(
-    {
-        "start": pa.int32(),
-        "kind_no": pa.int32(),
-        "end": pa.int32(),
-        "is_base": pa.bool_(),
-        "votes": pa.list_(pa.int32()),
-        "traits": pa.list_(pa.string()),
-    }
+_CANDIDATES = (
+    "array<struct<start: int, kind_no: int, end: int, is_base: boolean, votes: array<int>, traits: array<string>>>"
 )
-_SPAN_SCHEMA = "struct<start: int, kind_no: int, end: int, is_base: boolean, votes: array<int>, traits: array<string>>"
 
 
-def find_personal_data(docs: DataFrame, max_examples: int = 50_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, examples_per_pattern: int = 1_000) -> DataFrame:
     """One row per document, repeats included: `doc_id` and its `spans`, none for a null or empty text.
 
     A span has a `kind`, `start` and `end` (code points, end exclusive), `is_base` and the classifier's
     `probability`. Spans are ordered by start, then by kind as in `KINDS`. The reliabilities come from
-    all candidates; the classifier is fitted to at most `max_examples` distinct ones.
+    all candidates; the classifier is fitted to at most `examples_per_pattern` distinct ones for each
+    kind and pattern of votes.
     """
+    candidates_type = arrow_type(_CANDIDATES)
 
     def vote(texts: pa.Array) -> list[pa.Array]:
         spans = [[_describe(span) for span in find_candidates(text)] for text in texts.to_pylist()]
-        return [pa.array(spans, pa.list_(_SPAN_TYPE))]
+        return [pa.array(spans, candidates_type)]
 
-    voted = map_texts(docs, ["doc_id"], vote, f"candidates array<{_SPAN_SCHEMA}>")
+    voted = map_texts(docs, ["doc_id"], vote, f"candidates {_CANDIDATES}")
     voted = stage(voted.withColumn("row", F.monotonically_increasing_id()))
     candidates = voted.select("row", "doc_id", F.inline("candidates"))
-    judged = _classify(candidates, estimate_reliabilities(candidates), max_examples)
+    judged = _classify(candidates, estimate_reliabilities(candidates), examples_per_pattern)
 
     is_accepted = F.col("is_base") | (F.col("probability") > 0.5)
     accepted = F.when(is_accepted, F.struct("start", "kind_no", "end", "is_base", "probability"))
-    found = judged.groupBy("row", "doc_id").agg(F.transform(F.sort_array(F.collect_list(accepted)), _named).alias("spans"))
-    return found.drop("row").union(voted.where(F.size("candidates") == 0).select("doc_id", F.array()))
+    spans = F.transform(F.sort_array(F.collect_list(accepted)), _named).alias("spans")
+    without_candidates = voted.where(F.size("candidates") == 0).select("doc_id", F.array())
+    return judged.groupBy("row", "doc_id").agg(spans).drop("row").union(without_candidates)
 
 
 def redacted(text: str = "text", spans: str = "spans") -> Column:
@@ -98,17 +93,17 @@ def estimate_reliabilities(candidates: DataFrame, n_labelers: int = len(LABELERS
     return reliabilities
 
 
-def _classify(candidates: DataFrame, reliabilities: np.ndarray, max_examples: int) -> DataFrame:
+def _classify(candidates: DataFrame, reliabilities: np.ndarray, examples_per_pattern: int) -> DataFrame:
     """Add the `probability` of a classifier that is trained on the weighted votes.
 
-    Every pattern of votes gets an equal share of the sample and of the weight, so that the flood of
-    obvious cases doesn't drown the rare ones. Each example counts for both classes, as its votes say.
+    Every pattern of votes gets the same total weight, so that the flood of obvious cases
+    doesn't drown the rare ones. Each example counts for both classes, as its votes say.
     """
     log_odds = sum(F.col("votes")[place] * float(weight) for place, weight in enumerate(_log_odds(reliabilities)))
     pattern = Window.partitionBy("kind_no", "votes")
     turn = F.row_number().over(pattern.orderBy(F.xxhash64("traits")))
     distinct = candidates.select("kind_no", "votes", "traits").where(log_odds != 0).distinct()
-    sample = distinct.withColumn("turn", turn).where("turn <= 1000").orderBy("turn", "traits").limit(max_examples)
+    sample = distinct.withColumn("turn", turn).where(F.col("turn") <= examples_per_pattern)
 
     chance = 1 / (1 + F.exp(-log_odds))
     shared = sample.withColumn("share", 1 / F.count("*").over(pattern)).withColumn("label", F.explode(F.lit([0, 1])))
@@ -118,7 +113,9 @@ def _classify(candidates: DataFrame, reliabilities: np.ndarray, max_examples: in
         return candidates.withColumn("probability", chance)
 
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, fitIntercept=False, maxIter=25)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=1e-3, standardization=False, fitIntercept=False, maxIter=25
+    )
     judged = fit(learner, hasher.transform(examples)).transform(hasher.transform(candidates))
     return judged.select(*candidates.columns, vector_to_array("probability")[1].alias("probability"))
 

@@ -23,18 +23,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewise.llm.batches import SLICE_BYTES, Batches, map_batches, map_texts, record_batch, slices, valid_text
+from duewise.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    arrow_type,
+    map_batches,
+    map_texts,
+    record_batch,
+    slices,
+    valid_text,
+)
 from duewise.llm.corpus import wrapped
 from duewise.llm.training import fit
 from duewise.workspace import stage
 
 FINDING_COLUMNS = ("before", "after", "path", "value")
 
+_FOUND = "array<struct<rule: string, start: int, end: int, value: string, before: string, after: string>>"
+_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key|credential)"
+
 # Rules in order of precedence: a name, characters of which a text needs one, and a pattern that captures the value.
 _RULES = [
     ("private_key", "-", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=]{16,}(?:\s+[A-Za-z0-9+/=]+)*+)"),
     ("url_password", "@", r"://[^\s:/@]{1,128}:([^\s/@]{4,}+)@"),
-    ("assignment", "=:", r"""(?i:password|passwd|pwd|secret|token|key|credential)["']? {0,8}[:=] {0,8}["']?([^\s"']{6,})"""),
+    ("assignment", "=:", _SECRET_NAME + r"""["']? {0,8}[:=] {0,8}["']?([^\s"']{6,})"""),
     ("long_string", "", r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}={0,2})"),
 ]
 _CONTEXT_CHARS = 48
@@ -82,14 +94,12 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     Positions count code points, `end` exclusive. Where matches overlap, the earlier rule wins.
     """
-    fields = ("rule", "start", "end", "value", "before", "after")
-    finding = pa.struct([(name, pa.int32() if name in ("start", "end") else pa.string()) for name in fields])
+    found_type = arrow_type(_FOUND)
 
     def find(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(map(_findings, texts.to_pylist()), pa.list_(finding))]
+        return [pa.array(map(_findings, texts.to_pylist()), found_type)]
 
-    schema = "found array<struct<rule: string, start: int, end: int, value: string, before: string, after: string>>"
-    scanned = map_texts(docs, ["doc_id", F.col(path).cast("string").alias("path")], find, schema)
+    scanned = map_texts(docs, ["doc_id", F.col(path).cast("string").alias("path")], find, f"found {_FOUND}")
     return scanned.select("doc_id", "path", F.inline("found"))
 
 
@@ -102,7 +112,8 @@ def train_secret_filter(
     """
     known = labelled.where(F.isnotnull("is_secret")).select(*FINDING_COLUMNS, "is_secret")
     sample = known.orderBy(F.xxhash64(F.lit(seed), *known.columns)).limit(max_examples)
-    examples = stage(_with_features(sample, dictionary).select(F.col("row.is_secret").cast("int").alias("label"), "features"))
+    label = F.col("row.is_secret").cast("int").alias("label")
+    examples = stage(_with_features(sample, dictionary).select(label, "features"))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("Training needs both secrets and false positives")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)

@@ -32,7 +32,7 @@ def near_duplicates(rows: list[tuple[int, str | None]], n_words: int, threshold:
         if groups[a] is not groups[b] and overlap >= least * (len(sets[a]) + len(sets[b]) - overlap):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
-    return Counter((doc_id, len(sets[doc_id]), min(groups[doc_id]), doc_id == min(groups[doc_id])) for doc_id, _ in rows)
+    return Counter((n, len(sets[n]), min(groups[n]), n == min(groups[n])) for n, _ in rows)
 
 
 def repeated_passages(rows: list[tuple[int, str | None]], length: int) -> Counter:
@@ -88,7 +88,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    spans = [(kind, *each.span()) for kind, pattern, check in rules for each in re.finditer(pattern, text) if check(each[0])]
+    matches = ((kind, match, check) for kind, pattern, check in rules for match in re.finditer(pattern, text))
+    spans = [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
     return sorted(spans, key=lambda span: span[1])
 
 

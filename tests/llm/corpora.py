@@ -37,14 +37,15 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         "x",
         "One two",
         "ONE  TWO\n",
-        "É é İ ẞ ΟΔΟΣ. 日本語。\U0001f4c5\0 é ́a",
-        "a  b   c　\nd\u0085 e\x1c f​ g",
+        "É é İ ẞ ΟΔΟΣ. 日本語。\U0001f4c5\0 e\u0301 \u0301a",
+        "a\u00a0 b \u2003 c\u3000\nd\u0085 e\x1c f\u200b g",
         "it's  <|endoftext|>  we'll<|startoftext|>1,5. <|ENDOFTEXT|> 'S x'd'",
         "z" * 5_000,
         "ab " * 3_000,
         prose(rng, 30_000),
     ]
-    return [*enumerate(texts), (20, twice), (20, twice), (21, prose(rng, 70)), (None, prose(rng, 60)), (-(2**63), "low")]
+    odd_ids = [(None, prose(rng, 60)), (-(2**63), "low")]
+    return [*enumerate(texts), (20, twice), (20, twice), (21, prose(rng, 70)), *odd_ids]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -43,7 +43,7 @@ def test_the_paragraphs_of_a_fingerprint_cover_the_text(spark, rows):
 
 def test_versions_are_compared_row_by_row(spark):
     docs = documents(spark, [(1, "One. Two. Six."), (None, None)])
-    versions = docs.withColumns({"row": F.replace("text", F.lit("Two"), F.lit("Ten")), "key": F.lit(None).cast("string")})
+    versions = docs.withColumns({"row": F.expr("replace(text, 'Two', 'Ten')"), "key": F.lit(None).cast("string")})
     blank, edited = compare_versions(versions, ["row", "key"]).orderBy("doc_id").collect()
     assert blank.row == blank.key == (blank.fingerprint, 1.0, [])
     assert edited.row[1:] == (pytest.approx(9 / 14), [(5, 10)]) and edited.key == (blank.fingerprint, 0.0, [])

@@ -36,7 +36,8 @@ def test_each_source_comes_near_its_target(spark, sample_dir):
 
 
 def test_the_mix_holds_each_row_as_often_as_planned(spark):
-    docs = documents(spark, [(*row, "odd") for row in odd_rows()] + [(100 + n, "a b c", f"s{n % 2}") for n in range(200)])
+    plain = [(100 + n, "a b c", f"s{n % 2}") for n in range(200)]
+    docs = documents(spark, [(*row, "odd") for row in odd_rows()] + plain)
     mix = {"weigh": named_weights({"odd": 1, "s0": 1}), "budget": 2.0, "max_rate": 2.5}
     planned = Counter()
     for row in plan_mix(docs, **mix).collect():

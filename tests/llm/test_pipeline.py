@@ -37,7 +37,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, sample_dir):
     labels = sample_rows(sample_dir, "labels", ("doc_id", "quality"))
     assert sum((doc_id in kept_ids) != quality for doc_id, quality in labels) <= 0.01 * len(labels)
     assert sorted(distinct) == sorted({text.encode().lower(): (n, text) for n, text in sorted(good)}.values())
-    assert sorted(n for n, _ in unlike) == sorted(n for n, *_, kept in brute_force.near_duplicates(distinct, 5, 0.8) if kept)
+    groups = brute_force.near_duplicates(distinct, 5, 0.8)
+    assert sorted(doc_id for doc_id, _ in unlike) == sorted(doc_id for doc_id, *_, kept in groups if kept)
     assert set(mixed) <= set(unlike) and n_words(mixed) == pytest.approx(1.5 * n_words(unlike), rel=0.02)
 
     n_tokens = Counter()

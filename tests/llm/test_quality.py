@@ -45,7 +45,9 @@ def test_junk_goes_and_clean_documents_stay_whole(spark):
         assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(100), 70, None])
 
 
-@pytest.mark.parametrize(("rows", "known"), [(odd_rows(), []), (odd_rows(), [(21, 1)]), (odd_rows(), [(9, 0)]), ([], [])])
+@pytest.mark.parametrize(
+    ("rows", "known"), [(odd_rows(), []), (odd_rows(), [(21, 1)]), (odd_rows(), [(9, 0)]), ([], [])]
+)
 def test_without_both_labels_only_blank_texts_go(spark, rows, known):
     judged = classify_quality(documents(spark, rows), labels(spark, known))
     assert bag(judged.select("doc_id", "kept")) == Counter((n, bool(text and text.strip())) for n, text in rows)

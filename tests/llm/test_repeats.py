@@ -44,14 +44,15 @@ def test_suffixes_come_out_in_order(spark, depth, bucket_size):
     blocks = sorted(suffix_array(table, sum(map(len, strings)), depth, bucket_size).collect())
 
     suffixes = [each for block in blocks for each in zip(block.string, block.position, block.tag, strict=True)]
-    assert sorted(suffixes) == [(number, at, at) for number, symbols in enumerate(strings) for at in range(len(symbols))]
+    assert sorted(suffixes) == [(number, at, at) for number, _, positions in rows for at in positions]
     prefixes = [strings[number][at : at + depth] for number, at, _ in suffixes]
     assert prefixes == sorted(prefixes)
     assert max(len(block.tag) for block in blocks) < 2.5 * bucket_size
 
 
 def test_the_query_removes_what_counting_every_window_removes(spark, sample_dir):
-    assert bag(queries.repeated_passages(spark, sample_dir)) == brute_force.repeated_passages(sample_rows(sample_dir), 200)
+    expected = brute_force.repeated_passages(sample_rows(sample_dir), 200)
+    assert bag(queries.repeated_passages(spark, sample_dir)) == expected
 
 
 @pytest.mark.parametrize(("length", "changed_settings"), [(200, {}), (17, AS_IF_LARGE)])

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from duewise.llm import queries
+from duewise.llm import pretokens, queries
 from duewise.llm.batches import flat_bytes
 from duewise.llm.pretokens import Encoder, tokenizer_path
 from duewise.llm.token_counts import LengthTable, count_tokens
@@ -19,7 +19,8 @@ from tests.llm.brute_force import token_ids
 from tests.llm.corpora import documents, odd_rows, sample_rows
 from tests.support import bag
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0    　̸́.,'=<|aZ9ΣİéДあ", "'s", "'ll", "<|endoftext|>"]
+SPACES = " \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u3000"
+FRAGMENTS = [*SPACES, *"\u0338\u0301.,'=<|aZ9ΣİéДあ", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -28,7 +29,8 @@ def encoder(name):
 
 
 def counted_by_library(rows):
-    return Counter((n, len((text or "").encode()), len(token_ids(text, queries.COUNTING_TOKENIZER))) for n, text in rows)
+    name = queries.COUNTING_TOKENIZER
+    return Counter((doc_id, len((text or "").encode()), len(token_ids(text, name))) for doc_id, text in rows)
 
 
 @pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
@@ -39,6 +41,13 @@ def test_cutting_never_changes_the_ids(name, texts):
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == [token_ids(text, name) for text in texts]
 
 
+def test_a_cache_that_overflows_changes_no_id(monkeypatch):
+    monkeypatch.setattr(pretokens, "_GENERATION_SIZE", 50)
+    for _, text in odd_rows()[1:] * 2:
+        ids, _ = encoder(queries.PACKING_TOKENIZER).encode_texts(pa.array([text]))
+        assert ids.tolist() == token_ids(text, queries.PACKING_TOKENIZER)
+
+
 def test_a_tokenizer_that_cannot_be_cut_is_refused():
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.COUNTING_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
