@@ -52,10 +52,11 @@ def _departures(calendar: BusinessCalendar) -> DataFrame:
         axes.MONTH_CLOSINGS: (F.col("closes_month"), F.month(weekday_after) != F.month(day)),
     }
     marks = (
-        F.struct(F.lit(axis).alias("axis"), (F.col("is_open") & real).alias("real"), (is_weekday(day) & plain).alias("plain"))
+        F.struct(F.lit(axis), F.col("is_open") & real, is_weekday(day) & plain)
         for axis, (real, plain) in real_and_plain.items()
     )
-    differing = calendar.day_index.select(*calendar.keys, day, F.inline(F.array(*marks))).where("real != plain")
+    marked = calendar.day_index.select(*calendar.keys, day, F.inline(F.array(*marks)).alias("axis", "real", "plain"))
+    differing = marked.where(F.col("real") != F.col("plain"))
     return differing.groupBy(*calendar.keys, "axis").agg(
         F.sort_array(F.collect_list(F.when(F.col("real"), day))).alias("_added"),
         F.sort_array(F.collect_list(F.when(F.col("plain"), day))).alias("_removed"),

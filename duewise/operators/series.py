@@ -95,7 +95,8 @@ def _with_reached(series: DataFrame, calendar: BusinessCalendar, day: Day) -> Da
     ends_earlier = F.col("until_date") < day
     rows = with_position_by(series, calendar, day, "_reached")
     rows = with_position_by(rows, calendar, F.when(ends_earlier, F.col("until_date")), "_ended")
-    return rows.withColumn("_reached", F.when(ends_earlier, F.col("_ended")).otherwise(F.col("_reached"))).drop("_ended")
+    reached = F.when(ends_earlier, F.col("_ended")).otherwise(F.col("_reached"))
+    return rows.withColumn("_reached", reached).drop("_ended")
 
 
 def _day_before(day: Day) -> Day:

@@ -14,6 +14,7 @@ from duewise.workspace import stage
 from tests.support import bag, settings
 
 N_ROWS = 30_000
+DAYS_OF_2025 = "explode(sequence(DATE'2025-01-01', DATE'2025-12-31')) AS day"
 
 SIXTEEN_PLAIN_TASKS = {
     "spark.sql.shuffle.partitions": 16,
@@ -68,7 +69,7 @@ def varied_register(spark):
 
 
 def test_lookups_in_calendars_too_large_to_broadcast_stay_balanced(spark):
-    days = spark.range(300).selectExpr("string(id) AS market", "explode(sequence(DATE'2025-01-01', DATE'2025-12-31')) AS day")
+    days = spark.range(300).selectExpr("string(id) AS market", DAYS_OF_2025)
     open_days, register, shares = days.where("hash(market, day) % 4 != 0"), varied_register(spark), []
     join = BusinessCalendar._join
 
@@ -88,7 +89,7 @@ def test_lookups_in_calendars_too_large_to_broadcast_stay_balanced(spark):
 
 
 def test_the_largest_owner_is_spread_over_all_tasks(spark):
-    calendar = BusinessCalendar(spark.sql("SELECT explode(sequence(DATE'2025-01-01', DATE'2025-12-31')) AS day"), "day")
+    calendar = BusinessCalendar(spark.sql(f"SELECT {DAYS_OF_2025}"), "day")
     series = working_series(varied_register(spark), calendar)
     with settings(spark, SIXTEEN_PLAIN_TASKS):
         held, n_held = workload._stretches_held(series, calendar, *THIS_YEAR)
