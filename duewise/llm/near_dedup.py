@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewise.llm.batches import list_array, map_texts
+from duewise.llm.batches import bounds_of, list_array, map_texts
 from duewise.llm.corpus import look_up, releasing_shuffles, row_key, wrapped
 from duewise.llm.minmax_hash import MinMaxHasher, shingle_sets
 from duewise.llm.near_links import DEFAULT_BLOCK_SHINGLES, confirmed_components
@@ -101,6 +101,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, n_words: int) -> DataFrame:
     texts = look_up(docs.select(row_key().alias("key"), "text"), candidates, n_candidates, ["key"])
 
     def shingle(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array([each.tobytes() for each in shingle_sets(batch, n_words)])]
+        sets = shingle_sets(batch, n_words)
+        return [list_array(np.concatenate(sets).view(np.int64), bounds_of([len(each) for each in sets]))]
 
-    return stage(map_texts(texts, ["node"], shingle, "shingles binary").dropDuplicates(["node"]))
+    return stage(map_texts(texts, ["node"], shingle, "shingles array<long>").dropDuplicates(["node"]))

@@ -1,30 +1,34 @@
 """Confirming near duplicates on their full shingle sets, without listing the pairs of a group.
 
 Candidates come as groups of `node`s under a `leader`. Members meet in blocks of bounded size, and
-a block reports only links that join two of its components, so a thousand copies give under a
-thousand links. A group that fills several blocks is first dealt out twice at random, which
-connects a mass of mutual copies in linear work. Only the members that then lie outside the group's
-largest component are compared with all the others, block by block, so no link is lost.
+a block reports only links that join two of its components, so a hundred copies give under a
+hundred links. A group that fills several blocks is first dealt out twice at random, which
+connects a mass of mutual copies in linear work. Only the strays that then lie outside the group's
+largest component are compared with all the others, block by block, so no link is lost. Where
+there are many of them, an exact prefix filter first sends away all who can't have a partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewise.llm.batches import Batches, bounds_of, map_batches, record_batch, slices, spread_out
+from duewise.llm.batches import Batches, bounds_of, map_batches, record_batch, spread_out
 from duewise.llm.corpus import look_up
 from duewise.operators.graph import connected_components
-from duewise.workspace import stage, stage_counted
+from duewise.workspace import release, stage, stage_counted
 
 DEFAULT_BLOCK_SHINGLES = 500_000
 
-# Counting this share of a block for each member, however short, limits a block to about a thousand of them.
-_LEAST_SHARE = 1e-3
+# Counting this share of a block for each member, however short, limits a block to about 200 of them.
+_LEAST_SHARE = 1 / 200
+
+# Up to this many blocks of strays, meeting them all is cheaper than filtering.
+_FEW_STRAY_BLOCKS = 4
 _LINKS_PER_BATCH = 10_000
 
 
@@ -34,7 +38,7 @@ def confirmed_components(members: DataFrame, sets: DataFrame, threshold: float,
     `members` has rows `leader, node, n_shingles` and `sets` has the `shingles` of each node. Both are staged.
     """
     members = members.withColumn("share", F.least(F.col("n_shingles") / block_shingles + _LEAST_SHARE, F.lit(0.25)))
-    sizes = members.groupBy("leader").agg(_n_blocks(F.col("share")).alias("n_blocks"))
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).cast("int").alias("n_blocks"))
     large, n_large = stage_counted(sizes.where("n_blocks > 1"))
     members = look_up(members, large, n_large, ["leader"], "left", spread_by="node")
 
@@ -47,22 +51,59 @@ def confirmed_components(members: DataFrame, sets: DataFrame, threshold: float,
 
     crowded = members.where(F.isnotnull("n_blocks")).join(components, "node", "left")
     crowded = stage(crowded.withColumn("component", F.coalesce("component", "node")))
-    more_links, n_more = stage_counted(_links(_meetings_of_strays(crowded, n_large), sets, threshold))
+    divided = _divide(crowded, n_large)
+    is_scattered = F.col("n_stray") > _FEW_STRAY_BLOCKS
+    if not divided.where(is_scattered).isEmpty():
+        hopeful = _prefix_filter(divided.where(is_scattered).select(crowded.columns), sets, threshold)
+        divided = divided.where(~is_scattered).unionByName(_divide(hopeful, n_large))
+    more_links, n_more = stage_counted(_links(_meetings_of_strays(divided), sets, threshold))
     if not n_more:
         return components
     return stage(connected_components(more_links.union(components.where("node != component"))))
 
 
-def _meetings_of_strays(members: DataFrame, n_groups: int) -> DataFrame:
-    """Have each block of strays meet itself, every other block of strays and every block of the main component."""
+def _divide(members: DataFrame, n_groups: int) -> DataFrame:
+    """The members of groups with strays, with the `main` component and the numbers of blocks in and outside it."""
     parts = members.groupBy("leader", "component").agg(F.sum("share").alias("share"))
     groups = parts.groupBy("leader").agg(
         F.max_by("component", F.struct("share", "component")).alias("main"),
         F.ceil(F.max("share")).cast("int").alias("n_main"),
         F.ceil(F.sum("share") - F.max("share")).cast("int").alias("n_stray"),
     )
-    members = look_up(members, stage(groups.where("n_stray > 0")), n_groups, ["leader"], spread_by="node")
+    return look_up(members, stage(groups.where("n_stray > 0")), n_groups, ["leader"], spread_by="node")
+
+
+def _prefix_filter(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that may still be similar to one of another component, found without forming any pair.
+
+    With the rarest shingles first, two similar sets have a shingle that lies both in the long prefix
+    of the larger and in the short prefix of the smaller (Xiao, Wang, Lin and Yu, 2008).
+    """
+    nodes = members.select("node", "component", "n_shingles").distinct().join(sets, "node")
+    uses, n_uses = stage_counted(nodes.withColumn("shingle", F.explode("shingles")).drop("shingles"))
+    counted = look_up(uses, stage(uses.groupBy("shingle").count()), n_uses, ["shingle"], spread_by="node")
+    n_rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
+
+    def is_in_prefix(needed_share: float) -> Column:
+        return F.col("n_rarer") <= F.ceil(F.col("n_shingles") * (1 - needed_share))
+
+    prefixes = counted.withColumn("n_rarer", n_rarer).where(is_in_prefix(threshold) & (F.col("count") > 1))
+    is_short = is_in_prefix(2 * threshold / (1 + threshold)).alias("is_short")
+    prefixes, n_prefixes = stage_counted(prefixes.select("shingle", "node", "component", is_short))
+    release(uses)
+
+    own, if_short = F.col("component"), F.when(F.col("is_short"), F.col("component"))
+    holders = prefixes.groupBy("shingle").agg(
+        F.array(F.min(own), F.max(own)).alias("all"), F.array(F.min(if_short), F.max(if_short)).alias("short")
+    )
+    partners = F.when(F.col("is_short"), F.col("all")).otherwise(F.col("short"))
+    met = look_up(prefixes, stage(holders), n_prefixes, ["shingle"], spread_by="node")
+    hopeful = met.where(F.exists(partners, lambda other: other != own)).select("node").distinct()
+    return stage(members.join(hopeful, "node", "left_semi"))
+
 
+def _meetings_of_strays(members: DataFrame) -> DataFrame:
+    """Have each block of strays meet itself, every other block of strays and every block of the main component."""
     is_stray = F.col("component") != F.col("main")
     own = F.when(is_stray, _block(2, "n_stray")).otherwise(F.col("n_stray") + _block(2, "n_main"))
     n_partners = F.col("n_stray") + F.when(is_stray, F.col("n_main")).otherwise(0)
@@ -70,10 +111,6 @@ def _meetings_of_strays(members: DataFrame, n_groups: int) -> DataFrame:
     return paired.select("leader", "node", "component", F.sort_array(F.array(own, "partner")).alias("meeting"))
 
 
-def _n_blocks(share: Column) -> Column:
-    return F.ceil(F.sum(share)).cast("int")
-
-
 def _block(deal: int, n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(n_blocks)).cast("int")
 
@@ -82,8 +119,12 @@ def _links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links `a, b` that connect, within each meeting, all components that have similar members."""
     least = Fraction(str(threshold))
 
+    def members_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+        shingles = (each.values.to_numpy() for each in batch["shingles"])
+        return zip(*(column.to_pylist() for column in batch.columns[:-1]), shingles, strict=True)
+
     def link(batches: Batches) -> Batches:
-        rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values(), strict=True))
+        rows = chain.from_iterable(map(members_in, batches))
         meetings = (list(zip(*present, strict=True))[2:] for _, present in groupby(rows, lambda row: row[:2]))
         links = (each for components, shingles in meetings for each in _spanning_links(components, shingles, least))
         while found := list(islice(links, _LINKS_PER_BATCH)):
@@ -94,14 +135,14 @@ def _links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(in_order, link, "a long, b long")
 
 
-def _spanning_links(components: tuple[int, ...], sets: tuple[bytes, ...], least: Fraction) -> Iterator[tuple[int, int]]:
+def _spanning_links(components: Sequence[int], sets: Sequence[np.ndarray], least: Fraction) -> Iterator[tuple]:
     """Compare each set with the earlier ones that it isn't connected to yet.
 
     Shingles that only one member has can't be in any intersection. Leaving them out rules out most
     pairs by size alone, such as pages that fill one template with different words.
     """
-    sizes = np.array([len(each) // 8 for each in sets])
-    codes = pa.array(np.frombuffer(b"".join(sets), np.uint64)).dictionary_encode().indices.to_numpy()
+    sizes = np.array([len(each) for each in sets])
+    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     places = np.flatnonzero(np.bincount(codes)[codes] > 1)
     shared, bounds = codes[places], np.searchsorted(places, bounds_of(sizes))
     n_shared, labels, is_mine = np.diff(bounds), np.array(components), np.zeros(len(codes), bool)

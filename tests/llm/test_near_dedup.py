@@ -1,11 +1,12 @@
 """Near-duplicate groups against comparing all pairs."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from duewise.llm import queries
+from duewise.llm import near_links, queries
 from duewise.llm.minmax_hash import MinMaxHasher
 from duewise.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
@@ -44,6 +45,15 @@ def test_no_link_is_lost_when_groups_span_many_blocks(spark):
     assert found == brute_force.near_duplicates(rows, 3, 0.85)
 
 
+def test_pages_of_one_template_are_told_apart_without_meeting_each_other(spark):
+    template = " ".join(f"w{n}" for n in range(90))
+    rows = [(page, template + "".join(f" p{page}x{n}" for n in range(11))) for page in range(300)]
+    with mock.patch.object(near_links, "_links", wraps=near_links._links) as links:
+        assert find_near_duplicates(documents(spark, rows), 3, 0.85, block_shingles=500).where("kept").count() == 300
+    first_meetings, later_meetings = (call.args[0].count() for call in links.call_args_list)
+    assert later_meetings < first_meetings
+
+
 def test_of_odd_rows_one_per_group_stays_and_blank_ones_all_do(spark):
     rows = [*odd_rows(), (None, "one two"), (3, "another text under a used id")]
     docs = documents(spark, rows)
