@@ -37,26 +37,33 @@ def map_groups(rows: DataFrame, key: str, convert: Callable[[pa.Table], pa.Recor
 
 
 def map_texts(
-    docs: DataFrame,
-    keep: Sequence[Column | str],
-    convert: Callable[[pa.Array], Sequence[pa.Array]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    docs: DataFrame, keep: Sequence[Column | str], convert: Callable[[pa.Array], Sequence[pa.Array]], schema: str
 ) -> DataFrame:
     """The `keep` columns of each document, then the columns of `schema`, which `convert` derives from texts.
 
-    `convert` gets whole texts, about `slice_bytes` at a time, and returns one array per column.
+    `convert` gets whole texts, about `SLICE_BYTES` at a time, and returns one array per column.
     """
     rows = docs.select(*keep, valid_text().alias("_text"))
     kept = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1])
 
     def convert_batches(batches: Batches) -> Batches:
-        for part in slices(batches, slice_bytes):
+        for part in slices(batches):
             yield record_batch(*part.columns[:-1], *convert(part.columns[-1]))
 
     return map_batches(rows, convert_batches, f"{kept}, {schema}")
 
 
+def text_measure(spark: SparkSession, convert: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """Like `map_texts`, but as one column expression, so that the rest of each row stays in the JVM."""
+    _share_package(spark)
+
+    @F.arrow_udf(kind)
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([convert(part.column(0)) for part in slices([record_batch(texts)])])
+
+    return measure(valid_text())
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column that Python can decode: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.make_valid_utf8(whole_text(name))

@@ -11,7 +11,7 @@ that long documents win or lose by what they say and not by their size.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewise.llm.batches import (
@@ -22,13 +22,13 @@ from duewise.llm.batches import (
     is_alphanumeric,
     is_space,
     map_batches,
-    map_texts,
     record_batch,
     scramble,
     slices,
+    text_measure,
     valid_text,
 )
-from duewise.llm.corpus import look_up, row_key, uniform, wrapped
+from duewise.llm.corpus import look_up, row_key, uniform
 from duewise.operators.ranking import number_rows
 from duewise.workspace import stage, stage_counted
 
@@ -51,48 +51,59 @@ def classify_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, s
     missing, it is all of them. Null labels are ignored, and of conflicting ones 0 prevails. A text
     without any token has a null weight and is never drawn. Repeated rows are drawn one after another.
     """
-    return _draw(docs, labels, k, seed).select("key.doc_id", "log_weight", "place", "kept")
+    _, drawn = _draw(docs, labels, k, seed)
+    return drawn.select("key.doc_id", "log_weight", "place", "kept")
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
-    """The documents that `classify_quality` doesn't reject, with all their columns."""
-    rejected, n_rejected = stage_counted(_draw(docs, labels, k, seed).where("NOT kept").select("key"))
-    return look_up(wrapped(docs, key=row_key()), rejected, n_rejected, ["key"], "left_anti").select("row.*")
+    """The documents that `classify_quality` keeps and their repeats, with all their columns.
+
+    Each is weighed again where it is read and held against the last one drawn, so no text is shuffled.
+    """
+    weight, drawn = _draw(docs, labels, k, seed)
+    last_drawn = drawn.where("kept").agg(F.min("priority")).first()[0]
+    return docs.where(weight + _gumbel_noise(seed, row_key()) >= last_drawn)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Each document's row `key` and `log_weight`. `target` may be any table of texts; all of both are counted."""
-    raw_counts, target_counts = _count_ngrams(docs), _count_ngrams(target)
+def log_importance_weight(raw: DataFrame, target: DataFrame) -> Column:
+    """The log weight of a column `text`, under models that count all the texts of two tables."""
+    raw_counts, target_counts = _count_ngrams(raw), _count_ngrams(target)
     scaled = target_counts * (raw_counts.sum() / target_counts.sum()) if target_counts.any() else raw_counts
     ratios = (scaled + _NEUTRAL_COUNT) / (raw_counts + _NEUTRAL_COUNT)
-    log_ratios = docs.sparkSession.sparkContext.broadcast(np.log(ratios))
+    log_ratios = raw.sparkSession.sparkContext.broadcast(np.log(ratios))
 
-    def weigh(texts: pa.Array) -> list[pa.Array]:
+    def weigh(texts: pa.Array) -> pa.Array:
         buckets, bounds = _hashed_ngrams(texts)
         n_tokens = np.diff(bounds)
         owners = np.repeat(np.arange(len(texts)), n_tokens)
         totals = np.bincount(owners, log_ratios.value[buckets].sum(axis=0), len(texts))
-        return [pa.array(totals * PASSAGE_TOKENS / np.maximum(n_tokens, 1), mask=n_tokens == 0)]
+        return pa.array(totals * PASSAGE_TOKENS / np.maximum(n_tokens, 1), mask=n_tokens == 0)
 
-    return map_texts(docs, [row_key().alias("key")], weigh, "log_weight double")
+    return text_measure(raw.sparkSession, weigh, "double")
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Add to rows `key, log_weight` their `place` in a weighted draw without replacement, and `kept`."""
-    noisy = weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(uniform(seed, "key"))))
-    placed = number_rows(noisy, [F.desc_nulls_last("priority"), "key"], "place").drop("priority")
+    """Add to rows `key, log_weight` their `priority` and `place` in a weighted draw without replacement, and `kept`."""
+    noisy = weights.withColumn("priority", F.col("log_weight") + _gumbel_noise(seed, F.col("key")))
+    placed = number_rows(noisy, [F.desc_nulls_last("priority"), "key"], "place")
     return placed.withColumn("kept", (F.col("place") <= k) & F.isnotnull("log_weight"))
 
 
-def _draw(docs: DataFrame, labels: DataFrame, k: int | None, seed: int) -> DataFrame:
+def _gumbel_noise(seed: int, key: Column) -> Column:
+    return -F.log(-F.log(uniform(seed, key)))
+
+
+def _draw(docs: DataFrame, labels: DataFrame, k: int | None, seed: int) -> tuple[Column, DataFrame]:
+    """The expression for a text's log weight, and the documents as `gumbel_top_k` ranks them."""
     known = labels.where(F.col("quality").isin(0, 1))
     labels, n_labels = stage_counted(known.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good")))
     target = look_up(docs.select("doc_id", "text"), labels.where("is_good"), n_labels, ["doc_id"], "left_semi")
-    weights = stage(importance_weights(docs, target))
+    weight = log_importance_weight(docs, target)
+    weights = stage(docs.select(row_key().alias("key"), weight.alias("log_weight")))
     if k is None:
         labelled = look_up(weights.select("key.doc_id", "log_weight"), labels, n_labels, ["doc_id"])
         k = weights.where(F.col("log_weight") >= _separating_weight(labelled)).count()
-    return gumbel_top_k(weights, k, seed)
+    return weight, gumbel_top_k(weights, k, seed)
 
 
 def _separating_weight(labelled: DataFrame) -> float:
