@@ -1,7 +1,5 @@
 """Jobs on the stream of sign-offs. The register is parsed once per start; no batch reads its texts."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,24 +15,23 @@ from duewise.workspace import new_folder, stage, stage_counted
 
 
 class _ParsedRegister:
-    """The series of all schedules in a narrow table, bucketed by id, that is built when first needed."""
+    """The series of all schedules in a narrow table, bucketed by id."""
 
     def __init__(self, schedules: DataFrame, calendar: BusinessCalendar):
         self.schema = f"{schedules.select('schedule_id', *calendar.keys).schema.toDDL()}, {SERIES_SCHEMA}"
         self._schedules = schedules
         self._calendar = calendar
+        spark = schedules.sparkSession
+        self._table = StoredTable(spark, new_folder(spark, "series"), f"{self.schema}, kind string", ["schedule_id"])
+
+    def refresh(self) -> None:
+        """Parse the register into the table."""
+        self._table.replace(all_series(self._schedules, self._calendar))
 
     def series_of(self, batch: DataFrame) -> DataFrame:
         """The series of the schedules that a batch names."""
         return self._table.read_keys(batch)
 
-    @cached_property
-    def _table(self) -> StoredTable:
-        spark = self._schedules.sparkSession
-        table = StoredTable(spark, new_folder(spark, "series"), f"{self.schema}, kind string", ["schedule_id"])
-        table.replace(all_series(self._schedules, self._calendar))
-        return table
-
 
 class CompletionLateness:
     """Appends each sign-off exactly once, with the due date that it answers and how late it is."""
@@ -49,6 +46,7 @@ class CompletionLateness:
 
     def writer(self, sign_offs: DataFrame) -> DataStreamWriter:
         """Each batch has a folder of its own, which a replay of the batch replaces."""
+        self._register.refresh()
         once = first_deliveries(sign_offs.drop("received_at"), "completion_id")
         return checkpointed(once, self.folder, "append").foreachBatch(self._append)
 
@@ -81,6 +79,7 @@ class OverdueSchedules:
 
     def writer(self, sign_offs: DataFrame) -> DataStreamWriter:
         """The state is one time per schedule; a maximum is immune to repeats, so no ids are kept."""
+        self._register.refresh()
         timed = sign_offs.select("schedule_id", "completed_at").dropna()
         latest = timed.groupBy("schedule_id").agg(F.max("completed_at").alias("completed_at"))
         return checkpointed(latest, self.folder, "update").foreachBatch(self._update)
