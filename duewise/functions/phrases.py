@@ -61,7 +61,7 @@ _DATE_AND_TIME_CLAUSES = (
 _ANY_DATE = r"\d+\W{1,3}\p{L}+\W{1,3}\d+|\d+[-/.]\d+[-/.]\d+|\p{L}{3,9} \d\d?,? \d{4}|further\W+notice|tb[acd]"
 _BESIDE_THE_RULE = (
     rf"(?<!\w)(?:(?:effective|until)(?!\w)(?:\W+(?:{_ANY_DATE}))?"
-    r"|for\W+\d+\W+occurrences?|from\W+\d+:\d+(?:\W+to\W+\d+:\d+)?)"
+    r"|for\W+\w+\W+occurrences?|from\W+\d+:\d+(?:\W+to\W+\d+:\d+)?)"
 )
 _VERB = r"(?<!\w)(?:occurs|runs|repeats|due)(?!\w)"
 
@@ -97,14 +97,15 @@ def rule_clause(text: Column) -> Column:
         return F.arrays_overlap(words(part), _literal_words(how_often))
 
     def judge(sentence: Column, place: Column) -> Column:
-        predicate, has_verb = F.element_at(F.split(sentence, _VERB, 2), -1), sentence.rlike(_VERB)
+        subject, predicate = (F.element_at(F.split(sentence, _VERB, 2), end) for end in (1, -1))
+        has_verb = sentence.rlike(_VERB)
         doubt = (
             F.when(sentence.contains("occurs") | says_how_often(sentence) | has_verb & is_scheduling(predicate), 0)
             .when(has_verb | is_scheduling(sentence), 1)
             .when(F.size(words(sentence)) > 0, 2)
             .otherwise(3)
         )
-        keeps_subject = says_how_often(sentence) & ~is_scheduling(predicate)
+        keeps_subject = says_how_often(subject) & ~is_scheduling(predicate)
         return F.struct(doubt, place, F.when(keeps_subject, sentence).otherwise(predicate).alias("clause"))
 
     sentences = F.split(F.regexp_replace(F.lower(text), _BESIDE_THE_RULE, ""), sentence_end)
