@@ -35,7 +35,7 @@ from duewise.llm.batches import (
 from duewise.llm.corpus import look_up, releasing_shuffles, row_key
 from duewise.llm.repeat_edges import check_open_anchors
 from duewise.llm.suffix_array import DEFAULT_BUCKET_SIZE, suffix_array
-from duewise.workspace import stage, stage_counted
+from duewise.workspace import release, stage, stage_counted
 
 _STRINGS_PER_BUCKET = 8
 
@@ -54,17 +54,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_size: int = DEF
         anchored = map_texts(texts, ["key"], lambda batch: [windows.anchors(batch)], ANCHORS_SCHEMA)
         distinct = anchored.groupBy("key").agg(F.count("*").alias("n_rows"), F.first("anchors").alias("anchors"))
         numbered = stage(distinct.withColumn("doc", F.monotonically_increasing_id()))
-        keys = numbered.select("doc", "key")
+        keys, strings = stage(numbered.select("doc", "key")), _anchor_strings(numbered, windows, bucket_size)
+        release(numbered)
 
-        strings = _anchor_strings(numbered, windows, bucket_size)
         n_symbols, depth = strings.agg(F.sum("n_symbols"), F.max("depth")).first()
         suffixes = suffix_array(strings, n_symbols or 0, depth or 1, bucket_size)
         anchors = stage(_cover(strings, _equal_to_a_neighbour(suffixes)))
+        release(strings, suffixes)
 
         found = anchors.where("repeat_end > 0").select("doc", "start", F.col("repeat_end").alias("end"))
         spans = found.union(check_open_anchors(anchors, keys, texts, windows))
         by_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         by_key = stage(by_doc.join(keys, "doc"))
+        release(anchors, keys)
     return _cut(texts.join(by_key, "key", "left").select("key.doc_id", "spans", "text"))
 
 

@@ -30,7 +30,7 @@ from duewise.llm.batches import (
     scramble,
     starts_run,
 )
-from duewise.workspace import stage
+from duewise.workspace import release, stage
 
 DEFAULT_BUCKET_SIZE = 1 << 17
 
@@ -50,7 +50,7 @@ class _Order(NamedTuple):
 
 
 def suffix_array(strings: DataFrame, n_symbols: int, depth: int, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
-    """All suffixes, sorted by at least their first `depth` symbols, in consecutive blocks.
+    """All suffixes, sorted by at least their first `depth` symbols, in consecutive blocks, staged.
 
     `strings` has a unique long `string`, its `symbols` (positive longs) and as many `tags`, which
     travel with their suffixes. It holds about `n_symbols` symbols and is read several times. Each
@@ -65,17 +65,24 @@ def suffix_array(strings: DataFrame, n_symbols: int, depth: int, bucket_size: in
 
     ranked = _with_sample_ranks(strings.select("string", "symbols", "tags"), n_symbols, depth, bucket_size)
     schema = "block long, string array<long>, position array<long>, tag array<long>"
-    return map_groups(_deal_to_buckets(ranked, n_symbols, _SUFFIXES, bucket_size), "target", sort_bucket, schema)
+    buckets = _deal_to_buckets(ranked, n_symbols, _SUFFIXES, bucket_size)
+    blocks = stage(map_groups(buckets, "target", sort_bucket, schema))
+    release(ranked)
+    return blocks
 
 
 def _with_sample_ranks(strings: DataFrame, n_symbols: int, depth: int, bucket_size: int) -> DataFrame:
     """Add the `ranks` of the sampled suffixes, laid out as `_sample_slots` says."""
     n_sampled = 2 * n_symbols // 3
     reduced = _rank(strings.select("string", "symbols"), n_sampled, _TRIPLES, bucket_size)
+    scratch = ()
     if depth > 3:
-        names = _with_sample_ranks(stage(reduced), n_sampled, -(-depth // 3), bucket_size)
-        reduced = _rank(names, n_sampled, _SUFFIXES, bucket_size)
-    return stage(strings.join(reduced.toDF("string", "ranks"), "string"))
+        names = stage(reduced)
+        ranked_names = _with_sample_ranks(names, n_sampled, -(-depth // 3), bucket_size)
+        reduced, scratch = _rank(ranked_names, n_sampled, _SUFFIXES, bucket_size), (names, ranked_names)
+    ranked = stage(strings.join(reduced.toDF("string", "ranks"), "string"))
+    release(*scratch)
+    return ranked
 
 
 def _sample_slots(length: int) -> np.ndarray:
