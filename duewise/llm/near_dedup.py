@@ -97,8 +97,8 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, members: DataFrame, n_words: int) -> DataFrame:
     """The `shingles` of each candidate `node`, from a second look at its text."""
-    candidates, n_candidates = stage_counted(members.select("key", "node").distinct())
-    texts = look_up(docs.select(row_key().alias("key"), "text"), candidates, n_candidates, ["key"])
+    candidates = members.select("key", "node").distinct()
+    texts = look_up(docs.select(row_key().alias("key"), "text"), candidates, members.count(), ["key"])
 
     def shingle(batch: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(batch, n_words)

@@ -59,7 +59,11 @@ def confirmed_components(members: DataFrame, sets: DataFrame, threshold: float,
     more_links, n_more = stage_counted(_links(_meetings_of_strays(divided), sets, threshold))
     if not n_more:
         return components
-    return stage(connected_components(more_links.union(components.where("node != component"))))
+    joined = connected_components(more_links)
+    onward = joined.toDF("component", "merged")
+    renamed = look_up(components, onward, 2 * n_more, ["component"], "left", spread_by="node")
+    newly_linked = joined.join(components, "node", "left_anti")
+    return newly_linked.union(renamed.select("node", F.coalesce("merged", "component")))
 
 
 def _divide(members: DataFrame, n_groups: int) -> DataFrame:
@@ -81,7 +85,7 @@ def _prefix_filter(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     """
     nodes = members.select("node", "component", "n_shingles").distinct().join(sets, "node")
     uses, n_uses = stage_counted(nodes.withColumn("shingle", F.explode("shingles")).drop("shingles"))
-    counted = look_up(uses, stage(uses.groupBy("shingle").count()), n_uses, ["shingle"], spread_by="node")
+    counted = look_up(uses, uses.groupBy("shingle").count(), n_uses, ["shingle"], spread_by="node")
     n_rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
 
     def is_in_prefix(needed_share: float) -> Column:
@@ -97,7 +101,7 @@ def _prefix_filter(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
         F.array(F.min(own), F.max(own)).alias("all"), F.array(F.min(if_short), F.max(if_short)).alias("short")
     )
     partners = F.when(F.col("is_short"), F.col("all")).otherwise(F.col("short"))
-    met = look_up(prefixes, stage(holders), n_prefixes, ["shingle"], spread_by="node")
+    met = look_up(prefixes, holders, n_prefixes, ["shingle"], spread_by="node")
     hopeful = met.where(F.exists(partners, lambda other: other != own)).select("node").distinct()
     return stage(members.join(hopeful, "node", "left_semi"))
 
