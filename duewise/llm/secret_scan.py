@@ -33,7 +33,7 @@ from duewise.llm.batches import (
     slices,
     valid_text,
 )
-from duewise.llm.corpus import wrapped
+from duewise.llm.corpus import uniform, wrapped
 from duewise.llm.training import fit
 from duewise.workspace import stage
 
@@ -111,7 +111,8 @@ def train_secret_filter(
     Findings with a null label are ignored. Raises `ValueError` unless both labels occur.
     """
     known = labelled.where(F.isnotnull("is_secret")).select(*FINDING_COLUMNS, "is_secret")
-    sample = known.orderBy(F.xxhash64(F.lit(seed), *known.columns)).limit(max_examples)
+    lot = uniform(seed, *known.columns)
+    sample = known.where(lot * known.count() < max_examples).orderBy(lot).limit(max_examples)
     label = F.col("row.is_secret").cast("int").alias("label")
     examples = stage(_with_features(sample, dictionary).select(label, "features"))
     if examples.select("label").distinct().count() < 2:
@@ -130,7 +131,10 @@ def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, path: str = "sour
 
 
 def corpus_dictionary(docs: DataFrame, n_words: int = 50_000) -> list[str]:
-    """The commonest words of all texts that consist of three or more letters, in lower case."""
+    """The commonest words of all texts that consist of three or more letters, in lower case.
+
+    A word needs a share of 1 in 2 * `n_words`, which bounds the rows that are ranked however large the corpus is.
+    """
 
     def count(batches: Batches) -> Batches:
         for part in slices(batches, 8 * SLICE_BYTES):
@@ -138,8 +142,9 @@ def corpus_dictionary(docs: DataFrame, n_words: int = 50_000) -> list[str]:
             yield record_batch(words, counts).filter(pc.utf8_is_alpha(words))
 
     counted = map_batches(docs.select(valid_text().alias("text")), count, "word string, n long")
-    totals = counted.where(F.length("word").between(3, 32)).groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").take(n_words)]
+    totals = stage(counted.where(F.length("word").between(3, 32)).groupBy("word").agg(F.sum("n").alias("n")))
+    common = totals.where(F.col("n") >= (totals.agg(F.sum("n")).first()[0] or 0) / (2 * n_words))
+    return [row.word for row in common.orderBy(F.desc("n"), "word").take(n_words)]
 
 
 def _findings(text: str) -> list[tuple]:
