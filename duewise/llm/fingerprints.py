@@ -2,14 +2,16 @@
 
 The root hashes a text's sections, a section its paragraphs, and a paragraph (one line) its
 sentences. A section ends at a blank line, or after about every fourth paragraph as chosen by the
-paragraph's own hash, so inserting text leaves all the branches around it as they were.
+paragraph's own hash, so inserting text leaves all the branches around it as they were. A long
+sentence is cut into several leaves in the same way, so edits are found in unpunctuated text too.
 Null counts as empty, and the empty text is a root without branches.
 """
 
 import hashlib
 import re
+import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,10 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewise.llm.batches import Batches, arrow_type, map_batches, map_texts, record_batch, slices, valid_text
+from duewise.workspace import stage
 
 _LINE = re.compile(r"[^\n]*\n|[^\n]+")
-_SENTENCE = re.compile(r"[^.?。]*[.?。]+\s*|[^.?。]+")
+_SENTENCE = re.compile(r"[^.?!。？！]*+[.?!。？！]+\s*|[^.?!。？！]+")
+_WORD = re.compile(r"\S{1,32}\s?|\s{1,32}")
 _PARAGRAPHS_PER_SECTION = 4
+_WORDS_PER_PHRASE = 8
+_SHORTEST_PHRASE, _LONGEST_SENTENCE = 24, 160
 
 _BRANCH = "digest: binary, start: int, end: int"
 _SECTIONS = f"array<struct<{_BRANCH}, paragraphs: array<struct<{_BRANCH}>>>>"
@@ -72,14 +78,34 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
     return map_batches(rows, compare, schema).select("_kept.*", "fingerprint", *versions)
 
 
+def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """From two results of `fingerprint_documents`, the `doc_id, start, end` of each paragraph that is new.
+
+    No text is needed. Each level is an anti-join on digests, and only what differs is opened for the next.
+    A paragraph that was only moved or repeated isn't new. Repeated rows count once, and a document
+    whose id is null or not in `old` is new throughout.
+    """
+
+    def lacking(nodes: DataFrame, others: DataFrame) -> DataFrame:
+        return nodes.join(others.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_anti")
+
+    roots = (side.select("doc_id", F.col("fingerprint").alias("digest"), "sections") for side in (old, new))
+    old, new = (stage(side.dropDuplicates(["doc_id", "digest"])) for side in roots)
+    for branches in ("sections", "paragraphs"):
+        differing = lacking(old, new), lacking(new, old)
+        old, new = (stage(side.select("doc_id", F.inline(branches))) for side in differing)
+    return lacking(new, old).select("doc_id", "start", "end")
+
+
 def merkle_tree(text: str) -> Node:
     """The tree of a text. Its leaves cover the text without gaps."""
     sections, paragraphs, end = [], [], 0
     for line in _LINE.findall(text):
         leaves = []
         for sentence in _SENTENCE.findall(line):
-            start, end = end, end + len(sentence)
-            leaves.append(Node(hashlib.blake2s(b"\0" + sentence.encode()).digest(), start, end))
+            for leaf in _phrases(sentence) if len(sentence) > _LONGEST_SENTENCE else (sentence,):
+                start, end = end, end + len(leaf)
+                leaves.append(Node(hashlib.blake2s(b"\0" + leaf.encode()).digest(), start, end))
         paragraphs.append(_branch(leaves))
         if line.isspace() or paragraphs[-1].digest[0] % _PARAGRAPHS_PER_SECTION == 0 or end == len(text):
             sections.append(_branch(paragraphs))
@@ -101,6 +127,20 @@ def compare_trees(old: Node, new: Node) -> tuple[str, float, list[tuple[int, int
     return new.digest.hex(), 1 - n_differing / max(old.end + new.end, 1), edits
 
 
+def _phrases(sentence: str) -> Iterator[str]:
+    """Cut after the words that their own hash picks, or by length where none is picked for too long."""
+    phrase = ""
+    for word in _WORD.findall(sentence):
+        phrase += word
+        if len(phrase) < _SHORTEST_PHRASE:
+            continue
+        if zlib.crc32(word.encode()) % _WORDS_PER_PHRASE == 0 or len(phrase) >= _LONGEST_SENTENCE:
+            yield phrase
+            phrase = ""
+    if phrase:
+        yield phrase
+
+
 def _branch(children: list[Node]) -> Node:
     digest = hashlib.blake2s(b"\1" + b"".join([child.digest for child in children])).digest()
     return Node(digest, children[0].start, children[-1].end, children) if children else Node(digest, 0, 0)

@@ -7,8 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duewise.llm.fingerprints import compare_trees, compare_versions, fingerprint_documents, merkle_tree
+from duewise.llm.fingerprints import (
+    changed_paragraphs,
+    compare_trees,
+    compare_versions,
+    fingerprint_documents,
+    merkle_tree,
+)
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.support import bag
 
 short_texts = st.text("a.? \n\r", max_size=7)
 
@@ -31,6 +38,45 @@ def test_an_inserted_line_is_located_and_leaves_the_other_sections_alone():
     assert len({each.digest for each in old.children} - {each.digest for each in new.children}) <= 1
 
 
+def test_an_edit_is_located_in_a_text_without_punctuation():
+    words = prose(random.Random(0), 3_000).replace(".", "").split()
+    before, after = " ".join(words[:1_000]), " ".join(words[1_000:])
+    _, likeness, edits = compare_trees(merkle_tree(f"{before} {after}"), merkle_tree(f"{before} a new bit {after}"))
+    [(start, end)] = edits
+    assert start <= len(before) + 1 < end < start + 400 and likeness > 0.97
+
+
+@pytest.mark.parametrize("unit", ["z", "ab ", " ", ".", "日本語"])
+def test_half_of_a_long_run_survives_when_the_other_half_is_replaced(unit):
+    text = unit * 3_000
+    old, new = merkle_tree(text), merkle_tree(text[: len(text) // 2].ljust(len(text), "q"))
+    assert old.end == new.end == len(text)
+    assert compare_trees(old, new)[1] == pytest.approx(0.5, abs=0.06)
+
+
+def test_stored_trees_locate_new_paragraphs(spark):
+    rng = random.Random(0)
+    old = {doc_id: prose(rng, 600).splitlines(keepends=True) for doc_id in range(20)}
+    new = {doc_id: [line.upper() if rng.random() < 0.1 else line for line in lines] for doc_id, lines in old.items()}
+    new |= {0: old[0], 1: old[1][5:], 2: old[3], 3: [], 99: old[4]}
+    expected = {
+        (doc_id, len("".join(lines[:no])), len("".join(lines[: no + 1]))): 1
+        for doc_id, lines in new.items()
+        for no, line in enumerate(lines)
+        if line not in old.get(doc_id, [])
+    }
+    tables = (documents(spark, [(doc_id, "".join(lines)) for doc_id, lines in side.items()] * 2) for side in (old, new))
+    assert bag(changed_paragraphs(*map(fingerprint_documents, tables))) == expected
+
+
+def test_stored_trees_of_odd_and_empty_tables(spark):
+    odd, empty = (fingerprint_documents(documents(spark, rows)) for rows in (odd_rows(), []))
+    assert {row.doc_id for row in changed_paragraphs(odd, odd).collect()} == {None}
+    assert changed_paragraphs(odd, empty).isEmpty()
+    n_new = sum(row.end - row.start for row in changed_paragraphs(empty, odd).collect())
+    assert n_new == sum(len(text or "") for _, text in set(odd_rows()))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_the_paragraphs_of_a_fingerprint_cover_the_text(spark, rows):
     texts, found = dict(rows), fingerprint_documents(documents(spark, rows)).collect()
