@@ -1,8 +1,8 @@
 """Cutting texts into pre-tokens, and encoding each distinct one only once per worker.
 
-A BPE tokenizer first splits a text with a pattern and never merges across those splits. Cutting
-at places where the pattern is sure to split gives short strings that can be encoded one by one,
-and since they repeat all the time, nearly all of them come from a cache.
+A BPE tokenizer never merges across certain places: the splits of its pattern, or for SentencePiece
+the joints that no piece of its vocabulary spans. Cutting there gives short strings that can be
+encoded one by one, and since they repeat all the time, nearly all of them come from a cache.
 """
 
 import hashlib
@@ -14,9 +14,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from duewise.llm.batches import binary_array, flat_bytes, is_alphanumeric, is_space
+from duewise.llm.vocabularies import load_vocabulary
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -37,35 +37,35 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """A `tokenizers` tokenizer with a bounded cache of pre-tokens. Ids are little-endian unsigned 32-bit."""
+    """A tokenizer with a bounded cache of pre-tokens. Ids are little-endian unsigned 32-bit."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, definition: bytes):
+        self._vocabulary = load_vocabulary(definition)
+        marks = set(string.punctuation) - set("".join(self._vocabulary.specials))
         self._starts_pretoken = np.zeros(256, bool)
-        self._starts_pretoken[[ord(mark) for mark in set(string.punctuation) - set("".join(self._specials))]] = True
+        self._starts_pretoken[[ord(each) for each in marks.union(self._vocabulary.separators)]] = True
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
-    def cut(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """The bounds of the pre-tokens of texts that lie end to end.
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, and the bounds of each text in them.
 
-        One starts at the white space after a word, and at punctuation after an ASCII letter or
+        One starts at a separator after a word, and at punctuation after an ASCII letter or
         digit, unless that mark is part of a special token.
         """
+        data, text_bounds = flat_bytes(self._vocabulary.with_lead(texts))
         spaces, alphanumerics = is_space(data), is_alphanumeric(data)
         after_word = np.flatnonzero(spaces[1:] & ~spaces[:-1]) + 1
         may_follow_space = (data.take(after_word - 2, mode="clip") == _TWO_BYTE_SPACE_LEAD) | np.isin(
             data.take(after_word - 3, mode="clip"), _THREE_BYTE_SPACE_LEADS
         )
         after_letter = np.flatnonzero(alphanumerics[:-1] & ~(alphanumerics | spaces)[1:]) + 1
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[text_bounds] = True
-        cuts[after_word[~may_follow_space]] = True
-        cuts[after_letter[self._starts_pretoken[data[after_letter]]]] = True
-        return np.flatnonzero(cuts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        for places in (after_word[~may_follow_space], after_letter):
+            is_cut[places] = self._starts_pretoken[data[places]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
     def encode_pretokens(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as binary."""
@@ -78,36 +78,32 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
-        data, text_bounds = flat_bytes(texts)
-        cuts = self.cut(data, text_bounds)
-        id_bytes, id_bounds = flat_bytes(self.encode_pretokens(binary_array(data, cuts)))
-        return id_bytes.view("<u4"), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
+        pretokens, bounds = self.cut(texts)
+        id_bytes, id_bounds = flat_bytes(self.encode_pretokens(pretokens))
+        return id_bytes.view("<u4"), id_bounds[bounds] // 4
 
     def check_cuts(self) -> None:
         """Raise `ValueError` if cutting changes this tokenizer's ids for a text that has every kind of cut."""
-        probe = _PROBE + "".join(f"a  {special} b{special}." for special in self._specials)
-        if self.encode_texts(pa.array([probe]))[0].tobytes() != self._encode(probe):
+        probe = _PROBE + self._vocabulary.hard_cases()
+        if self.encode_texts(pa.array([probe]))[0].tolist() != self._vocabulary.encode_text(probe):
             raise ValueError("This tokenizer merges across words or punctuation, so pre-tokens can't be cached")
 
     def _fetch(self, pretoken: bytes) -> bytes:
         ids = self._recent.get(pretoken, self._older.get(pretoken))
         if ids is None:
-            ids = self._encode(pretoken.decode())
+            ids = np.array(self._vocabulary.encode_part(pretoken.decode()), "<u4").tobytes()
         if len(pretoken) <= _LONGEST_CACHED:
             self._recent[pretoken] = ids
         return ids
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
 
 class SharedEncoder:
     """Sends a tokenizer file to the executors, whose workers each keep one `Encoder` from task to task."""
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
+        definition = Path(path).read_bytes()
         Encoder(definition).check_cuts()
-        self._digest = hashlib.sha256(definition.encode()).digest()
+        self._digest = hashlib.sha256(definition).digest()
         self._definition = spark.sparkContext.broadcast(definition)
 
     def get(self) -> Encoder:

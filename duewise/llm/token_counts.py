@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from duewise.llm.batches import (
     Batches,
     SpanReader,
-    binary_array,
     bounds_of,
     flat_bytes,
     map_batches,
@@ -65,8 +64,9 @@ class LengthTable:
 def count_tokens(docs: DataFrame, tokenizer_file: str, sample_docs: int = 10_000) -> DataFrame:
     """One row per document, repeats included: `doc_id, n_bytes, n_tokens`. Null and empty texts count 0.
 
-    The counts are those of `tokenizers` for the whole text, with nothing added, cut or padded. About
-    `sample_docs` documents are read beforehand to choose the pre-tokens for the broadcast table.
+    The counts are those of `tokenizers` (for a .json file) or `sentencepiece` (.model) for the whole text,
+    with nothing added, cut or padded. About `sample_docs` documents are read beforehand to choose the
+    pre-tokens for the broadcast table.
     """
     spark = docs.sparkSession
     shared = SharedEncoder(spark, tokenizer_file)
@@ -74,12 +74,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_docs: int = 10_000
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         encoder = shared.get()
-        data, text_bounds = flat_bytes(texts)
-        cuts = encoder.cut(data, text_bounds)
-        n_tokens = table.value.look_up(data, cuts)
+        pretokens, bounds = encoder.cut(texts)
+        n_tokens = table.value.look_up(*flat_bytes(pretokens))
         misses = np.flatnonzero(n_tokens < 0)
-        n_tokens[misses] = _encoded_lengths(encoder, binary_array(data, cuts).take(misses))
-        return [np.diff(text_bounds), np.diff(bounds_of(n_tokens)[np.searchsorted(cuts, text_bounds)])]
+        n_tokens[misses] = _encoded_lengths(encoder, pretokens.take(misses))
+        return [np.diff(flat_bytes(texts)[1]), np.diff(bounds_of(n_tokens)[bounds])]
 
     return map_texts(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
 
@@ -90,9 +89,8 @@ def frequent_lengths(docs: DataFrame, shared: SharedEncoder, sample_docs: int) -
     def commonest(batches: Batches) -> Batches:
         encoder, seen = shared.get(), Counter()
         for part in slices(batches):
-            data, text_bounds = flat_bytes(part.column(0))
-            cuts = encoder.cut(data, text_bounds)
-            values, counts = binary_array(data, cuts).filter(np.diff(cuts) <= _LONGEST_KEY).value_counts().flatten()
+            found, _ = encoder.cut(part.column(0))
+            values, counts = found.filter(np.diff(flat_bytes(found)[1]) <= _LONGEST_KEY).value_counts().flatten()
             seen.update(dict(zip(values.to_numpy(zero_copy_only=False), counts.to_numpy().tolist(), strict=True)))
             if len(seen) > 4 * _ENTRIES_PER_TASK:
                 seen = Counter(dict(seen.most_common(_ENTRIES_PER_TASK)))

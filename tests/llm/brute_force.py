@@ -7,6 +7,7 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations, groupby
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from duewise.llm.pretokens import tokenizer_path
@@ -53,6 +54,8 @@ def repeated_passages(rows: list[tuple[int, str | None]], length: int) -> Counte
 
 def token_ids(text: str | None, tokenizer_name: str) -> list[int]:
     """Hands the library the whole text."""
+    if tokenizer_name.endswith(".model"):
+        return _piece_processor(tokenizer_name).encode(text or "")
     return _tokenizer(tokenizer_name).encode(text or "", add_special_tokens=False).ids
 
 
@@ -96,3 +99,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 @cache
 def _tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(name))
+
+
+@cache
+def _piece_processor(name: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_path(name))

@@ -20,20 +20,20 @@ from tests.llm.corpora import documents, odd_rows, sample_rows
 from tests.support import bag
 
 SPACES = " \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u3000"
-FRAGMENTS = [*SPACES, *"\u0338\u0301.,'=<|aZ9ΣİéДあ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *"\u0338\u0301.,;'=<|aZ9ΣİéДあ▁", "'s", "'ll", "<|endoftext|>", "<s>"]
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 @cache
 def encoder(name):
-    return Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+    return Encoder(Path(tokenizer_path(name)).read_bytes())
 
 
-def counted_by_library(rows):
-    name = queries.COUNTING_TOKENIZER
+def counted_by_library(rows, name=queries.COUNTING_TOKENIZER):
     return Counter((doc_id, len((text or "").encode()), len(token_ids(text, name))) for doc_id, text in rows)
 
 
-@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
+@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER, PIECE_TOKENIZER])
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join), min_size=1))
 def test_cutting_never_changes_the_ids(name, texts):
@@ -52,7 +52,7 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.COUNTING_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     with pytest.raises(ValueError, match="merges across"):
-        Encoder(tokenizer.to_str()).check_cuts()
+        Encoder(tokenizer.to_str().encode()).check_cuts()
 
 
 def test_the_table_answers_only_for_its_own_keys():
@@ -71,3 +71,9 @@ def test_the_query_counts_like_the_library(spark, sample_dir):
 def test_odd_rows_count_the_same_with_or_without_the_table(spark, rows, sample_docs):
     counted = count_tokens(documents(spark, rows), tokenizer_path(queries.COUNTING_TOKENIZER), sample_docs)
     assert bag(counted) == counted_by_library(rows)
+
+
+def test_a_sentencepiece_model_counts_like_its_library(spark, sample_dir):
+    rows = odd_rows() + sample_rows(sample_dir)
+    counted = count_tokens(documents(spark, rows), tokenizer_path(PIECE_TOKENIZER))
+    assert bag(counted) == counted_by_library(rows, PIECE_TOKENIZER)
