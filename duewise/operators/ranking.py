@@ -41,8 +41,7 @@ def range_slices(rows: DataFrame, order: Columns) -> DataFrame:
     same slices. There is at most one slice per shuffle partition, which bounds every table of
     one row per slice. Rows that tie in `order` share a slice.
     """
-    sliced = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-    return sliced
+    return stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
