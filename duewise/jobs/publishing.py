@@ -1,7 +1,9 @@
 """Publishing due dates: the spreadsheet report, the daily work list and the tables behind dashboards."""
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from duewise.periods import AS_OF, THIS_YEAR, Period, parse_date
 from duewise.sources import csv_files
 from duewise.sources.register import register_series, resolved_register
 from duewise.sources.stored import PartitionedTable, StoredTable
-from duewise.workspace import new_folder, stage
+from duewise.workspace import checkpoint, new_folder, stage
 
 WORK_LISTS = (
     "run_date date, schedule_id bigint, owner_id bigint, occurrence_date date, occurrence_no int"
@@ -24,7 +26,7 @@ WORK_LISTS = (
 OCCURRENCES = "schedule_id bigint, kind string, occurrence_no int, occurrence_date date"
 DAILY_SUMMARIES = "due_date date, n_due bigint, owners binary"
 
-# Months are written side by side, so that the last tasks of one don't leave the cluster idle.
+# Months are worked on side by side, so that the last tasks of one don't leave the cluster idle.
 _MONTHS_AT_ONCE = 3
 
 
@@ -81,15 +83,7 @@ def backfill_occurrences(
     is_finished = False
     while not is_finished:
         is_finished = backfill(table, active, calendar, period, months_per_run)
-
-    day = F.col("occurrence_date")
-    stored = table.read().where(day.between(*period))
-    return stored.groupBy(F.trunc(day, "month").alias("month_start"), "kind").agg(
-        F.count("*").alias("n_occurrences"),
-        F.count_distinct("schedule_id").alias("n_schedules"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-    )
+    return _summarise_months(table, period)
 
 
 def backfill(
@@ -103,13 +97,11 @@ def backfill(
     if max_months < 1:
         raise ValueError("A backfill run must write at least one month")
 
-    @inheritable_thread_target(series.sparkSession)
     def write(month: Period) -> None:
         table.partition(month.first).replace(occurrences_between(series, calendar, *month))
 
     missing = [month for month in period.months() if not table.partition(month.first).exists()]
-    with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
-        list(pool.map(write, missing[:max_months]))
+    _for_each_month(series.sparkSession, write, missing[:max_months])
     return len(missing) <= max_months
 
 
@@ -121,3 +113,30 @@ def approx_owners_due(
     summaries = StoredTable(spark, folder, DAILY_SUMMARIES)
     summaries.replace(workload.daily_owner_sketches(*register_series(spark, data_dir), *period))
     return workload.combine_owner_sketches(summaries.read())
+
+
+def _summarise_months(table: PartitionedTable, period: Period) -> DataFrame:
+    """Count the stored occurrences of a period, and their schedules, by month and kind.
+
+    To count schedules exactly, a task holds every id that it reads, and occurrences compress so well
+    that a small share of the files has millions of them. So each month is a job of its own, which all
+    cores share, and only its few result rows are kept.
+    """
+    day = F.col("occurrence_date")
+
+    def summarise(month: Period) -> DataFrame:
+        stored = table.partition(month.first).read().where(day.between(*period))
+        by_kind = stored.groupBy("kind").agg(
+            F.count("*").alias("n_occurrences"),
+            F.count_distinct("schedule_id").alias("n_schedules"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+        return checkpoint(by_kind.select(F.trunc("first_date", "month").alias("month_start"), "*"))
+
+    return reduce(DataFrame.unionByName, _for_each_month(table.spark, summarise, period.months()))
+
+
+def _for_each_month(spark: SparkSession, work: Callable[[Period], object], months: list[Period]) -> list:
+    with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), months))

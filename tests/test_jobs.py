@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from collections import Counter
 from unittest import mock
 
@@ -151,6 +152,25 @@ def test_a_backfill_of_part_of_a_month_leaves_the_month_whole(spark, tmp_path):
         assert bag(summary) == {(day("2025-01-01"), "daily", n_due, n_schedules, *period): 1}
 
 
+def test_a_backfill_counts_the_schedules_of_one_month_at_a_time(spark, tmp_path):
+    register = [schedule(schedule_id, "every day until 10-Feb-25", "2025-01-01") for schedule_id in (1, 1, 2, None)]
+    register.append(schedule(1, "every 2 weeks on Monday until 10-Feb-25", "2025-01-01"))
+    data_dir = write_tables(tmp_path / "in", schedules=register)
+    period = Period(day("2025-01-20"), day("2025-03-31"))
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "groupBy", autospec=True, side_effect=frame.groupBy) as group_by:
+        summary = publishing.backfill_occurrences(spark, data_dir, str(tmp_path), period)
+    assert bag(summary) == {
+        (day("2025-01-01"), "daily", 48, 2, day("2025-01-20"), day("2025-01-31")): 1,
+        (day("2025-01-01"), "weekly", 1, 1, day("2025-01-20"), day("2025-01-20")): 1,
+        (day("2025-02-01"), "daily", 40, 2, day("2025-02-01"), day("2025-02-10")): 1,
+        (day("2025-02-01"), "weekly", 1, 1, day("2025-02-03"), day("2025-02-03")): 1,
+    }
+    grouped = (" ".join(call.args[0].inputFiles()) for call in group_by.call_args_list)
+    months = (sorted(set(re.findall(r"month_start=2025-(\d\d)", paths))) for paths in grouped)
+    assert sorted(filter(None, months)) == [["01"], ["02"], ["03"]]
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [
